@@ -12,9 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstar.operators import analytics as A
+from spendstar.operators import history as H
+from spendstar.operators import monitoring as M
+from spendstar.operators import suite as S
 from spendstar.operators.marts import daily_campaign_spend, dim_dates
 from spendstar.operators.unions import int_all_campaign_costs
-from spendstar.plans.context import BUILD_AS_OF, load_inputs, load_marts
+from spendstar.plans.context import BUILD_AS_OF, CHECKED_AT, load_inputs, load_marts
 
 
 # -- staging and unions ------------------------------------------------------------------
@@ -167,3 +170,142 @@ def approx_campaign_day_cost_quantiles(spark: SparkSession, source_dir: str) ->
 
 def preview_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.preview_table(load_marts(spark, source_dir).fct_campaign_performance, 10)
+
+
+# -- declared data checks --------------------------------------------------------------
+
+
+def check_raw_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.raw_not_null(load_inputs(spark, source_dir).raws)
+
+
+def check_raw_unique_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.raw_unique_id(load_inputs(spark, source_dir).raws)
+
+
+def check_staging_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.staging_not_null(load_inputs(spark, source_dir).staged)
+
+
+def check_staging_unique_raw_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.staging_unique_raw_id(load_inputs(spark, source_dir).staged)
+
+
+def check_staging_accepted_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.staging_accepted_platform(load_inputs(spark, source_dir).staged)
+
+
+def check_negative_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    from spendstar.operators.checks import check_negative_costs as negative_costs
+
+    return negative_costs(load_inputs(spark, source_dir).staged)
+
+
+def check_future_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    from spendstar.operators.checks import check_future_dates as future_dates
+
+    return future_dates(load_inputs(spark, source_dir).staged, BUILD_AS_OF)
+
+
+def check_marts_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.marts_not_null(load_marts(spark, source_dir))
+
+
+def check_marts_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.marts_unique(load_marts(spark, source_dir))
+
+
+def check_marts_accepted_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.marts_accepted_platforms(load_marts(spark, source_dir))
+
+
+def check_fact_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fact_relationships(load_marts(spark, source_dir))
+
+
+def check_fact_cost_not_null_proportion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fact_cost_not_null_proportion(load_marts(spark, source_dir))
+
+
+def check_fact_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fact_recency(load_marts(spark, source_dir), CHECKED_AT)
+
+
+def check_fct_no_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fct_no_duplicates(load_marts(spark, source_dir))
+
+
+def check_fct_foreign_keys_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fct_foreign_keys_integrity(load_marts(spark, source_dir))
+
+
+def check_expected_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.expected_platforms(load_marts(spark, source_dir))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = load_inputs(spark, source_dir)
+    marts = load_marts(spark, source_dir, inputs=inputs)
+    return S.quality_report(inputs.raws, inputs.staged, marts, BUILD_AS_OF, CHECKED_AT)
+
+
+# -- ingestion monitoring and reconciliation -------------------------------------------
+
+
+def validate_raw_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.validate_raw_payloads(load_inputs(spark, source_dir).raws)
+
+
+def landing_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.landing_volume_by_day(load_inputs(spark, source_dir).raws)
+
+
+def check_raw_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.raw_redeliveries(load_inputs(spark, source_dir).raws)
+
+
+def check_payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.payload_schema_drift(load_inputs(spark, source_dir).raws)
+
+
+def check_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.source_freshness(load_inputs(spark, source_dir).staged, BUILD_AS_OF)
+
+
+def sync_latency_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.sync_latency_by_platform(load_inputs(spark, source_dir).union())
+
+
+def check_cross_platform_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.cross_platform_id_collisions(load_marts(spark, source_dir).dim_campaigns)
+
+
+def spend_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_marts(spark, source_dir)
+    return M.spend_reconciliation(m.daily, m.dim_dates)
+
+
+def calendar_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = load_inputs(spark, source_dir)
+    m = load_marts(spark, source_dir, inputs=inputs)
+    return M.calendar_dropped_rows(inputs.ads(), m.dim_dates)
+
+
+def campaigns_without_fact_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_marts(spark, source_dir)
+    return M.campaigns_without_fact_spend(m.dim_campaigns, m.fct_campaign_performance, m.daily)
+
+
+def approx_active_campaigns_by_platform_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.approx_active_campaigns_by_platform_day(load_inputs(spark, source_dir).union())
+
+
+# -- campaign names --------------------------------------------------------------------
+
+
+def campaign_renames(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.campaign_renames(load_inputs(spark, source_dir).ads())
+
+
+def campaign_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.campaign_name_history(load_inputs(spark, source_dir).ads())
