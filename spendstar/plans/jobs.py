@@ -309,3 +309,33 @@ def campaign_renames(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def campaign_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.campaign_name_history(load_inputs(spark, source_dir).ads())
+
+
+# -- publishing ------------------------------------------------------------------------
+
+MARTS_DATABASE = "spend_marts"
+LANDING_DATABASE = "spend_landing"
+
+
+def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from spendstar.plans.build import build_marts as build
+
+    return build(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, MARTS_DATABASE)
+
+
+def build_marts_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    from spendstar.plans.build import build_marts as build
+
+    return build(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, MARTS_DATABASE, strict=True)
+
+
+def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    from spendstar.plans.build import build_and_test as run
+
+    return run(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, CHECKED_AT, MARTS_DATABASE)
+
+
+def land_raw_ads(spark: SparkSession, source_dir: str) -> DataFrame:
+    from spendstar.plans.build import land_raw_ads as land
+
+    return land(spark, load_inputs(spark, source_dir).raws, LANDING_DATABASE)
