@@ -339,3 +339,40 @@ def land_raw_ads(spark: SparkSession, source_dir: str) -> DataFrame:
     from spendstar.plans.build import land_raw_ads as land
 
     return land(spark, load_inputs(spark, source_dir).raws, LANDING_DATABASE)
+
+
+# -- incremental and streaming upkeep --------------------------------------------------
+
+
+def _incremental(spark: SparkSession, source_dir: str):
+    from spendstar.plans.incremental import run_incremental
+    from spendstar.sources.tables import work_dir
+
+    return run_incremental(spark, load_inputs(spark, source_dir).raws, work_dir(spark, "incremental_marts"), batches=6)
+
+
+def incremental_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    marts = _incremental(spark, source_dir)
+    return marts.fct_campaign_performance(marts.dim_dates())
+
+
+def incremental_dim_campaigns_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _incremental(spark, source_dir).dim_campaigns()
+
+
+def streaming_platform_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    from spendstar.sources.tables import work_dir
+    from spendstar.streaming.jobs import read_platform_daily_spend, start_platform_daily_spend
+
+    base = work_dir(spark, "streaming_platform_daily_spend")
+    start_platform_daily_spend(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return read_platform_daily_spend(spark, f"{base}/sink")
+
+
+def streaming_raw_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    from spendstar.sources.tables import work_dir
+    from spendstar.streaming.jobs import read_raw_quarantine, start_raw_quarantine
+
+    base = work_dir(spark, "streaming_raw_quarantine")
+    start_raw_quarantine(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return read_raw_quarantine(spark, f"{base}/sink")
