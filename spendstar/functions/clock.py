@@ -30,8 +30,8 @@ def as_of_timestamp(moment: datetime | str | None) -> Column:
 
 
 def as_of_timestamp_ntz(moment: datetime | str | None) -> Column:
-    """The instant's UTC wall-clock time as a TIMESTAMP_NTZ literal."""
-    return F.lit(to_utc(moment).replace(tzinfo=None)).cast("timestamp_ntz")
+    """The instant's UTC wall-clock time as a TIMESTAMP_NTZ literal (text cast: no zone involved)."""
+    return F.lit(to_utc(moment).replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_of_date(moment: datetime | str | None) -> date:

@@ -35,7 +35,8 @@ from spendstar.operators.unions import staged_union
 from spendstar.platforms import PLATFORMS
 from spendstar.sources.tables import write_table
 
-PROGRESS_SCHEMA = "version bigint, synced_through timestamp_ntz, state_path string, committed_at timestamp"
+# The sync point is kept as ISO text: JSON timestamps would drop the microseconds.
+PROGRESS_SCHEMA = "version bigint, synced_through string, state_path string, committed_at string"
 
 
 class IncrementalMarts:
@@ -78,12 +79,12 @@ class IncrementalMarts:
         """
         p = self.progress()
         upper = as_of_timestamp_ntz(through)
-        last = p["synced_through"] if p else None
+        last = datetime.fromisoformat(p["synced_through"]) if p else None
         if last is not None and last >= to_utc(through).replace(tzinfo=None):
             return False
         window = F.col("synced_timestamp") <= upper
         if last is not None:
-            window = window & (F.col("synced_timestamp") > F.lit(last).cast("timestamp_ntz"))
+            window = window & (F.col("synced_timestamp") > as_of_timestamp_ntz(last))
         batch = {name: df.where(window) for name, df in raws.items()}
         stamp = as_of_timestamp(through)
         delta = daily_campaign_spend(staged_union(*stage_all(batch, PLATFORMS).values())).select(
@@ -102,7 +103,7 @@ class IncrementalMarts:
         version = (p["version"] if p else 0) + 1
         path = f"{self.state_dir}/state/v{version:010d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(path)
-        record = [(version, to_utc(through).replace(tzinfo=None), path, datetime.now(timezone.utc))]
+        record = [(version, to_utc(through).replace(tzinfo=None).isoformat(), path, datetime.now(timezone.utc).isoformat())]
         self.spark.createDataFrame(record, PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(self._progress_dir)
         return True
 
