@@ -229,3 +229,147 @@ FROM (
 ) WHERE first_day = start_day
 GROUP BY 1, 2, 3""",
 )
+
+_BY_DAY = f"""SELECT p.platform_name, d.full_date, CAST(sum(f.total_ad_cost) AS DECIMAL(30,2)) AS total_ad_cost
+    FROM {_FACT_WITH_DIMS} GROUP BY 1, 2"""
+
+PLATFORM_SPEND_SHARE_BY_MONTH_SQL = _select(
+    MART_CTES,
+    f"""SELECT year, month, platform_name, platform_cost,
+    CAST(sum(platform_cost) OVER (PARTITION BY year, month) AS DECIMAL(30,2)) AS month_cost,
+    CASE WHEN sum(platform_cost) OVER (PARTITION BY year, month) <> 0
+         THEN CAST(platform_cost AS DOUBLE) / CAST(sum(platform_cost) OVER (PARTITION BY year, month) AS DOUBLE) END AS share
+FROM (
+    SELECT d.year, d.month, p.platform_name, CAST(coalesce(sum(f.total_ad_cost), 0) AS DECIMAL(30,2)) AS platform_cost
+    FROM {_FACT_WITH_DIMS} GROUP BY 1, 2, 3
+)""",
+)
+PLATFORM_DAY_OVER_DAY_CHANGE_SQL = _select(
+    MART_CTES,
+    f"""SELECT t.platform_name, t.full_date, t.day_cost, y.day_cost AS prev_day_cost,
+    CAST(t.day_cost - y.day_cost AS DECIMAL(31,2)) AS change,
+    CASE WHEN y.day_cost <> 0 THEN CAST(t.day_cost - y.day_cost AS DOUBLE) / CAST(y.day_cost AS DOUBLE) END AS change_ratio
+FROM (SELECT platform_name, full_date, CAST(coalesce(total_ad_cost, 0) AS DECIMAL(30,2)) AS day_cost FROM ({_BY_DAY})) t
+LEFT JOIN (SELECT platform_name, full_date, CAST(coalesce(total_ad_cost, 0) AS DECIMAL(30,2)) AS day_cost FROM ({_BY_DAY})) y
+    ON t.platform_name = y.platform_name AND y.full_date = t.full_date - 1""",
+)
+PLATFORM_ROLLING_7DAY_SPEND_SQL = _select(
+    MART_CTES,
+    f"""SELECT platform_name, full_date, day_cost,
+    CAST(sum(day_cost) OVER w AS DECIMAL(38,2)) AS rolling_7d_cost,
+    CAST(sum(day_cost) OVER w AS DOUBLE) / count(*) OVER w AS rolling_7d_avg
+FROM (
+    SELECT p.platform_name, d.full_date, CAST(coalesce(s.total_ad_cost, 0) AS DECIMAL(30,2)) AS day_cost
+    FROM dim_dates d CROSS JOIN (SELECT platform_name FROM dim_platforms) p
+    LEFT JOIN ({_BY_DAY}) s ON s.platform_name = p.platform_name AND s.full_date = d.full_date
+)
+WINDOW w AS (PARTITION BY platform_name ORDER BY full_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)""",
+)
+CAMPAIGN_SPEND_SHARE_WITHIN_PLATFORM_SQL = _select(
+    _BY_CAMPAIGN_CTE,
+    """SELECT campaign_sk, platform, campaign_cost, platform_cost, share,
+    sum(share) OVER (PARTITION BY platform ORDER BY campaign_cost DESC, campaign_sk ASC
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share
+FROM (
+    SELECT campaign_sk, platform, campaign_cost,
+        CAST(sum(campaign_cost) OVER (PARTITION BY platform) AS DECIMAL(38,2)) AS platform_cost,
+        CASE WHEN sum(campaign_cost) OVER (PARTITION BY platform) <> 0
+             THEN CAST(campaign_cost AS DOUBLE) / CAST(sum(campaign_cost) OVER (PARTITION BY platform) AS DOUBLE) END AS share
+    FROM (SELECT campaign_sk, platform, CAST(coalesce(total_ad_cost, 0) AS DECIMAL(30,2)) AS campaign_cost FROM by_campaign)
+)""",
+)
+SPEND_RECONCILIATION_SQL = _select(
+    MART_CTES,
+    """SELECT platform, count(*) AS staged_rows, CAST(coalesce(sum(ad_cost), 0) AS DECIMAL(30,2)) AS staged_cost,
+    count(*) FILTER (WHERE kept) AS kept_rows, CAST(coalesce(sum(ad_cost) FILTER (WHERE kept), 0) AS DECIMAL(30,2)) AS kept_cost,
+    count(*) FILTER (WHERE NOT kept) AS dropped_rows,
+    CAST(coalesce(sum(ad_cost) FILTER (WHERE NOT kept), 0) AS DECIMAL(30,2)) AS dropped_cost,
+    count(*) FILTER (WHERE ad_cost IS NULL) AS null_cost_rows
+FROM (SELECT a.*, d.full_date IS NOT NULL AS kept FROM ads a LEFT JOIN dim_dates d ON a.ad_date = d.full_date)
+GROUP BY 1""",
+)
+CALENDAR_DROPPED_ROWS_SQL = _select(
+    MART_CTES,
+    """SELECT platform, raw_id, synced_timestamp, campaign_sk, campaign_id, ad_cost, ad_date,
+    CASE WHEN ad_date IS NULL THEN 'null_date'
+         WHEN ad_date < (SELECT min(full_date) FROM dim_dates) THEN 'before_calendar'
+         ELSE 'after_calendar' END AS reason
+FROM ads WHERE ad_date IS NULL OR ad_date NOT IN (SELECT full_date FROM dim_dates)""",
+)
+CAMPAIGNS_WITHOUT_FACT_SPEND_SQL = _select(
+    MART_CTES,
+    """SELECT c.campaign_sk, c.campaign_id, c.campaign_name, c.platform, count(*) AS staged_rows,
+    CAST(coalesce(sum(a.ad_cost), 0) AS DECIMAL(30,2)) AS staged_cost,
+    count(*) FILTER (WHERE a.ad_date IS NULL) AS null_date_rows
+FROM dim_campaigns c JOIN ads a USING (campaign_sk)
+WHERE c.campaign_sk NOT IN (SELECT campaign_sk FROM fct_campaign_performance)
+GROUP BY 1, 2, 3, 4""",
+)
+SYNC_LATENCY_BY_PLATFORM_SQL = _select(
+    STAGING_CTES,
+    """SELECT platform, count(*) AS rows, count(*) FILTER (WHERE lag > 7) AS late_rows,
+    CAST(max(lag) AS INTEGER) AS max_lag_days, CAST(avg(lag) AS DOUBLE) AS avg_lag_days
+FROM (SELECT platform, date_diff('day', ad_date, CAST(synced_timestamp AS DATE)) AS lag FROM ads
+      WHERE ad_date IS NOT NULL AND ad_date <= CAST(synced_timestamp AS DATE))
+GROUP BY 1""",
+)
+CAMPAIGN_RENAMES_SQL = _select(
+    STAGING_CTES,
+    """SELECT campaign_sk, any_value(campaign_id) AS campaign_id, any_value(platform) AS platform,
+    count(DISTINCT campaign_name) AS name_count,
+    arg_min(campaign_name, (synced_timestamp, raw_id, campaign_name)) AS first_name,
+    arg_max(campaign_name, (synced_timestamp, raw_id, campaign_name)) AS latest_name
+FROM ads WHERE campaign_name IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT campaign_name) >= 2""",
+)
+CAMPAIGN_NAME_HISTORY_SQL = _select(
+    STAGING_CTES,
+    """SELECT campaign_sk, CAST(row_number() OVER w AS INTEGER) AS version_no, campaign_name,
+    synced_timestamp AS valid_from, lead(synced_timestamp) OVER w AS valid_to,
+    lead(synced_timestamp) OVER w IS NULL AS is_current
+FROM (
+    SELECT *, lag(campaign_name) OVER (PARTITION BY campaign_sk ORDER BY synced_timestamp, raw_id, campaign_name) AS prev
+    FROM ads WHERE campaign_name IS NOT NULL
+) WHERE prev IS NULL OR prev <> campaign_name
+WINDOW w AS (PARTITION BY campaign_sk ORDER BY synced_timestamp, raw_id, campaign_name)""",
+)
+CHECK_CROSS_PLATFORM_ID_COLLISIONS_SQL = _select(
+    STAGING_CTES,
+    """SELECT campaign_id, CAST(count(DISTINCT platform) AS INTEGER) AS platform_count,
+    list_sort(list(DISTINCT platform)) AS platforms, count(DISTINCT campaign_sk) AS campaign_keys
+FROM ads WHERE campaign_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT platform) >= 2""",
+)
+CHECK_NEGATIVE_COSTS_SQL = _select(
+    STAGING_CTES,
+    " UNION ALL ".join(
+        f"SELECT '{s.staging_view}' AS tbl, count(*) AS count_negative FROM {s.staging_view} WHERE ad_cost < 0 HAVING count(*) > 0"
+        for s in PLATFORMS
+    ),
+)
+CHECK_FUTURE_DATES_SQL = _select(
+    STAGING_CTES,
+    " UNION ALL ".join(
+        f"SELECT '{s.staging_view}' AS tbl, max(ad_date) AS max_future_date, count(*) AS count_future_records "
+        f"FROM {s.staging_view} WHERE ad_date > DATE '2026-01-02' HAVING count(*) > 0"
+        for s in PLATFORMS
+    ),
+)
+CHECK_RAW_UNIQUE_ID_SQL = " UNION ALL ".join(
+    f"SELECT '{s.raw_table}' AS relation, id AS unique_field, count(*) AS n_records FROM {s.raw_table} "
+    "WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
+    for s in PLATFORMS
+)
+CHECK_RAW_REDELIVERIES_SQL = " UNION ALL ".join(
+    f"SELECT '{s.raw_table}' AS source_table, id, count(*) AS copies, "
+    "count(DISTINCT (synced_timestamp, raw_payload IS NULL, coalesce(raw_payload, ''))) AS distinct_versions, "
+    f"min(synced_timestamp) AS first_synced, max(synced_timestamp) AS last_synced FROM {s.raw_table} "
+    "GROUP BY id HAVING count(*) > 1"
+    for s in PLATFORMS
+)
+LANDING_VOLUME_BY_DAY_SQL = " UNION ALL ".join(
+    f"SELECT '{s.raw_table}' AS source_table, CAST(synced_timestamp AS DATE) AS landed_on, count(*) AS rows, "
+    "count(*) FILTER (WHERE raw_payload IS NULL) AS null_payloads, "
+    f"count(*) FILTER (WHERE raw_payload IS NOT NULL AND ({_valid_object('raw_payload')}) IS NULL) AS invalid_payloads, "
+    f"count(DISTINCT id) AS distinct_ids FROM {s.raw_table} GROUP BY 2"
+    for s in PLATFORMS
+)

@@ -35,6 +35,28 @@ CASES = {
     "campaign_spend_in_period": (jobs.facebook_spend_late_2024, R.CAMPAIGN_SPEND_IN_PERIOD_SQL),
     "campaign_running_spend": (jobs.campaign_running_spend, R.CAMPAIGN_RUNNING_SPEND_SQL),
     "new_campaigns_by_month": (jobs.new_campaigns_by_month, R.NEW_CAMPAIGNS_BY_MONTH_SQL),
+    "platform_spend_share_by_month": (jobs.platform_spend_share_by_month, R.PLATFORM_SPEND_SHARE_BY_MONTH_SQL),
+    "platform_day_over_day_change": (jobs.platform_day_over_day_change, R.PLATFORM_DAY_OVER_DAY_CHANGE_SQL),
+    "platform_rolling_7day_spend": (jobs.platform_rolling_7day_spend, R.PLATFORM_ROLLING_7DAY_SPEND_SQL),
+    "campaign_spend_share_within_platform": (
+        jobs.campaign_spend_share_within_platform,
+        R.CAMPAIGN_SPEND_SHARE_WITHIN_PLATFORM_SQL,
+    ),
+    "spend_reconciliation": (jobs.spend_reconciliation, R.SPEND_RECONCILIATION_SQL),
+    "calendar_dropped_rows": (jobs.calendar_dropped_rows, R.CALENDAR_DROPPED_ROWS_SQL),
+    "campaigns_without_fact_spend": (jobs.campaigns_without_fact_spend, R.CAMPAIGNS_WITHOUT_FACT_SPEND_SQL),
+    "sync_latency_by_platform": (jobs.sync_latency_by_platform, R.SYNC_LATENCY_BY_PLATFORM_SQL),
+    "campaign_renames": (jobs.campaign_renames, R.CAMPAIGN_RENAMES_SQL),
+    "campaign_name_history": (jobs.campaign_name_history, R.CAMPAIGN_NAME_HISTORY_SQL),
+    "check_cross_platform_id_collisions": (
+        jobs.check_cross_platform_id_collisions,
+        R.CHECK_CROSS_PLATFORM_ID_COLLISIONS_SQL,
+    ),
+    "check_negative_costs": (jobs.check_negative_costs, R.CHECK_NEGATIVE_COSTS_SQL),
+    "check_future_dates": (jobs.check_future_dates, R.CHECK_FUTURE_DATES_SQL),
+    "check_raw_unique_id": (jobs.check_raw_unique_id, R.CHECK_RAW_UNIQUE_ID_SQL),
+    "check_raw_redeliveries": (jobs.check_raw_redeliveries, R.CHECK_RAW_REDELIVERIES_SQL),
+    "landing_volume_by_day": (jobs.landing_volume_by_day, R.LANDING_VOLUME_BY_DAY_SQL),
 }
 
 
