@@ -85,4 +85,5 @@ def to_spend_date(text: Column) -> Column:
 
     Other spellings and impossible dates give NULL.
     """
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    # The pattern fixes the layout; the cast then rejects impossible days and months.
+    return F.when(text.rlike(DATE_PATTERN), F.substring(text, 1, 10).try_cast("date"))

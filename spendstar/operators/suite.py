@@ -194,25 +194,46 @@ def expected_platforms(marts: Marts) -> DataFrame:
 # -- the 77-check report ------------------------------------------------------------------
 
 
-def _rows(frame: DataFrame, check_name, relation, severity: str = "error") -> DataFrame:
-    def lit(v):
-        return F.lit(v) if isinstance(v, str) else v
-
-    return frame.select(
-        lit(check_name).alias("check_name"),
-        lit(relation).alias("relation"),
-        F.lit(severity).alias("severity"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
+class _Report:
+    """Collects the report's checks: their metadata, and their failures as rows of
+    (check_name, failures) that one final aggregation adds up.
+
+    Violation listings contribute one row per violation; precomputed counts contribute
+    their count. Everything meets in a single union and ``groupBy``, so the report runs as
+    a few stages instead of one global aggregation per check.
+    """
+
+    def __init__(self) -> None:
+        self.meta: list[tuple[str, str, str]] = []
+        self.parts: list[DataFrame] = []
 
+    def declare(self, name: str, relation: str, severity: str = "error") -> str:
+        self.meta.append((name, relation, severity))
+        return name
 
-def _count_rows(violations: DataFrame) -> DataFrame:
-    return violations.agg(F.count(F.lit(1)).alias("failures"))
+    def violations(self, name: str, relation: str, rows: DataFrame, severity: str = "error") -> None:
+        self.declare(name, relation, severity)
+        self.parts.append(rows.select(F.lit(name).alias("check_name"), F.lit(1).cast("bigint").alias("failures")))
+
+    def counts(self, frame: DataFrame) -> None:
+        """Rows of (check_name, failures) whose checks were declared separately."""
+        self.parts.append(frame.select("check_name", F.col("failures").cast("bigint").alias("failures")))
+
+    def build(self, spark) -> DataFrame:
+        totals = _union(self.parts).groupBy("check_name").agg(F.sum("failures").alias("failures"))
+        meta = spark.createDataFrame(self.meta, "check_name string, relation string, severity string")
+        report = F.broadcast(meta).join(totals, "check_name", "left").withColumn(
+            "failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
+        )
+        status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
+        return report.withColumn("status", status).select(*REPORT_COLUMNS)
 
 
-def _not_null_rows(counts: DataFrame) -> DataFrame:
+def _null_count_rows(report: _Report, counts: DataFrame, relation: str, columns) -> None:
+    for c in columns:
+        report.declare(f"not_null_{relation}_{c}", relation)
     name = F.concat(F.lit("not_null_"), F.col("relation"), F.lit("_"), F.col("column_name"))
-    return _rows(counts.withColumnRenamed("null_rows", "failures"), name, F.col("relation"))
+    report.counts(counts.select(name.alias("check_name"), F.col("null_rows").alias("failures")))
 
 
 def quality_report(
@@ -228,15 +249,15 @@ def quality_report(
     distinct bad values for accepted values, orphan rows for relationships, and the rows a
     check returns otherwise. ``status`` is 'pass' at zero failures, else the severity.
     """
-    parts: list[DataFrame] = []
+    report = _Report()
     # Raw tables: envelope not-null and id uniqueness.
     for name, df in raws.items():
-        parts.append(_not_null_rows(null_counts(df, name, RAW_COLUMNS)))
-        parts.append(_rows(_count_rows(check_unique(df, "id")), f"unique_{name}_id", name))
+        _null_count_rows(report, null_counts(df, name, RAW_COLUMNS), name, RAW_COLUMNS)
+        report.violations(f"unique_{name}_id", name, check_unique(df, "id"))
 
     # Staging views: one profile per view feeds four kinds of checks.
     today = F.lit(as_of_date(as_of))
-    profiles = []
+    views = ",".join(staged)
     for name, df in staged.items():
         accepted = _accepted_platform(name)
         bad_platform = F.col("platform").isNotNull() & (F.col("platform") != accepted)
@@ -245,53 +266,36 @@ def quality_report(
             F.count_distinct(F.when(bad_platform, F.col("platform"))).alias("bad_platforms"),
             F.count_if(F.col("ad_cost") < 0).alias("negative_costs"),
             F.count_if(F.col("ad_date") > today).alias("future_dates"),
-        ).withColumn("relation", F.lit(name))
-        profiles.append(profile)
-        counts = profile.unpivot(
-            ["relation"], [f"null_{c}" for c in STAGING_COLUMNS], "column_name", "null_rows"
-        ).withColumn("column_name", F.regexp_replace("column_name", "^null_", ""))
-        parts.append(_not_null_rows(counts))
-        parts.append(_rows(_count_rows(check_unique(df, "raw_id")), f"unique_{name}_raw_id", name))
-        parts.append(
-            _rows(profile.select(F.col("bad_platforms").alias("failures")), f"accepted_values_{name}_platform", name)
         )
-    all_profiles = _union(profiles)
-    views = ",".join(staged)
-    parts.append(
-        _rows(all_profiles.agg(F.count_if(F.col("negative_costs") > 0).alias("failures")), "test_negative_costs", views)
-    )
-    parts.append(
-        _rows(all_profiles.agg(F.count_if(F.col("future_dates") > 0).alias("failures")), "test_future_dates", views)
-    )
+        checks = [(f"not_null_{name}_{c}", F.col(f"null_{c}")) for c in STAGING_COLUMNS]
+        checks.append((f"accepted_values_{name}_platform", F.col("bad_platforms")))
+        checks.append(("test_negative_costs", (F.col("negative_costs") > 0).cast("bigint")))
+        checks.append(("test_future_dates", (F.col("future_dates") > 0).cast("bigint")))
+        for check_name, _ in checks[:-2]:
+            report.declare(check_name, name)
+        rows = profile.select(F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), v.cast("bigint").alias("failures")) for n, v in checks])).alias("r"))
+        report.counts(rows.select("r.*"))
+        report.violations(f"unique_{name}_raw_id", name, check_unique(df, "raw_id"))
+    report.declare("test_negative_costs", views)
+    report.declare("test_future_dates", views)
 
     # Marts.
     tables = marts.tables()
     for name, cols in MART_NOT_NULL.items():
-        parts.append(_not_null_rows(null_counts(tables[name], name, cols)))
+        _null_count_rows(report, null_counts(tables[name], name, cols), name, cols)
     for rel, col in MART_UNIQUE:
-        parts.append(_rows(_count_rows(check_unique(tables[rel], col)), f"unique_{rel}_{col}", rel))
+        report.violations(f"unique_{rel}_{col}", rel, check_unique(tables[rel], col))
     for rel, col in MART_ACCEPTED_PLATFORMS:
-        violations = check_accepted_values(tables[rel], col, PLATFORM_NAMES)
-        parts.append(_rows(_count_rows(violations), f"accepted_values_{rel}_{col}", rel))
+        report.violations(f"accepted_values_{rel}_{col}", rel, check_accepted_values(tables[rel], col, PLATFORM_NAMES))
     fct_name = "fct_campaign_performance"
     fct = marts.fct_campaign_performance
     for col, (dim, dim_col) in FACT_REFERENCES.items():
-        orphans = check_relationships(fct, col, tables[dim], dim_col)
-        parts.append(_rows(_count_rows(orphans), f"relationships_{fct_name}_{col}", fct_name))
-    parts.append(
-        _rows(
-            _count_rows(fact_cost_not_null_proportion(marts)),
-            f"not_null_proportion_{fct_name}_total_ad_cost",
-            fct_name,
-        )
-    )
-    parts.append(_rows(_count_rows(fact_recency(marts, checked_at)), f"recency_{fct_name}", fct_name, "warn"))
-    parts.append(_rows(_count_rows(fct_no_duplicates(marts)), "test_fct_no_duplicates", fct_name))
-    parts.append(
-        _rows(_count_rows(fct_foreign_keys_integrity(marts)), "test_fct_foreign_keys_integrity", fct_name, "warn")
+        report.violations(f"relationships_{fct_name}_{col}", fct_name, check_relationships(fct, col, tables[dim], dim_col))
+    report.violations(
+        f"not_null_proportion_{fct_name}_total_ad_cost", fct_name, fact_cost_not_null_proportion(marts)
     )
-    parts.append(_rows(_count_rows(expected_platforms(marts)), "test_expected_platforms", "dim_platforms"))
-
-    report = _union(parts)
-    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    return report.withColumn("status", status).select(*REPORT_COLUMNS)
+    report.violations(f"recency_{fct_name}", fct_name, fact_recency(marts, checked_at), "warn")
+    report.violations("test_fct_no_duplicates", fct_name, fct_no_duplicates(marts))
+    report.violations("test_fct_foreign_keys_integrity", fct_name, fct_foreign_keys_integrity(marts), "warn")
+    report.violations("test_expected_platforms", "dim_platforms", expected_platforms(marts))
+    return report.build(raws[next(iter(raws))].sparkSession if raws else marts.dim_platforms.sparkSession)
