@@ -299,3 +299,62 @@ def approx_campaign_day_cost_quantiles(fct: DataFrame, platforms: DataFrame, acc
 def preview_table(df: DataFrame, n: int = 10) -> DataFrame:
     """An unordered preview of ``n`` rows."""
     return df.limit(n)
+
+
+_DATE_ATTRIBUTES = ("full_date", "year", "month", "week", "day_of_week", "day_name", "is_weekend", "is_holiday")
+_PLATFORM_ATTRIBUTES = ("platform_name", "platform_description")
+_CAMPAIGN_ATTRIBUTES = ("campaign_id", "campaign_name", "platform")
+
+
+def spend_by(
+    fct: DataFrame,
+    dates: DataFrame,
+    platforms: DataFrame,
+    campaigns: DataFrame,
+    by: list[str],
+    where: Column | None = None,
+    where_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Total spend, records and fact rows grouped by campaign, platform or calendar attributes.
+
+    ``where`` filters the joined rows before grouping; ``where_columns`` names the
+    attributes it reads. Only the dimensions that ``by`` and ``where_columns`` need are
+    joined: calendar and platform by broadcast (both bounded), campaigns by key. When the
+    filter does not read campaign attributes, the fact is first aggregated to one row per
+    campaign and group, so the campaign join moves one row per campaign and group.
+    """
+    needed = set(by) | set(where_columns)
+    unknown = needed - set(_DATE_ATTRIBUTES + _PLATFORM_ATTRIBUTES + _CAMPAIGN_ATTRIBUTES + ("campaign_sk",))
+    if unknown:
+        raise ValueError(f"unknown attributes {sorted(unknown)}")
+    rows = fct
+    date_cols = [c for c in _DATE_ATTRIBUTES if c in needed]
+    if date_cols:
+        rows = _with_dates(rows, dates, *date_cols)
+    plat_cols = [c for c in _PLATFORM_ATTRIBUTES if c in needed]
+    if plat_cols:
+        rows = rows.join(F.broadcast(platforms.select("platform_sk", *plat_cols)), "platform_sk")
+    campaign_cols = [c for c in _CAMPAIGN_ATTRIBUTES if c in needed]
+    dim = campaigns.select("campaign_sk", *campaign_cols)
+    metrics = [F.sum("total_ad_cost"), F.sum("number_of_records"), F.count(F.lit(1))]
+    if campaign_cols and set(where_columns) & set(campaign_cols):
+        rows = rows.join(dim, "campaign_sk", "left").where(where)
+        grouped = rows.groupBy(*by).agg(*metrics)
+    else:
+        if where is not None:
+            rows = rows.where(where)
+        if campaign_cols:
+            keys = [c for c in by if c not in campaign_cols and c != "campaign_sk"]
+            per_campaign = rows.groupBy("campaign_sk", *keys).agg(
+                F.sum("total_ad_cost").alias("c"), F.sum("number_of_records").alias("r"), F.count(F.lit(1)).alias("n")
+            )
+            rows = per_campaign.join(dim, "campaign_sk", "left")
+            metrics = [F.sum("c"), F.sum("r"), F.sum("n")]
+        grouped = rows.groupBy(*by).agg(*metrics)
+    cost, records, fact_rows = grouped.columns[len(by):]
+    return grouped.select(
+        *by,
+        F.col(cost).cast("decimal(30,2)").alias("total_ad_cost"),
+        F.col(records).cast("bigint").alias("number_of_records"),
+        F.col(fact_rows).cast("bigint").alias("fact_rows"),
+    )

@@ -302,3 +302,29 @@ def approx_active_campaigns_by_platform_day(union: DataFrame, relative_sd: float
         .where(F.col("_dated") > 0)
         .drop("_dated")
     )
+
+
+def non_usd_costs(raws: Mapping[str, DataFrame], currency_field: str = "currency") -> DataFrame:
+    """Per raw table and declared currency other than USD: rows and their cost.
+
+    The marts add every cost as USD, so these rows mix currencies into the totals. Rows
+    without a currency field count as USD. The condition sits inside the aggregates so it
+    is not pushed below the payload parse.
+    """
+    frames = []
+    for name, raw in raws.items():
+        spec = spec_for_table(name)
+        frame, _, _ = _parsed(raw)
+        v = F.col("_payload")
+        currency = field_text(v, currency_field)
+        foreign = currency.isNotNull() & (currency != "USD")
+        frames.append(
+            frame.groupBy(currency.alias("currency"))
+            .agg(
+                F.count_if(foreign).alias("rows"),
+                F.sum(F.when(foreign, to_money(field_text(v, spec.cost_field)))).cast("decimal(30,2)").alias("total_cost"),
+            )
+            .where(F.col("rows") > 0)
+            .select(F.lit(name).alias("source_table"), "currency", "rows", "total_cost")
+        )
+    return _union(frames)

@@ -376,3 +376,7 @@ def streaming_raw_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     base = work_dir(spark, "streaming_raw_quarantine")
     start_raw_quarantine(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return read_raw_quarantine(spark, f"{base}/sink")
+
+
+def check_non_usd_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.non_usd_costs(load_inputs(spark, source_dir).raws)

@@ -373,3 +373,198 @@ LANDING_VOLUME_BY_DAY_SQL = " UNION ALL ".join(
     f"count(DISTINCT id) AS distinct_ids FROM {s.raw_table} GROUP BY 2"
     for s in PLATFORMS
 )
+
+CHECK_NON_USD_CURRENCY_SQL = " UNION ALL ".join(
+    f"""SELECT '{s.raw_table}' AS source_table, currency, count(*) AS rows,
+    CAST(sum(TRY_CAST(json_extract_string(p, '$."{s.cost_field}"') AS DECIMAL(10,2))) AS DECIMAL(30,2)) AS total_cost
+FROM (SELECT json_extract_string(p, '$.currency') AS currency, p
+      FROM (SELECT {_valid_object("raw_payload")} AS p FROM {s.raw_table}))
+WHERE currency IS NOT NULL AND currency <> 'USD' GROUP BY currency"""
+    for s in PLATFORMS
+)
+
+
+def _null_rows(relation: str, columns) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{relation}' AS relation, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {relation}"
+        for c in columns
+    )
+
+
+_RAW_COLUMNS = ("id", "synced_timestamp", "raw_payload")
+_STAGING_COLUMNS = ("raw_id", "synced_timestamp", "campaign_id", "campaign_name", "ad_cost", "ad_date", "platform")
+_MART_NOT_NULL = {
+    "dim_campaigns": ("campaign_sk", "campaign_id", "campaign_name", "platform"),
+    "dim_platforms": ("platform_sk", "platform_name", "platform_description"),
+    "dim_dates": ("date_sk", "full_date", "year", "month", "week", "day_of_week", "day_name", "is_weekend", "is_holiday"),
+    "fct_campaign_performance": ("campaign_sk", "date_sk", "platform_sk", "total_ad_cost", "number_of_records"),
+}
+_KNOWN = ", ".join(f"'{s.name}'" for s in PLATFORMS)
+
+CHECK_RAW_NOT_NULL_SQL = (
+    "SELECT * FROM (" + " UNION ALL ".join(_null_rows(s.raw_table, _RAW_COLUMNS) for s in PLATFORMS) + ") WHERE null_rows > 0"
+)
+CHECK_STAGING_NOT_NULL_SQL = _select(
+    STAGING_CTES,
+    "SELECT * FROM (" + " UNION ALL ".join(_null_rows(s.staging_view, _STAGING_COLUMNS) for s in PLATFORMS) + ") WHERE null_rows > 0",
+)
+CHECK_STAGING_UNIQUE_RAW_ID_SQL = _select(
+    STAGING_CTES,
+    " UNION ALL ".join(
+        f"SELECT '{s.staging_view}' AS relation, raw_id AS unique_field, count(*) AS n_records FROM {s.staging_view} "
+        "WHERE raw_id IS NOT NULL GROUP BY raw_id HAVING count(*) > 1"
+        for s in PLATFORMS
+    ),
+)
+CHECK_STAGING_ACCEPTED_PLATFORM_SQL = _select(
+    STAGING_CTES,
+    " UNION ALL ".join(
+        f"SELECT '{s.staging_view}' AS relation, platform AS value_field, count(*) AS n_records FROM {s.staging_view} "
+        f"WHERE platform <> '{s.name}' GROUP BY platform"
+        for s in PLATFORMS
+    ),
+)
+CHECK_MARTS_NOT_NULL_SQL = _select(
+    MART_CTES,
+    "SELECT * FROM (" + " UNION ALL ".join(_null_rows(r, c) for r, c in _MART_NOT_NULL.items()) + ") WHERE null_rows > 0",
+)
+CHECK_MARTS_UNIQUE_SQL = _select(
+    MART_CTES,
+    " UNION ALL ".join(
+        f"SELECT '{r}' AS relation, '{c}' AS column_name, CAST({c} AS VARCHAR) AS unique_field, count(*) AS n_records "
+        f"FROM {r} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+        for r, c in (
+            ("dim_campaigns", "campaign_sk"),
+            ("dim_platforms", "platform_sk"),
+            ("dim_platforms", "platform_name"),
+            ("dim_dates", "date_sk"),
+            ("dim_dates", "full_date"),
+        )
+    ),
+)
+CHECK_MARTS_ACCEPTED_PLATFORMS_SQL = _select(
+    MART_CTES,
+    " UNION ALL ".join(
+        f"SELECT '{r}' AS relation, '{c}' AS column_name, {c} AS value_field, count(*) AS n_records "
+        f"FROM {r} WHERE {c} NOT IN ({_KNOWN}) GROUP BY {c}"
+        for r, c in (("dim_campaigns", "platform"), ("dim_platforms", "platform_name"))
+    ),
+)
+CHECK_FACT_RELATIONSHIPS_SQL = _select(
+    MART_CTES,
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, f.{c} AS from_field FROM fct_campaign_performance f "
+        f"WHERE f.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {d} p WHERE p.{c} = f.{c})"
+        for c, d in (("campaign_sk", "dim_campaigns"), ("date_sk", "dim_dates"), ("platform_sk", "dim_platforms"))
+    ),
+)
+CHECK_FACT_COST_NOT_NULL_PROPORTION_SQL = _select(
+    MART_CTES,
+    """SELECT not_null_proportion FROM (
+    SELECT CASE WHEN count(*) > 0 THEN CAST(count(total_ad_cost) AS DOUBLE) / count(*) END AS not_null_proportion
+    FROM fct_campaign_performance
+) WHERE not_null_proportion < 0.99""",
+)
+CHECK_FACT_RECENCY_SQL = _select(
+    MART_CTES,
+    """SELECT most_recent, threshold FROM (
+    SELECT max(dbt_updated_at) AS most_recent, TIMESTAMP '2026-01-10 00:00:00' - INTERVAL 7 DAY AS threshold
+    FROM fct_campaign_performance
+) WHERE most_recent < threshold""",
+)
+CHECK_FCT_NO_DUPLICATES_SQL = _select(
+    MART_CTES,
+    """SELECT campaign_sk, date_sk, platform_sk, count(*) AS num_records FROM fct_campaign_performance
+GROUP BY 1, 2, 3 HAVING count(*) > 1""",
+)
+CHECK_FCT_FOREIGN_KEYS_INTEGRITY_SQL = _select(
+    MART_CTES,
+    """SELECT invalid_foreign_keys FROM (
+    SELECT count(*) AS invalid_foreign_keys FROM fct_campaign_performance
+    WHERE campaign_sk NOT IN (SELECT campaign_sk FROM dim_campaigns)
+       OR date_sk NOT IN (SELECT date_sk FROM dim_dates)
+       OR platform_sk NOT IN (SELECT platform_sk FROM dim_platforms)
+) WHERE invalid_foreign_keys > 0""",
+)
+CHECK_EXPECTED_PLATFORMS_SQL = _select(
+    MART_CTES,
+    f"""SELECT 'missing' AS validation_type, platform_name
+FROM (VALUES {", ".join(f"('{s.name}')" for s in PLATFORMS)}) AS e(platform_name)
+WHERE platform_name NOT IN (SELECT DISTINCT platform_name FROM dim_platforms)
+UNION ALL
+SELECT 'extra' AS validation_type, platform_name FROM (SELECT DISTINCT platform_name FROM dim_platforms)
+WHERE platform_name NOT IN ({_KNOWN})""",
+)
+
+
+def _faults_sql(spec: PlatformSpec) -> str:
+    def text(field: str) -> str:
+        return f"json_extract_string(p, '$.\"{field}\"')"
+
+    if spec.numeric_id:
+        bad_id = f"{text(spec.id_field)} IS NOT NULL AND TRY_CAST({text(spec.id_field)} AS DECIMAL(38,0)) IS NULL"
+    else:
+        bad_id = f"json_type(p, '$.\"{spec.id_field}\"') IN ('OBJECT', 'ARRAY')"
+    cost = text(spec.cost_field)
+    day = text(spec.date_field)
+    bad_cost = f"{cost} IS NOT NULL AND TRY_CAST({cost} AS DECIMAL(10,2)) IS NULL"
+    bad_date = (
+        f"{day} IS NOT NULL AND NOT coalesce(regexp_full_match({day}, '{DATE_PATTERN}') "
+        f"AND TRY_STRPTIME(substr({day}, 1, 10), '%Y-%m-%d') IS NOT NULL, false)"
+    )
+    base = f"(SELECT id, synced_timestamp, raw_payload, {_valid_object('raw_payload')} AS p FROM {spec.raw_table})"
+    cases = [
+        ("null_payload", "raw_payload IS NULL"),
+        ("invalid_json", "raw_payload IS NOT NULL AND p IS NULL"),
+        ("bad_campaign_id", f"p IS NOT NULL AND {bad_id}"),
+        ("bad_cost", f"p IS NOT NULL AND {bad_cost}"),
+        ("bad_date", f"p IS NOT NULL AND {bad_date}"),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{spec.raw_table}' AS source_table, id, synced_timestamp, '{reason}' AS reason FROM {base} WHERE {cond}"
+        for reason, cond in cases
+    )
+
+
+VALIDATE_RAW_PAYLOADS_SQL = " UNION ALL ".join(_faults_sql(s) for s in PLATFORMS)
+
+
+def _drift_sql(spec: PlatformSpec) -> str:
+    parsed = f"(SELECT p FROM (SELECT {_valid_object('raw_payload')} AS p FROM {spec.raw_table}) WHERE p IS NOT NULL)"
+    expected = ", ".join(f"'{f}'" for f in spec.fields)
+    return f"""SELECT '{spec.raw_table}' AS source_table, field_name, CAST(sum(n) AS BIGINT) AS rows,
+    (SELECT count(*) FROM {parsed}) AS parsed_rows, field_name IN ({expected}) AS expected
+FROM (
+    SELECT unnest(json_keys(p)) AS field_name, 1 AS n FROM {parsed}
+    UNION ALL SELECT f, 0 FROM (VALUES {", ".join(f"('{f}')" for f in spec.fields)}) AS e(f)
+) GROUP BY field_name"""
+
+
+CHECK_PAYLOAD_SCHEMA_DRIFT_SQL = " UNION ALL ".join(_drift_sql(s) for s in PLATFORMS)
+CHECK_SOURCE_FRESHNESS_SQL = _select(
+    STAGING_CTES,
+    " UNION ALL ".join(
+        f"""SELECT '{s.raw_table}' AS source_table, last_synced, last_ad_date, lag_hours,
+    last_synced IS NULL OR lag_hours >= 24 AS is_stale
+FROM (SELECT max(synced_timestamp) AS last_synced, max(ad_date) FILTER (WHERE ad_date <= DATE '2026-01-02') AS last_ad_date,
+        CAST(floor(date_diff('microsecond', max(synced_timestamp), TIMESTAMP '2026-01-02 00:00:00') / 3600000000) AS BIGINT) AS lag_hours
+      FROM {s.staging_view})"""
+        for s in PLATFORMS
+    ),
+)
+STREAMING_PLATFORM_DAILY_SPEND_SQL = _select(
+    STAGING_CTES,
+    """SELECT platform, ad_date, CAST(sum(ad_cost) AS DECIMAL(20,2)) AS total_ad_cost, count(*) AS number_of_records
+FROM ads WHERE ad_date IS NOT NULL GROUP BY 1, 2""",
+)
+STREAMING_RAW_QUARANTINE_SQL = VALIDATE_RAW_PAYLOADS_SQL
+BUILD_MARTS_SQL = _select(
+    MART_CTES,
+    " UNION ALL ".join(
+        [f"SELECT '{s.staging_view}' AS relation, 'view' AS kind, count(*) AS row_count FROM {s.staging_view}" for s in PLATFORMS]
+        + [
+            f"SELECT '{t}' AS relation, 'table' AS kind, count(*) AS row_count FROM {t}"
+            for t in ("dim_campaigns", "dim_platforms", "dim_dates", "fct_campaign_performance")
+        ]
+    ),
+)

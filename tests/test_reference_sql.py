@@ -57,6 +57,26 @@ CASES = {
     "check_raw_unique_id": (jobs.check_raw_unique_id, R.CHECK_RAW_UNIQUE_ID_SQL),
     "check_raw_redeliveries": (jobs.check_raw_redeliveries, R.CHECK_RAW_REDELIVERIES_SQL),
     "landing_volume_by_day": (jobs.landing_volume_by_day, R.LANDING_VOLUME_BY_DAY_SQL),
+    "check_non_usd_currency": (jobs.check_non_usd_currency, R.CHECK_NON_USD_CURRENCY_SQL),
+    "check_raw_not_null": (jobs.check_raw_not_null, R.CHECK_RAW_NOT_NULL_SQL),
+    "check_staging_not_null": (jobs.check_staging_not_null, R.CHECK_STAGING_NOT_NULL_SQL),
+    "check_staging_unique_raw_id": (jobs.check_staging_unique_raw_id, R.CHECK_STAGING_UNIQUE_RAW_ID_SQL),
+    "check_staging_accepted_platform": (jobs.check_staging_accepted_platform, R.CHECK_STAGING_ACCEPTED_PLATFORM_SQL),
+    "check_marts_not_null": (jobs.check_marts_not_null, R.CHECK_MARTS_NOT_NULL_SQL),
+    "check_marts_unique": (jobs.check_marts_unique, R.CHECK_MARTS_UNIQUE_SQL),
+    "check_marts_accepted_platforms": (jobs.check_marts_accepted_platforms, R.CHECK_MARTS_ACCEPTED_PLATFORMS_SQL),
+    "check_fact_relationships": (jobs.check_fact_relationships, R.CHECK_FACT_RELATIONSHIPS_SQL),
+    "check_fact_cost_not_null_proportion": (jobs.check_fact_cost_not_null_proportion, R.CHECK_FACT_COST_NOT_NULL_PROPORTION_SQL),
+    "check_fact_recency": (jobs.check_fact_recency, R.CHECK_FACT_RECENCY_SQL),
+    "check_fct_no_duplicates": (jobs.check_fct_no_duplicates, R.CHECK_FCT_NO_DUPLICATES_SQL),
+    "check_fct_foreign_keys_integrity": (jobs.check_fct_foreign_keys_integrity, R.CHECK_FCT_FOREIGN_KEYS_INTEGRITY_SQL),
+    "check_expected_platforms": (jobs.check_expected_platforms, R.CHECK_EXPECTED_PLATFORMS_SQL),
+    "validate_raw_payloads": (jobs.validate_raw_payloads, R.VALIDATE_RAW_PAYLOADS_SQL),
+    "check_payload_schema_drift": (jobs.check_payload_schema_drift, R.CHECK_PAYLOAD_SCHEMA_DRIFT_SQL),
+    "check_source_freshness": (jobs.check_source_freshness, R.CHECK_SOURCE_FRESHNESS_SQL),
+    "streaming_platform_daily_spend": (jobs.streaming_platform_daily_spend, R.STREAMING_PLATFORM_DAILY_SPEND_SQL),
+    "streaming_raw_quarantine": (jobs.streaming_raw_quarantine, R.STREAMING_RAW_QUARANTINE_SQL),
+    "build_marts": (jobs.build_marts, R.BUILD_MARTS_SQL),
 }
 
 
