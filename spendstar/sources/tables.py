@@ -18,16 +18,31 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where table ``name`` keeps its files: its catalog location, else the warehouse default."""
+    if spark.catalog.tableExists(name):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+        if rows:
+            return rows[0]["data_type"]
+    database, _, table = name.rpartition(".")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/{database}.db/{table}" if database else f"{warehouse}/{table}"
+
+
 def write_table(df: DataFrame, name: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace table ``name`` in full with ``df`` and return a reader of the stored table.
 
-    ``sort_by`` sorts rows within each output file so Parquet min/max statistics can skip
-    files on those columns. The replacement is an overwrite of the table's files, not an
-    atomic swap: readers during the write may see a partial table.
+    The table keeps its files at a fixed location (see :func:`table_location`), so a later
+    job, in this or another application, replaces the same table even when its catalog
+    does not persist between applications. ``sort_by`` sorts rows within each output file
+    so Parquet min/max statistics can skip files on those columns. The replacement is an
+    overwrite of the table's files, not an atomic swap: readers during the write may see a
+    partial table.
     """
+    spark = df.sparkSession
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    out.write.mode("overwrite").format("parquet").option("path", table_location(spark, name)).saveAsTable(name)
+    return spark.table(name)
 
 
 def work_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
