@@ -298,4 +298,4 @@ def quality_report(
     report.violations("test_fct_no_duplicates", fct_name, fct_no_duplicates(marts))
     report.violations("test_fct_foreign_keys_integrity", fct_name, fct_foreign_keys_integrity(marts), "warn")
     report.violations("test_expected_platforms", "dim_platforms", expected_platforms(marts))
-    return report.build(raws[next(iter(raws))].sparkSession if raws else marts.dim_platforms.sparkSession)
+    return report.build(marts.dim_platforms.sparkSession)

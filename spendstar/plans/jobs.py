@@ -12,12 +12,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstar.operators import analytics as A
+from spendstar.operators import checks as C
 from spendstar.operators import history as H
 from spendstar.operators import monitoring as M
 from spendstar.operators import suite as S
 from spendstar.operators.marts import daily_campaign_spend, dim_dates
 from spendstar.operators.unions import int_all_campaign_costs
+from spendstar.plans import build as B
 from spendstar.plans.context import BUILD_AS_OF, CHECKED_AT, load_inputs, load_marts
+from spendstar.plans.incremental import run_incremental
+from spendstar.sources.tables import work_dir
+from spendstar.streaming import jobs as streaming
 
 
 # -- staging and unions ------------------------------------------------------------------
@@ -196,15 +201,11 @@ def check_staging_accepted_platform(spark: SparkSession, source_dir: str) -> Dat
 
 
 def check_negative_costs(spark: SparkSession, source_dir: str) -> DataFrame:
-    from spendstar.operators.checks import check_negative_costs as negative_costs
-
-    return negative_costs(load_inputs(spark, source_dir).staged)
+    return C.check_negative_costs(load_inputs(spark, source_dir).staged)
 
 
 def check_future_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    from spendstar.operators.checks import check_future_dates as future_dates
-
-    return future_dates(load_inputs(spark, source_dir).staged, BUILD_AS_OF)
+    return C.check_future_dates(load_inputs(spark, source_dir).staged, BUILD_AS_OF)
 
 
 def check_marts_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,36 +319,25 @@ LANDING_DATABASE = "spend_landing"
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from spendstar.plans.build import build_marts as build
-
-    return build(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, MARTS_DATABASE)
+    return B.build_marts(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, MARTS_DATABASE)
 
 
 def build_marts_strict(spark: SparkSession, source_dir: str) -> DataFrame:
-    from spendstar.plans.build import build_marts as build
-
-    return build(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, MARTS_DATABASE, strict=True)
+    return B.build_marts(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, MARTS_DATABASE, strict=True)
 
 
 def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    from spendstar.plans.build import build_and_test as run
-
-    return run(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, CHECKED_AT, MARTS_DATABASE)
+    return B.build_and_test(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, CHECKED_AT, MARTS_DATABASE)
 
 
 def land_raw_ads(spark: SparkSession, source_dir: str) -> DataFrame:
-    from spendstar.plans.build import land_raw_ads as land
-
-    return land(spark, load_inputs(spark, source_dir).raws, LANDING_DATABASE)
+    return B.land_raw_ads(spark, load_inputs(spark, source_dir).raws, LANDING_DATABASE)
 
 
 # -- incremental and streaming upkeep --------------------------------------------------
 
 
 def _incremental(spark: SparkSession, source_dir: str):
-    from spendstar.plans.incremental import run_incremental
-    from spendstar.sources.tables import work_dir
-
     return run_incremental(spark, load_inputs(spark, source_dir).raws, work_dir(spark, "incremental_marts"), batches=6)
 
 
@@ -361,21 +351,15 @@ def incremental_dim_campaigns_upsert(spark: SparkSession, source_dir: str) -> Da
 
 
 def streaming_platform_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    from spendstar.sources.tables import work_dir
-    from spendstar.streaming.jobs import read_platform_daily_spend, start_platform_daily_spend
-
     base = work_dir(spark, "streaming_platform_daily_spend")
-    start_platform_daily_spend(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
-    return read_platform_daily_spend(spark, f"{base}/sink")
+    streaming.start_platform_daily_spend(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return streaming.read_platform_daily_spend(spark, f"{base}/sink")
 
 
 def streaming_raw_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    from spendstar.sources.tables import work_dir
-    from spendstar.streaming.jobs import read_raw_quarantine, start_raw_quarantine
-
     base = work_dir(spark, "streaming_raw_quarantine")
-    start_raw_quarantine(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
-    return read_raw_quarantine(spark, f"{base}/sink")
+    streaming.start_raw_quarantine(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    return streaming.read_raw_quarantine(spark, f"{base}/sink")
 
 
 def check_non_usd_currency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -568,3 +568,71 @@ BUILD_MARTS_SQL = _select(
         ]
     ),
 )
+
+
+def _quality_rows() -> list[str]:
+    rows = []
+
+    def add(name: str, relation: str, failures_sql: str, severity: str = "error") -> None:
+        rows.append(f"SELECT '{name}' AS check_name, '{relation}' AS relation, '{severity}' AS severity, "
+                    f"CAST(({failures_sql}) AS BIGINT) AS failures")
+
+    def unique(rel: str, col: str) -> str:
+        return f"SELECT count(*) FROM (SELECT {col} FROM {rel} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)"
+
+    for s in PLATFORMS:
+        for c in _RAW_COLUMNS:
+            add(f"not_null_{s.raw_table}_{c}", s.raw_table, f"SELECT count(*) FROM {s.raw_table} WHERE {c} IS NULL")
+        add(f"unique_{s.raw_table}_id", s.raw_table, unique(s.raw_table, "id"))
+    for s in PLATFORMS:
+        for c in _STAGING_COLUMNS:
+            add(f"not_null_{s.staging_view}_{c}", s.staging_view, f"SELECT count(*) FROM {s.staging_view} WHERE {c} IS NULL")
+        add(f"unique_{s.staging_view}_raw_id", s.staging_view, unique(s.staging_view, "raw_id"))
+        add(
+            f"accepted_values_{s.staging_view}_platform",
+            s.staging_view,
+            f"SELECT count(DISTINCT platform) FROM {s.staging_view} WHERE platform <> '{s.name}'",
+        )
+    views = ",".join(s.staging_view for s in PLATFORMS)
+    add("test_negative_costs", views, "SELECT count(*) FROM ("
+        + " UNION ALL ".join(f"SELECT 1 FROM {s.staging_view} WHERE ad_cost < 0 HAVING count(*) > 0" for s in PLATFORMS) + ")")
+    add("test_future_dates", views, "SELECT count(*) FROM ("
+        + " UNION ALL ".join(f"SELECT 1 FROM {s.staging_view} WHERE ad_date > DATE '2026-01-02' HAVING count(*) > 0" for s in PLATFORMS) + ")")
+    for rel, cols in _MART_NOT_NULL.items():
+        for c in cols:
+            add(f"not_null_{rel}_{c}", rel, f"SELECT count(*) FROM {rel} WHERE {c} IS NULL")
+    for rel, col in (("dim_campaigns", "campaign_sk"), ("dim_platforms", "platform_sk"), ("dim_platforms", "platform_name"),
+                     ("dim_dates", "date_sk"), ("dim_dates", "full_date")):
+        add(f"unique_{rel}_{col}", rel, unique(rel, col))
+    for rel, col in (("dim_campaigns", "platform"), ("dim_platforms", "platform_name")):
+        add(f"accepted_values_{rel}_{col}", rel, f"SELECT count(DISTINCT {col}) FROM {rel} WHERE {col} NOT IN ({_KNOWN})")
+    fct = "fct_campaign_performance"
+    for c, d in (("campaign_sk", "dim_campaigns"), ("date_sk", "dim_dates"), ("platform_sk", "dim_platforms")):
+        add(f"relationships_{fct}_{c}", fct,
+            f"SELECT count(*) FROM {fct} f WHERE f.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {d} p WHERE p.{c} = f.{c})")
+    add(f"not_null_proportion_{fct}_total_ad_cost", fct,
+        f"SELECT count(*) FROM (SELECT count(total_ad_cost) AS n, count(*) AS t FROM {fct}) WHERE t > 0 AND CAST(n AS DOUBLE) / t < 0.99")
+    add(f"recency_{fct}", fct,
+        f"SELECT count(*) FROM (SELECT max(dbt_updated_at) AS m FROM {fct}) WHERE m < TIMESTAMP '2026-01-03 00:00:00'", "warn")
+    add("test_fct_no_duplicates", fct,
+        f"SELECT count(*) FROM (SELECT 1 FROM {fct} GROUP BY campaign_sk, date_sk, platform_sk HAVING count(*) > 1)")
+    add("test_fct_foreign_keys_integrity", fct,
+        f"""SELECT count(*) FROM (SELECT count(*) AS n FROM {fct}
+            WHERE campaign_sk NOT IN (SELECT campaign_sk FROM dim_campaigns)
+               OR date_sk NOT IN (SELECT date_sk FROM dim_dates)
+               OR platform_sk NOT IN (SELECT platform_sk FROM dim_platforms)) WHERE n > 0""", "warn")
+    add("test_expected_platforms", "dim_platforms",
+        f"""SELECT count(*) FROM (
+            SELECT platform_name FROM (VALUES {", ".join(f"('{s.name}')" for s in PLATFORMS)}) AS e(platform_name)
+            WHERE platform_name NOT IN (SELECT DISTINCT platform_name FROM dim_platforms)
+            UNION ALL SELECT platform_name FROM (SELECT DISTINCT platform_name FROM dim_platforms)
+            WHERE platform_name NOT IN ({_KNOWN}))""")
+    return rows
+
+
+QUALITY_REPORT_SQL = _select(
+    MART_CTES,
+    "SELECT check_name, relation, severity, failures, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status FROM ("
+    + "\nUNION ALL\n".join(_quality_rows())
+    + ")",
+)

@@ -77,6 +77,7 @@ CASES = {
     "streaming_platform_daily_spend": (jobs.streaming_platform_daily_spend, R.STREAMING_PLATFORM_DAILY_SPEND_SQL),
     "streaming_raw_quarantine": (jobs.streaming_raw_quarantine, R.STREAMING_RAW_QUARANTINE_SQL),
     "build_marts": (jobs.build_marts, R.BUILD_MARTS_SQL),
+    "quality_report": (jobs.quality_report, R.QUALITY_REPORT_SQL),
 }
 
 
