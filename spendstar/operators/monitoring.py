@@ -104,23 +104,38 @@ def landing_volume_by_day(raws: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def raw_redeliveries(raws: Mapping[str, DataFrame]) -> DataFrame:
-    """Ids landed more than once per raw table: copies, distinct (sync time, payload) versions, first and last sync."""
+    """Ids landed more than once per raw table: copies, distinct (sync time, payload) versions, first and last sync.
+
+    Payloads are compared as exact text. Only rows of ids that occur more than once are
+    needed for that, so the ids are counted first (moving ids and sync times, not
+    payloads), and the payload text of the few repeated ids is reached through a semi
+    join: broadcast when the repeated ids are few, otherwise a shuffle join that Spark can
+    front with a runtime Bloom filter, so the bulk of the payload text never moves.
+    """
     frames = []
     for name, raw in raws.items():
         payload = F.col("raw_payload")
         if isinstance(raw.schema["raw_payload"].dataType, VariantType):
             payload = F.to_json(payload)
-        version = F.struct(F.col("synced_timestamp"), payload.alias("payload"))
-        frames.append(
+        repeated = (
             raw.groupBy("id")
             .agg(
                 F.count(F.lit(1)).alias("copies"),
-                F.count_distinct(version).alias("distinct_versions"),
                 F.min("synced_timestamp").alias("first_synced"),
                 F.max("synced_timestamp").alias("last_synced"),
             )
             .where(F.col("copies") > 1)
-            .select(F.lit(name).alias("source_table"), "*")
+        )
+        version = F.struct(F.col("synced_timestamp"), payload.alias("payload"))
+        versions = (
+            raw.join(repeated.select("id"), "id", "left_semi")
+            .groupBy("id")
+            .agg(F.count_distinct(version).alias("distinct_versions"))
+        )
+        frames.append(
+            repeated.join(versions, "id").select(
+                F.lit(name).alias("source_table"), "id", "copies", "distinct_versions", "first_synced", "last_synced"
+            )
         )
     return _union(frames)
 

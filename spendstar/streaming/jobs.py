@@ -4,7 +4,9 @@
   limit. The aggregation state (one row per platform and date) lives in the query's
   checkpoint, so a row landing months late still updates its day, and a restarted query
   neither loses nor double-counts rows. Each micro-batch writes the complete, small
-  result to a new ``epoch=<id>`` folder; readers take the newest epoch.
+  result to its own ``epoch=<id>`` folder and then records that epoch in ``_latest``;
+  readers follow the marker, so a reader never sees a half-written result and never
+  lists all epochs.
 * :func:`start_raw_quarantine`: appends every unreadable raw row, once per fault, to a
   Parquet quarantine table through the exactly-once file sink.
 """
@@ -41,19 +43,30 @@ def start_platform_daily_spend(
 
     def write_epoch(result: DataFrame, epoch_id: int) -> None:
         # The complete result is small (platforms x dates); rewriting one epoch's folder
-        # on a retried micro-batch is idempotent.
+        # on a retried micro-batch is idempotent. The marker moves only after the folder
+        # is complete.
         result.where(F.col("ad_date").isNotNull()).coalesce(1).write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+        marker = result.sparkSession.createDataFrame([(epoch_id,)], "epoch bigint")
+        marker.coalesce(1).write.mode("overwrite").json(f"{sink}/_latest")
 
     writer = spend.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(write_epoch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+SPEND_SCHEMA = "platform string, ad_date date, total_ad_cost decimal(20,2), number_of_records bigint"
+
+
 def read_platform_daily_spend(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The newest complete result written by :func:`start_platform_daily_spend`."""
-    epochs = spark.read.parquet(sink_dir)
-    newest = epochs.agg(F.max("epoch")).scalar()
-    return epochs.where(F.col("epoch") == newest).select("platform", "ad_date", "total_ad_cost", "number_of_records")
+    """The newest complete result written by :func:`start_platform_daily_spend` (empty before the first)."""
+    sink = sink_dir.rstrip("/")
+    try:
+        newest = spark.read.schema("epoch bigint").json(f"{sink}/_latest").first()
+    except Exception:  # no micro-batch has completed yet
+        newest = None
+    if newest is None:
+        return spark.createDataFrame([], SPEND_SCHEMA)
+    return spark.read.parquet(f"{sink}/epoch={newest['epoch']}").select("platform", "ad_date", "total_ad_cost", "number_of_records")
 
 
 def start_raw_quarantine(
