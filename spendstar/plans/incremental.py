@@ -2,7 +2,8 @@
 
 Raw rows are taken in batches by ``synced_timestamp``. A state table at campaign-day
 grain (the pre-aggregate the full build uses, over every row landed so far) is merged
-with each batch's pre-aggregate; the dimension, calendar and fact are then republished
+with each batch's pre-aggregate, re-summing only the campaign days the batch touches
+(:func:`merge_campaign_days`); the dimension, calendar and fact are then republished
 from it. Because sums and record counts add across batches, and the latest name is a
 maximum, the result after any sequence of batches equals a full build over the same
 rows.
@@ -91,15 +92,7 @@ class IncrementalMarts:
             "*", stamp.alias("first_loaded_at"), stamp.alias("last_changed_at")
         )
         previous = self.state()
-        combined = delta if previous is None else previous.unionByName(delta)
-        merged = combined.groupBy(*DAILY_KEYS, "campaign_sk").agg(
-            F.sum("total_ad_cost").alias("total_ad_cost"),
-            F.sum("number_of_records").alias("number_of_records"),
-            F.sum("null_cost_records").alias("null_cost_records"),
-            F.max("latest_name").alias("latest_name"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_changed_at").alias("last_changed_at"),
-        )
+        merged = delta if previous is None else merge_campaign_days(previous, delta)
         version = (p["version"] if p else 0) + 1
         path = f"{self.state_dir}/state/v{version:010d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(path)
@@ -150,6 +143,34 @@ class IncrementalMarts:
         return {"dim_campaigns": campaigns, "dim_dates": dates, "fct_campaign_performance": fact}
 
 
+_SUMS = ("total_ad_cost", "number_of_records", "null_cost_records")
+
+
+def merge_campaign_days(state: DataFrame, delta: DataFrame) -> DataFrame:
+    """Fold a batch's campaign-day pre-aggregate into the state, re-summing only touched days.
+
+    State rows whose (campaign_sk, ad_date) the batch does not touch pass through as they
+    are: the lookup of the batch's keys is broadcast when the batch is small (the size is
+    measured at run time), so the state is not shuffled. Touched rows are combined with the
+    batch rows by key. NULL dates are keys like any other.
+    """
+    keys = delta.select(
+        F.col("campaign_sk").alias("_sk"), F.col("ad_date").alias("_date"), F.lit(True).alias("_touched")
+    )
+    on = (state["campaign_sk"] == keys["_sk"]) & state["ad_date"].eqNullSafe(keys["_date"])
+    flagged = state.join(keys, on, "left")
+    columns = state.columns
+    untouched = flagged.where(F.col("_touched").isNull()).select(*columns)
+    touched = flagged.where(F.col("_touched")).select(*columns).unionByName(delta)
+    resummed = touched.groupBy(*DAILY_KEYS, "campaign_sk").agg(
+        *[F.sum(c).alias(c) for c in _SUMS],
+        F.max("latest_name").alias("latest_name"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_changed_at").alias("last_changed_at"),
+    )
+    return untouched.unionByName(resummed.select(*columns))
+
+
 def sync_boundaries(raws: Mapping[str, DataFrame], batches: int) -> list[datetime]:
     """``batches`` sync points splitting the landed time range evenly; the last is the newest landing."""
     bounds = [
