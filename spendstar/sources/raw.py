@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, VariantType
 
 from spendstar.platforms import PLATFORMS, PlatformSpec
@@ -72,3 +73,17 @@ def raw_stream(spark: SparkSession, source_dir: str, raw_table: str, max_files_p
     if os.path.isdir(f"{base}/{raw_table}"):
         return reader.parquet(f"{base}/{raw_table}")
     return reader.option("pathGlobFilter", f"{raw_table}.parquet").parquet(base)
+
+
+def to_raw_envelope(df: DataFrame, id_col: str, synced_col: str, json_col: str) -> DataFrame:
+    """Wrap any DataFrame's id, landing time and JSON text columns in the raw envelope.
+
+    ``id`` becomes bigint, ``synced_timestamp`` a timestamp without zone (text is parsed,
+    an instant keeps its session-zone wall clock) and ``raw_payload`` stays JSON text, to
+    be parsed by staging or landed as VARIANT by :func:`spendstar.plans.build.land_raw`.
+    """
+    return df.select(
+        F.col(id_col).cast("bigint").alias("id"),
+        F.col(synced_col).cast("timestamp_ntz").alias("synced_timestamp"),
+        F.col(json_col).cast("string").alias("raw_payload"),
+    )
