@@ -48,6 +48,7 @@ class IncrementalMarts:
         self.state_dir = state_dir.rstrip("/")
         self.database = database
         self.days = days
+        self._committed = None  # the last progress record this object read or wrote
 
     # -- progress log ---------------------------------------------------------------------
 
@@ -56,13 +57,19 @@ class IncrementalMarts:
         return f"{self.state_dir}/_progress"
 
     def progress(self):
-        """The last committed progress record, or None before the first batch."""
-        try:
-            log = self.spark.read.schema(PROGRESS_SCHEMA).json(self._progress_dir)
-        except Exception:  # no progress log yet
-            return None
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        """The last committed progress record, or None before the first batch.
+
+        Read from the progress log once; afterwards this object, the log's writer, keeps
+        it current.
+        """
+        if self._committed is None:
+            try:
+                log = self.spark.read.schema(PROGRESS_SCHEMA).json(self._progress_dir)
+            except Exception:  # no progress log yet
+                return None
+            rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+            self._committed = rows[0] if rows else None
+        return self._committed
 
     def state(self) -> DataFrame | None:
         """The committed campaign-day state, or None before the first batch."""
@@ -97,7 +104,9 @@ class IncrementalMarts:
         path = f"{self.state_dir}/state/v{version:010d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(path)
         record = [(version, to_utc(through).replace(tzinfo=None).isoformat(), path, datetime.now(timezone.utc).isoformat())]
-        self.spark.createDataFrame(record, PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(self._progress_dir)
+        committed = self.spark.createDataFrame(record, PROGRESS_SCHEMA)
+        committed.coalesce(1).write.mode("append").json(self._progress_dir)
+        self._committed = committed.first()
         return True
 
     # -- publishing -------------------------------------------------------------------------
