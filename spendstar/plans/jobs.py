@@ -29,22 +29,27 @@ from spendstar.streaming import jobs as streaming
 
 
 def stg_google_ads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Google Ads staging: typed campaign id (whole number), name, cost and date per raw row."""
     return load_inputs(spark, source_dir).staged["stg_google_ads"]
 
 
 def stg_facebook_ads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facebook Ads staging: text campaign id, name, cost and date per raw row."""
     return load_inputs(spark, source_dir).staged["stg_facebook_ads"]
 
 
 def stg_tiktok_ads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """TikTok Ads staging: text campaign id, name, cost and date per raw row."""
     return load_inputs(spark, source_dir).staged["stg_tiktok_ads"]
 
 
 def int_all_ads_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All staged rows of the three platforms with text ids and the platform-aware campaign key."""
     return load_inputs(spark, source_dir).ads()
 
 
 def int_all_campaign_costs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The second union, keyed platform-first and NULL for NULL ids; it does not join to the marts."""
     return int_all_campaign_costs(*load_inputs(spark, source_dir).staged.values())
 
 
@@ -52,23 +57,28 @@ def int_all_campaign_costs_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def dim_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per campaign key with its latest synced name."""
     return load_marts(spark, source_dir).dim_campaigns
 
 
 def dim_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three known platforms with their keys and descriptions."""
     return load_marts(spark, source_dir).dim_platforms
 
 
 def dim_dates_iso(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 730-day calendar from the earliest spend date, Monday-first weekdays."""
     return load_marts(spark, source_dir).dim_dates
 
 
 def dim_dates_sunday0(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar under the Sunday = 0 reading, with three-letter day names and Saturday-only weekends."""
     inputs = load_inputs(spark, source_dir)
     return dim_dates(daily_campaign_spend(inputs.union()), BUILD_AS_OF, convention="sunday0")
 
 
 def fct_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summed cost and record count per campaign, calendar day and platform."""
     return load_marts(spark, source_dir).fct_campaign_performance
 
 
@@ -76,64 +86,76 @@ def fct_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spend_by_platform_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per platform and calendar day: the headline dashboard series."""
     m = load_marts(spark, source_dir)
     return A.spend_by_platform_day(m.fct_campaign_performance, m.dim_dates, m.dim_platforms)
 
 
 def spend_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total spend, campaigns, active days and records per platform."""
     m = load_marts(spark, source_dir)
     return A.spend_by_platform(m.fct_campaign_performance, m.dim_platforms)
 
 
 def spend_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime spend per campaign with its current name and platform."""
     m = load_marts(spark, source_dir)
     return A.spend_by_campaign(m.fct_campaign_performance, m.dim_dates, m.dim_campaigns)
 
 
 def spend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly spend, campaigns and records per platform."""
     m = load_marts(spark, source_dir)
     return A.spend_by_month(m.fct_campaign_performance, m.dim_dates, m.dim_platforms)
 
 
 def spend_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly spend per platform by calendar year and ISO week."""
     m = load_marts(spark, source_dir)
     return A.spend_by_week(m.fct_campaign_performance, m.dim_dates, m.dim_platforms)
 
 
 def spend_by_day_of_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per weekday and platform with the average per day of spend."""
     m = load_marts(spark, source_dir)
     return A.spend_by_day_of_week(m.fct_campaign_performance, m.dim_dates, m.dim_platforms)
 
 
 def spend_weekend_vs_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average daily spend on weekends against weekdays, per platform."""
     m = load_marts(spark, source_dir)
     return A.spend_weekend_vs_weekday(m.fct_campaign_performance, m.dim_dates, m.dim_platforms)
 
 
 def top_campaigns_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest-spending campaigns of each platform."""
     m = load_marts(spark, source_dir)
     by_campaign = A.spend_by_campaign(m.fct_campaign_performance, m.dim_dates, m.dim_campaigns)
     return A.top_campaigns_by_platform(by_campaign, k=10)
 
 
 def platform_spend_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each platform's share of each month's spend."""
     m = load_marts(spark, source_dir)
     return A.platform_spend_share_by_month(A.spend_by_month(m.fct_campaign_performance, m.dim_dates, m.dim_platforms))
 
 
 def platform_day_over_day_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-over-day change of each platform's spend."""
     m = load_marts(spark, source_dir)
     by_day = A.spend_by_platform_day(m.fct_campaign_performance, m.dim_dates, m.dim_platforms)
     return A.platform_day_over_day_change(by_day)
 
 
 def platform_rolling_7day_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day rolling spend per platform over every calendar day."""
     m = load_marts(spark, source_dir)
     by_day = A.spend_by_platform_day(m.fct_campaign_performance, m.dim_dates, m.dim_platforms)
     return A.platform_rolling_7day_spend(m.dim_dates, by_day)
 
 
 def campaign_spend_share_within_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each campaign's share of its platform's spend, with the running share down the ranking."""
     m = load_marts(spark, source_dir)
     by_campaign = A.spend_by_campaign(m.fct_campaign_performance, m.dim_dates, m.dim_campaigns)
     return A.campaign_spend_share_within_platform(by_campaign)
@@ -154,26 +176,31 @@ def facebook_spend_late_2024(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spend_by_campaign_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly spend, active days and records per campaign."""
     m = load_marts(spark, source_dir)
     return A.spend_by_campaign_month(m.fct_campaign_performance, m.dim_dates)
 
 
 def new_campaigns_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns whose first spend day falls in each month, and their spend that month."""
     m = load_marts(spark, source_dir)
     return A.new_campaigns_by_month(m.fct_campaign_performance, m.dim_dates, m.dim_platforms)
 
 
 def campaign_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative spend of each campaign through each of its spend days."""
     m = load_marts(spark, source_dir)
     return A.campaign_running_spend(m.fct_campaign_performance, m.dim_dates)
 
 
 def approx_campaign_day_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily campaign spend per platform."""
     m = load_marts(spark, source_dir)
     return A.approx_campaign_day_cost_quantiles(m.fct_campaign_performance, m.dim_platforms)
 
 
 def preview_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten unordered rows of the spend fact, for eyeballing the mart."""
     return A.preview_table(load_marts(spark, source_dir).fct_campaign_performance, 10)
 
 
@@ -181,70 +208,87 @@ def preview_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_raw_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Envelope columns of the raw tables that hold NULLs, with counts."""
     return S.raw_not_null(load_inputs(spark, source_dir).raws)
 
 
 def check_raw_unique_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loader ids delivered more than once, per raw table."""
     return S.raw_unique_id(load_inputs(spark, source_dir).raws)
 
 
 def check_staging_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging columns that hold NULLs, with counts."""
     return S.staging_not_null(load_inputs(spark, source_dir).staged)
 
 
 def check_staging_unique_raw_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ids staged more than once, per staging view."""
     return S.staging_unique_raw_id(load_inputs(spark, source_dir).staged)
 
 
 def check_staging_accepted_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Platform values other than a staging view's own."""
     return S.staging_accepted_platform(load_inputs(spark, source_dir).staged)
 
 
 def check_negative_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging views with costs below zero, and how many."""
     return C.check_negative_costs(load_inputs(spark, source_dir).staged)
 
 
 def check_future_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging views with spend dates after the build day, the latest and how many."""
     return C.check_future_dates(load_inputs(spark, source_dir).staged, BUILD_AS_OF)
 
 
 def check_marts_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-audit mart columns that hold NULLs, with counts."""
     return S.marts_not_null(load_marts(spark, source_dir))
 
 
 def check_marts_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension key values held by more than one row."""
     return S.marts_unique(load_marts(spark, source_dir))
 
 
 def check_marts_accepted_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign platforms or platform names outside the three known platforms."""
     return S.marts_accepted_platforms(load_marts(spark, source_dir))
 
 
 def check_fact_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys without a row in their dimension."""
     return S.fact_relationships(load_marts(spark, source_dir))
 
 
 def check_fact_cost_not_null_proportion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of fact rows with a cost, when it is below 99%."""
     return S.fact_cost_not_null_proportion(load_marts(spark, source_dir))
 
 
 def check_fact_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A warning row when the fact's newest update is older than a week at check time."""
     return S.fact_recency(load_marts(spark, source_dir), CHECKED_AT)
 
 
 def check_fct_no_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact key triples that occur more than once."""
     return S.fct_no_duplicates(load_marts(spark, source_dir))
 
 
 def check_fct_foreign_keys_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The count of fact rows with a key NOT IN its dimension, when positive."""
     return S.fct_foreign_keys_integrity(load_marts(spark, source_dir))
 
 
 def check_expected_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known platforms missing from dim_platforms, and names there that are not known."""
     return S.expected_platforms(load_marts(spark, source_dir))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 77 declared checks over raw tables, staging and marts, one status row each."""
     inputs = load_inputs(spark, source_dir)
     marts = load_marts(spark, source_dir, inputs=inputs)
     return S.quality_report(inputs.raws, inputs.staged, marts, BUILD_AS_OF, CHECKED_AT)
@@ -254,50 +298,61 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_raw_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw row a strict build would reject, once per reason."""
     return M.validate_raw_payloads(load_inputs(spark, source_dir).raws)
 
 
 def landing_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows landed per raw table and day, with NULL and unparseable payloads and distinct ids."""
     return M.landing_volume_by_day(load_inputs(spark, source_dir).raws)
 
 
 def check_raw_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids landed more than once, telling exact copies from changed replays."""
     return M.raw_redeliveries(load_inputs(spark, source_dir).raws)
 
 
 def check_payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-level payload fields per raw table, flagging unexpected and missing ones."""
     return M.payload_schema_drift(load_inputs(spark, source_dir).raws)
 
 
 def check_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest landing and spend date per raw table, and whether landing has stalled."""
     return M.source_freshness(load_inputs(spark, source_dir).staged, BUILD_AS_OF)
 
 
 def sync_latency_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days after their spend date rows land, per platform."""
     return M.sync_latency_by_platform(load_inputs(spark, source_dir).union())
 
 
 def check_cross_platform_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign ids used on more than one platform."""
     return M.cross_platform_id_collisions(load_marts(spark, source_dir).dim_campaigns)
 
 
 def spend_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged spend against spend in the fact, and what the calendar cut dropped, per platform."""
     m = load_marts(spark, source_dir)
     return M.spend_reconciliation(m.daily, m.dim_dates)
 
 
 def calendar_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every staged row the fact drops, with the reason."""
     inputs = load_inputs(spark, source_dir)
     m = load_marts(spark, source_dir, inputs=inputs)
     return M.calendar_dropped_rows(inputs.ads(), m.dim_dates)
 
 
 def campaigns_without_fact_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns with no fact row, with their staged rows and cost."""
     m = load_marts(spark, source_dir)
     return M.campaigns_without_fact_spend(m.dim_campaigns, m.fct_campaign_performance, m.daily)
 
 
 def approx_active_campaigns_by_platform_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct campaigns and exact rows per platform and spend day."""
     return M.approx_active_campaigns_by_platform_day(load_inputs(spark, source_dir).union())
 
 
@@ -305,10 +360,12 @@ def approx_active_campaigns_by_platform_day(spark: SparkSession, source_dir: str
 
 
 def campaign_renames(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns seen under several names, with the first and latest."""
     return H.campaign_renames(load_inputs(spark, source_dir).ads())
 
 
 def campaign_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 versions of campaign names in sync order."""
     return H.campaign_name_history(load_inputs(spark, source_dir).ads())
 
 
@@ -319,18 +376,22 @@ LANDING_DATABASE = "spend_landing"
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staging views and replace the four mart tables; one row per relation with its row count."""
     return B.build_marts(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, MARTS_DATABASE)
 
 
 def build_marts_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily build that fails, replacing nothing, on any unreadable payload value."""
     return B.build_marts(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, MARTS_DATABASE, strict=True)
 
 
 def build_and_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, run the 77 checks, and publish only relations whose upstream error checks pass."""
     return B.build_and_test(spark, load_inputs(spark, source_dir).raws, BUILD_AS_OF, CHECKED_AT, MARTS_DATABASE)
 
 
 def land_raw_ads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the raw tables with parsed VARIANT payloads, quarantining unparseable ones."""
     return B.land_raw_ads(spark, load_inputs(spark, source_dir).raws, LANDING_DATABASE)
 
 
@@ -342,25 +403,30 @@ def _incremental(spark: SparkSession, source_dir: str):
 
 
 def incremental_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact kept current from sync-time batches, re-summing only touched campaign days."""
     marts = _incremental(spark, source_dir)
     return marts.fct_campaign_performance(marts.dim_dates())
 
 
 def incremental_dim_campaigns_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The campaign dimension kept current from sync-time batches."""
     return _incremental(spark, source_dir).dim_campaigns()
 
 
 def streaming_platform_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per platform and spend date maintained by a streaming query over the raw tables."""
     base = work_dir(spark, "streaming_platform_daily_spend")
     streaming.start_platform_daily_spend(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return streaming.read_platform_daily_spend(spark, f"{base}/sink")
 
 
 def streaming_raw_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unreadable raw rows routed by a streaming query to a quarantine table."""
     base = work_dir(spark, "streaming_raw_quarantine")
     streaming.start_raw_quarantine(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return streaming.read_raw_quarantine(spark, f"{base}/sink")
 
 
 def check_non_usd_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows declaring a currency other than USD, whose costs the marts add up as USD."""
     return M.non_usd_costs(load_inputs(spark, source_dir).raws)
