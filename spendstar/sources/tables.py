@@ -45,6 +45,13 @@ def write_table(df: DataFrame, name: str, sort_by: Sequence[str] = ()) -> DataFr
     return spark.table(name)
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext handle (Spark Connect)
+        return None
+
+
 def work_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A fresh folder for a job's state and checkpoints inside the shared checkpoint folder.
 
@@ -52,9 +59,7 @@ def work_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     cluster configures it; without either, the warehouse folder is used. ``run`` names a
     folder to reuse across restarts; by default each call gets a new one.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir") + "/_spendstar_state"
     return f"{base.rstrip('/')}/{job}/{run or uuid.uuid4().hex}"
@@ -68,12 +73,15 @@ def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
     survives the loss of executors, unlike a cache.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-    if sc.getCheckpointDir():
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = _context_checkpoint_dir(spark)
+    if not current and configured:
+        try:
+            spark.sparkContext.setCheckpointDir(configured)
+            current = configured
+        except Exception:  # no SparkContext handle: the server applies the setting itself
+            current = configured
+    if current:
         return df.checkpoint(eager=True)
     path = work_dir(spark, job)
     df.write.mode("errorifexists").parquet(path)
