@@ -172,7 +172,8 @@ def merge_campaign_days(state: DataFrame, delta: DataFrame) -> DataFrame:
     untouched = flagged.where(F.col("_touched").isNull()).select(*columns)
     touched = flagged.where(F.col("_touched")).select(*columns).unionByName(delta)
     resummed = touched.groupBy(*DAILY_KEYS, "campaign_sk").agg(
-        *[F.sum(c).alias(c) for c in _SUMS],
+        # Sums keep the stored types (summing sums would widen them every batch).
+        *[F.sum(c).cast(state.schema[c].dataType).alias(c) for c in _SUMS],
         F.max("latest_name").alias("latest_name"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_changed_at").alias("last_changed_at"),

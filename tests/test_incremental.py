@@ -42,3 +42,11 @@ def test_run_incremental_publishes_tables(spark):
     stored = spark.table("incremental_test.fct_campaign_performance")
     assert_same_rows(stored.select(KEYS).collect(), full.fct_campaign_performance.select(KEYS).collect(), "stored fact")
     assert marts.progress()["version"] == 3
+
+
+def test_incremental_keeps_the_fact_types(spark):
+    raws = read_raw_tables(spark, data_dir("sf0.001"))
+    marts = run_incremental(spark, raws, tempfile.mkdtemp(prefix="incremental-"), batches=3)
+    fact = marts.fct_campaign_performance(marts.dim_dates())
+    full = build_mart_frames(spark, raws, datetime(2026, 1, 2, tzinfo=timezone.utc)).fct_campaign_performance
+    assert fact.dtypes == full.dtypes
