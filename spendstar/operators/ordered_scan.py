@@ -5,7 +5,10 @@ holds a large share of the rows (a platform ranking all its campaigns, or a camp
 runs every day), that task becomes the bottleneck. :func:`ordered_scan` instead:
 
 1. range-partitions the rows by (group keys, order) so a large group spans several
-   consecutive slices, each of a bounded size;
+   consecutive slices, each of a bounded size, and checkpoints the slice-tagged rows:
+   range bounds come from sampling, which can differ between two computations of an
+   input whose row order is not fixed (such as a shuffle's output, or a recomputation
+   after a lost executor), so the slices are fixed once before they are read twice;
 2. computes local row numbers, running sums, previous and next values per
    (slice, group) with an ordinary window;
 3. summarises each (slice, group) in one row (count, sums, first and last values) and
@@ -24,6 +27,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendstar.sources.tables import materialize
+
 _SLICE = "_slice"
 _LOCAL_RN = "_local_rn"
 _LOCAL_N = "_local_n"
@@ -58,8 +63,9 @@ def ordered_scan(
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [_as_col(c) for c in order]
 
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn(
-        _SLICE, F.spark_partition_id()
+    ranged = materialize(
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn(_SLICE, F.spark_partition_id()),
+        "ordered_scan",
     )
     local = Window.partitionBy(_SLICE, *keys).orderBy(*order_cols)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

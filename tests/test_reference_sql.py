@@ -97,3 +97,10 @@ def test_job_matches_reference_sql(spark, name, scale):
     expected = _duck(scale).sql(sql)
     assert actual.columns == expected.columns
     assert_same_rows(actual.collect(), expected.fetchall(), f"{name} at {scale}")
+
+
+@pytest.mark.parametrize("name", ["campaign_spend_share_within_platform", "campaign_name_history"])
+def test_ordered_scans_match_at_larger_scale(spark, name):
+    # Range-slice tagging must stay consistent when inputs come out of shuffles.
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, data_dir("sf0.1")).collect(), _duck("sf0.1").sql(sql).fetchall(), f"{name} at sf0.1")
