@@ -28,6 +28,8 @@ CALENDAR_DAYS = 730
 MAX_BROADCAST_CALENDAR_DAYS = 200_000
 
 DAILY_KEYS = ("platform", "campaign_id", "ad_date")
+# Row counters of the pre-aggregate; they add up across batches and levels of grouping.
+DAILY_COUNTERS = ("number_of_records", "null_cost_records", "null_name_records", "negative_cost_records")
 
 
 def _audit(df: DataFrame, as_of: datetime | str | None) -> DataFrame:
@@ -39,9 +41,11 @@ def daily_campaign_spend(ads: DataFrame) -> DataFrame:
     """One row per (platform, campaign_id, ad_date) of a staged union, NULL dates included.
 
     Columns: the keys, ``campaign_sk``, ``total_ad_cost`` (exact sum, NULL when every cost
-    is NULL), ``number_of_records`` (rows), ``null_cost_records`` (rows with NULL cost) and
-    ``latest_name``, a struct whose maximum picks the name on the latest synced row (ties:
-    larger raw_id, then a non-NULL and larger name).
+    is NULL), the row counters ``number_of_records``, ``null_cost_records``,
+    ``null_name_records`` and ``negative_cost_records``, and ``latest_name``, a struct whose
+    maximum picks the name on the latest synced row (ties: larger raw_id, then a non-NULL
+    and larger name). The counters let data checks over the staged rows read this small
+    aggregate instead of parsing the payloads again.
     """
     latest = F.struct(
         F.col("synced_timestamp"),
@@ -53,6 +57,8 @@ def daily_campaign_spend(ads: DataFrame) -> DataFrame:
         F.sum("ad_cost").alias("total_ad_cost"),
         F.count(F.lit(1)).alias("number_of_records"),
         F.count_if(F.col("ad_cost").isNull()).alias("null_cost_records"),
+        F.count_if(F.col("campaign_name").isNull()).alias("null_name_records"),
+        F.count_if(F.col("ad_cost") < 0).alias("negative_cost_records"),
         F.max(latest).alias("latest_name"),
     )
     return daily.withColumn("campaign_sk", surrogate_key("campaign_id", "platform"))

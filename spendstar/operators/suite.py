@@ -248,6 +248,8 @@ def quality_report(
     ``failures`` counts NULL rows for not-null checks, repeated values for uniqueness,
     distinct bad values for accepted values, orphan rows for relationships, and the rows a
     check returns otherwise. ``status`` is 'pass' at zero failures, else the severity.
+    ``marts`` must be built from ``staged``: checks on the staged payload values read its
+    campaign-day pre-aggregate.
     """
     report = _Report()
     # Raw tables: envelope not-null and id uniqueness.
@@ -255,25 +257,49 @@ def quality_report(
         _null_count_rows(report, null_counts(df, name, RAW_COLUMNS), name, RAW_COLUMNS)
         report.violations(f"unique_{name}_id", name, check_unique(df, "id"))
 
-    # Staging views: one profile per view feeds four kinds of checks.
+    # Staging views. Checks on payload-derived columns read the marts' campaign-day
+    # pre-aggregate, whose counters already hold them, so payloads are not parsed again;
+    # checks on envelope columns and the platform tag read the views, where Spark prunes
+    # the parse away.
     today = F.lit(as_of_date(as_of))
     views = ",".join(staged)
+    view_of = F.create_map(*[x for s in PLATFORMS for x in (F.lit(s.name), F.lit(s.staging_view))])
+    daily = marts.daily
+    undated = F.col("ad_date").isNull()
+    from_daily = daily.groupBy(view_of[F.col("platform")].alias("view")).agg(
+        F.sum(F.when(F.col("campaign_id").isNull(), F.col("number_of_records")).otherwise(0)).alias("campaign_id"),
+        F.sum("null_name_records").alias("campaign_name"),
+        F.sum("null_cost_records").alias("ad_cost"),
+        F.sum(F.when(undated, F.col("number_of_records")).otherwise(0)).alias("ad_date"),
+        F.sum("negative_cost_records").alias("negative_costs"),
+        F.sum(F.when(F.col("ad_date") > today, F.col("number_of_records")).otherwise(0)).alias("future_dates"),
+    )
+    parsed_checks = [
+        (F.concat(F.lit("not_null_"), F.col("view"), F.lit(f"_{c}")), F.col(c))
+        for c in ("campaign_id", "campaign_name", "ad_cost", "ad_date")
+    ]
+    parsed_checks.append((F.lit("test_negative_costs"), (F.col("negative_costs") > 0).cast("bigint")))
+    parsed_checks.append((F.lit("test_future_dates"), (F.col("future_dates") > 0).cast("bigint")))
+    rows = from_daily.where(F.col("view").isNotNull()).select(
+        F.explode(F.array(*[F.struct(n.alias("check_name"), v.cast("bigint").alias("failures")) for n, v in parsed_checks])).alias("r")
+    )
+    report.counts(rows.select("r.*"))
     for name, df in staged.items():
         accepted = _accepted_platform(name)
         bad_platform = F.col("platform").isNotNull() & (F.col("platform") != accepted)
+        envelope = ("raw_id", "synced_timestamp", "platform")
         profile = df.agg(
-            *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in STAGING_COLUMNS],
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in envelope],
             F.count_distinct(F.when(bad_platform, F.col("platform"))).alias("bad_platforms"),
-            F.count_if(F.col("ad_cost") < 0).alias("negative_costs"),
-            F.count_if(F.col("ad_date") > today).alias("future_dates"),
         )
-        checks = [(f"not_null_{name}_{c}", F.col(f"null_{c}")) for c in STAGING_COLUMNS]
+        checks = [(f"not_null_{name}_{c}", F.col(c)) for c in envelope]
         checks.append((f"accepted_values_{name}_platform", F.col("bad_platforms")))
-        checks.append(("test_negative_costs", (F.col("negative_costs") > 0).cast("bigint")))
-        checks.append(("test_future_dates", (F.col("future_dates") > 0).cast("bigint")))
-        for check_name, _ in checks[:-2]:
-            report.declare(check_name, name)
-        rows = profile.select(F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), v.cast("bigint").alias("failures")) for n, v in checks])).alias("r"))
+        for c in STAGING_COLUMNS:
+            report.declare(f"not_null_{name}_{c}", name)
+        report.declare(f"accepted_values_{name}_platform", name)
+        rows = profile.select(
+            F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), v.cast("bigint").alias("failures")) for n, v in checks])).alias("r")
+        )
         report.counts(rows.select("r.*"))
         report.violations(f"unique_{name}_raw_id", name, check_unique(df, "raw_id"))
     report.declare("test_negative_costs", views)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from spendstar.functions.clock import as_of_timestamp, as_of_timestamp_ntz, to_utc
 from spendstar.operators.marts import (
     CALENDAR_DAYS,
+    DAILY_COUNTERS,
     DAILY_KEYS,
     daily_campaign_spend,
     dim_dates,
@@ -152,7 +153,7 @@ class IncrementalMarts:
         return {"dim_campaigns": campaigns, "dim_dates": dates, "fct_campaign_performance": fact}
 
 
-_SUMS = ("total_ad_cost", "number_of_records", "null_cost_records")
+_SUMS = ("total_ad_cost", *DAILY_COUNTERS)
 
 
 def merge_campaign_days(state: DataFrame, delta: DataFrame) -> DataFrame:
