@@ -1,9 +1,9 @@
 """The project's declared checks over raw tables, staging views and marts, and the
 77-check quality report.
 
-Checks on one relation are fused: all not-null counts of a relation come from one
-aggregation, and each staging view is profiled once for its not-null, accepted-platform,
-negative-cost and future-date checks.
+Checks are fused: all not-null counts of a relation come from one aggregation, checks on
+staged payload values read the counters of the marts' campaign-day pre-aggregate (so
+payloads are parsed once), and every check's failures meet in one final aggregation.
 """
 
 from __future__ import annotations
