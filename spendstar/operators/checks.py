@@ -107,8 +107,11 @@ def check_future_dates(
     return _union(frames).where(F.col("count_future_records") > 0)
 
 
-def _not_in_flag(fact: DataFrame, column: str, dim: DataFrame, dim_column: str, idx: int) -> tuple[DataFrame, Column]:
-    """Left-join the distinct dimension keys and return the SQL ``column NOT IN (dim)`` truth value."""
+def _not_in_flag(
+    fact: DataFrame, column: str, dim: DataFrame, dim_column: str, idx: int
+) -> tuple[DataFrame, Column, Column]:
+    """Left-join the distinct dimension keys; return the joined rows, the SQL
+    ``column NOT IN (dim)`` truth value, and whether a non-NULL key has no parent."""
     summary = dim.agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(dim_column).isNull()).alias("nulls")
     )
@@ -116,10 +119,26 @@ def _not_in_flag(fact: DataFrame, column: str, dim: DataFrame, dim_column: str,
     match = f"_match_{idx}"
     keys = dim.where(F.col(dim_column).isNotNull()).select(F.col(dim_column).alias(match)).distinct()
     joined = fact.join(keys, fact[column] == keys[match], "left")
-    not_in = F.when(rows == 0, F.lit(True)).otherwise(
-        F.col(column).isNotNull() & F.col(match).isNull() & (nulls == 0)
-    )
-    return joined, not_in
+    orphan = F.col(column).isNotNull() & F.col(match).isNull()
+    not_in = F.when(rows == 0, F.lit(True)).otherwise(orphan & (nulls == 0))
+    return joined, not_in, orphan
+
+
+def reference_counts(fact: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """One row: per fact column, the rows whose non-NULL key has no parent, and
+    ``invalid_foreign_keys``, the rows with any key ``NOT IN`` its dimension.
+
+    Answers :func:`check_relationships` (as counts) and :func:`check_foreign_keys` with
+    one join per dimension.
+    """
+    joined = fact
+    not_ins, counts = [], []
+    for idx, (column, (dim, dim_column)) in enumerate(references.items()):
+        joined, not_in, orphan = _not_in_flag(joined, column, dim, dim_column, idx)
+        not_ins.append(not_in)
+        counts.append(F.count_if(orphan).alias(column))
+    invalid = reduce(lambda a, b: a | b, not_ins)
+    return joined.agg(*counts, F.count_if(invalid).alias("invalid_foreign_keys"))
 
 
 def check_foreign_keys(fact: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -134,7 +153,7 @@ def check_foreign_keys(fact: DataFrame, references: Mapping[str, tuple[DataFrame
     joined = fact
     flags = []
     for idx, (column, (dim, dim_column)) in enumerate(references.items()):
-        joined, flag = _not_in_flag(joined, column, dim, dim_column, idx)
+        joined, flag, _ = _not_in_flag(joined, column, dim, dim_column, idx)
         flags.append(flag)
     invalid = reduce(lambda a, b: a | b, flags)
     return joined.agg(F.count_if(invalid).alias("invalid_foreign_keys")).where(F.col("invalid_foreign_keys") > 0)

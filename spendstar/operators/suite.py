@@ -26,6 +26,7 @@ from spendstar.operators.checks import (
     check_relationships,
     check_unique,
     null_counts,
+    reference_counts,
 )
 from spendstar.operators.marts import Marts
 from spendstar.operators.staging import STAGING_COLUMNS
@@ -315,13 +316,23 @@ def quality_report(
         report.violations(f"accepted_values_{rel}_{col}", rel, check_accepted_values(tables[rel], col, PLATFORM_NAMES))
     fct_name = "fct_campaign_performance"
     fct = marts.fct_campaign_performance
-    for col, (dim, dim_col) in FACT_REFERENCES.items():
-        report.violations(f"relationships_{fct_name}_{col}", fct_name, check_relationships(fct, col, tables[dim], dim_col))
+    # Relationship and foreign-key checks share one join of the fact per dimension.
+    refs = {col: (tables[dim], dim_col) for col, (dim, dim_col) in FACT_REFERENCES.items()}
+    ref_counts = reference_counts(fct, refs)
+    ref_checks = [(F.lit(f"relationships_{fct_name}_{col}"), F.col(col)) for col in FACT_REFERENCES]
+    ref_checks.append((F.lit("test_fct_foreign_keys_integrity"), (F.col("invalid_foreign_keys") > 0).cast("bigint")))
+    for col in FACT_REFERENCES:
+        report.declare(f"relationships_{fct_name}_{col}", fct_name)
+    report.declare("test_fct_foreign_keys_integrity", fct_name, "warn")
+    report.counts(
+        ref_counts.select(
+            F.explode(F.array(*[F.struct(n.alias("check_name"), v.cast("bigint").alias("failures")) for n, v in ref_checks])).alias("r")
+        ).select("r.*")
+    )
     report.violations(
         f"not_null_proportion_{fct_name}_total_ad_cost", fct_name, fact_cost_not_null_proportion(marts)
     )
     report.violations(f"recency_{fct_name}", fct_name, fact_recency(marts, checked_at), "warn")
     report.violations("test_fct_no_duplicates", fct_name, fct_no_duplicates(marts))
-    report.violations("test_fct_foreign_keys_integrity", fct_name, fct_foreign_keys_integrity(marts), "warn")
     report.violations("test_expected_platforms", "dim_platforms", expected_platforms(marts))
     return report.build(marts.dim_platforms.sparkSession)

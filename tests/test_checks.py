@@ -109,3 +109,16 @@ def test_proportion_and_recency(spark):
     assert C.check_recency(fct, "dbt_updated_at", 7, datetime(2026, 1, 9)).count() == 0
     late = C.check_recency(fct, "dbt_updated_at", 7, datetime(2026, 1, 10)).collect()
     assert [(r["most_recent"], r["threshold"]) for r in late] == [(datetime(2026, 1, 2), datetime(2026, 1, 3))]
+
+
+def test_reference_counts_agree_with_the_separate_checks(spark):
+    marts = build_mart_frames(spark, raw_frames(spark, golden_rows()), AS_OF)
+    fct = marts.fct_campaign_performance
+    gone = marts.dim_campaigns.where(F.col("campaign_id") != "101")
+    with_null = gone.unionByName(gone.limit(1).withColumn("campaign_sk", F.lit(None).cast("string")))
+    for dim in (marts.dim_campaigns, gone, with_null, gone.limit(0)):
+        refs = {"campaign_sk": (dim, "campaign_sk"), "platform_sk": (marts.dim_platforms, "platform_sk")}
+        counts = C.reference_counts(fct, refs).first()
+        assert counts["campaign_sk"] == C.check_relationships(fct, "campaign_sk", dim, "campaign_sk").count()
+        fk = C.check_foreign_keys(fct, refs).collect()
+        assert counts["invalid_foreign_keys"] == (fk[0]["invalid_foreign_keys"] if fk else 0)
