@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstar.functions.clock import as_of_date
+from spendstar.functions.clock import as_of_date, as_of_timestamp
 from spendstar.operators.checks import (
     check_accepted_values,
     check_expected_platforms,
@@ -306,16 +306,39 @@ def quality_report(
     report.declare("test_negative_costs", views)
     report.declare("test_future_dates", views)
 
-    # Marts.
+    # Marts. The fact's not-null, cost-proportion and recency checks share one scan.
     tables = marts.tables()
+    fct_name = "fct_campaign_performance"
+    fct = marts.fct_campaign_performance
     for name, cols in MART_NOT_NULL.items():
-        _null_count_rows(report, null_counts(tables[name], name, cols), name, cols)
+        if name != fct_name:
+            _null_count_rows(report, null_counts(tables[name], name, cols), name, cols)
+    threshold = F.timestamp_add("DAY", F.lit(-RECENCY_DAYS), as_of_timestamp(checked_at))
+    fact_profile = fct.agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in MART_NOT_NULL[fct_name]],
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("total_ad_cost").alias("_costed"),
+        F.max("dbt_updated_at").alias("_most_recent"),
+    )
+    proportion = F.try_divide(F.col("_costed").cast("double"), F.col("_rows").cast("double"))
+    fact_checks = [(F.lit(f"not_null_{fct_name}_{c}"), F.col(c)) for c in MART_NOT_NULL[fct_name]]
+    fact_checks.append(
+        (F.lit(f"not_null_proportion_{fct_name}_total_ad_cost"), F.coalesce(proportion < COST_NOT_NULL_AT_LEAST, F.lit(False)).cast("bigint"))
+    )
+    fact_checks.append((F.lit(f"recency_{fct_name}"), F.coalesce(F.col("_most_recent") < threshold, F.lit(False)).cast("bigint")))
+    for c in MART_NOT_NULL[fct_name]:
+        report.declare(f"not_null_{fct_name}_{c}", fct_name)
+    report.declare(f"not_null_proportion_{fct_name}_total_ad_cost", fct_name)
+    report.declare(f"recency_{fct_name}", fct_name, "warn")
+    report.counts(
+        fact_profile.select(
+            F.explode(F.array(*[F.struct(n.alias("check_name"), v.cast("bigint").alias("failures")) for n, v in fact_checks])).alias("r")
+        ).select("r.*")
+    )
     for rel, col in MART_UNIQUE:
         report.violations(f"unique_{rel}_{col}", rel, check_unique(tables[rel], col))
     for rel, col in MART_ACCEPTED_PLATFORMS:
         report.violations(f"accepted_values_{rel}_{col}", rel, check_accepted_values(tables[rel], col, PLATFORM_NAMES))
-    fct_name = "fct_campaign_performance"
-    fct = marts.fct_campaign_performance
     # Relationship and foreign-key checks share one join of the fact per dimension.
     refs = {col: (tables[dim], dim_col) for col, (dim, dim_col) in FACT_REFERENCES.items()}
     ref_counts = reference_counts(fct, refs)
@@ -329,10 +352,6 @@ def quality_report(
             F.explode(F.array(*[F.struct(n.alias("check_name"), v.cast("bigint").alias("failures")) for n, v in ref_checks])).alias("r")
         ).select("r.*")
     )
-    report.violations(
-        f"not_null_proportion_{fct_name}_total_ad_cost", fct_name, fact_cost_not_null_proportion(marts)
-    )
-    report.violations(f"recency_{fct_name}", fct_name, fact_recency(marts, checked_at), "warn")
     report.violations("test_fct_no_duplicates", fct_name, fct_no_duplicates(marts))
     report.violations("test_expected_platforms", "dim_platforms", expected_platforms(marts))
     return report.build(marts.dim_platforms.sparkSession)
