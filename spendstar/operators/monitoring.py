@@ -144,21 +144,21 @@ def payload_schema_drift(raws: Mapping[str, DataFrame]) -> DataFrame:
     """Top-level payload fields per raw table with how many parsed payloads hold them.
 
     Includes the platform's four mapped fields even when never seen (rows 0);
-    ``expected`` marks those four.
+    ``expected`` marks those four. Keys are read from the parsed VARIANT with
+    ``variant_explode``; arrays yield no named keys and scalars no rows, so counting the
+    non-NULL keys counts fields of object payloads only, without a row filter that would
+    be pushed below the parse.
     """
     frames = []
     for name, raw in raws.items():
         spec = spec_for_table(name)
+        spark = raw.sparkSession
         frame, is_null, invalid = _parsed(raw)
-        text = F.col("raw_payload")
-        if isinstance(raw.schema["raw_payload"].dataType, VariantType):
-            text = F.to_json(text)
-        parsed = frame.where(~is_null & ~invalid)
-        parsed_rows = parsed.agg(F.count(F.lit(1))).scalar()
-        seen = parsed.select(F.explode(F.json_object_keys(text)).alias("field_name")).groupBy("field_name").agg(
-            F.count(F.lit(1)).alias("rows")
+        parsed_rows = frame.agg(F.count_if(~is_null & ~invalid)).scalar()
+        keys = frame.select("_payload").lateralJoin(spark.tvf.variant_explode(F.col("_payload").outer()))
+        seen = keys.groupBy(F.col("key").alias("field_name")).agg(F.count(F.lit(1)).alias("rows")).where(
+            F.col("field_name").isNotNull()
         )
-        spark = raw.sparkSession
         mapped = spark.createDataFrame([(f,) for f in dict.fromkeys(spec.fields)], "field_name string")
         fields = seen.join(mapped, "field_name", "full_outer").select(
             "field_name", F.coalesce("rows", F.lit(0)).alias("rows")
