@@ -110,7 +110,10 @@ def raw_redeliveries(raws: Mapping[str, DataFrame]) -> DataFrame:
     needed for that, so the ids are counted first (moving ids and sync times, not
     payloads), and the payload text of the few repeated ids is reached through a semi
     join: broadcast when the repeated ids are few, otherwise a shuffle join that Spark can
-    front with a runtime Bloom filter, so the bulk of the payload text never moves.
+    front with a runtime Bloom filter, so the bulk of the payload text never moves. An id
+    delivered a very large number of times makes that join skewed; adaptive execution's
+    skew-join handling (on by default) splits it. The version count then groups by
+    (id, version) first, which spreads such an id over many tasks.
     """
     frames = []
     for name, raw in raws.items():
