@@ -152,3 +152,22 @@ def test_approx_quantiles_within_rank_bound(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got[name][col]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_redeliveries_with_one_id_holding_a_third_of_the_rows(spark):
+    from spendstar.operators.monitoring import raw_redeliveries
+    from spendstar.sources.raw import RAW_SCHEMA
+
+    # Made-up loader rows: id 1 is delivered 3,000 times (1,500 exact copies and 1,500
+    # replays with changed content); ids 2..6,001 once each, except id 2 twice.
+    base = dt.datetime(2024, 1, 1)
+    rows = [(1, base, '{"cost": 1}')] * 1500
+    rows += [(1, base + dt.timedelta(seconds=i), f'{{"cost": {i}}}') for i in range(1, 1501)]
+    rows += [(i, base, '{"cost": 2}') for i in range(2, 6002)]
+    rows += [(2, base + dt.timedelta(days=1), None)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(7)
+    got = {r["id"]: (r["copies"], r["distinct_versions"], r["first_synced"], r["last_synced"]) for r in raw_redeliveries({"raw_google_ads": raw}).collect()}
+    assert got == {
+        1: (3000, 1501, base, base + dt.timedelta(seconds=1500)),
+        2: (2, 2, base, base + dt.timedelta(days=1)),
+    }
