@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendstar.functions.clock import as_of_timestamp, as_of_timestamp_ntz, to_utc
@@ -107,7 +107,7 @@ class IncrementalMarts:
         record = [(version, to_utc(through).replace(tzinfo=None).isoformat(), path, datetime.now(timezone.utc).isoformat())]
         committed = self.spark.createDataFrame(record, PROGRESS_SCHEMA)
         committed.coalesce(1).write.mode("append").json(self._progress_dir)
-        self._committed = committed.first()
+        self._committed = Row(**dict(zip(committed.columns, record[0])))
         return True
 
     # -- publishing -------------------------------------------------------------------------
@@ -204,9 +204,16 @@ def run_incremental(
     batches: int = 6,
     database: str | None = None,
 ) -> IncrementalMarts:
-    """Process the raw tables in ``batches`` sync-time batches, publishing after each one."""
+    """One run: fold the landed rows into the state in ``batches`` sync-time batches.
+
+    The state is committed after every batch, so a run that stops resumes after the last
+    committed batch; the tables are published once, after the run's last batch.
+    """
     marts = IncrementalMarts(spark, state_dir, database)
+    last = None
     for point in sync_boundaries(raws, batches):
         if marts.apply(raws, point):
-            marts.publish(point)
+            last = point
+    if last is not None:
+        marts.publish(last)
     return marts
