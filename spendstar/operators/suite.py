@@ -27,6 +27,7 @@ from spendstar.operators.checks import (
     check_unique,
     null_counts,
     reference_counts,
+    repeated_value_counts,
 )
 from spendstar.operators.marts import Marts
 from spendstar.operators.staging import STAGING_COLUMNS
@@ -335,8 +336,21 @@ def quality_report(
             F.explode(F.array(*[F.struct(n.alias("check_name"), v.cast("bigint").alias("failures")) for n, v in fact_checks])).alias("r")
         ).select("r.*")
     )
+    unique_by_relation: dict[str, list[str]] = {}
     for rel, col in MART_UNIQUE:
-        report.violations(f"unique_{rel}_{col}", rel, check_unique(tables[rel], col))
+        unique_by_relation.setdefault(rel, []).append(col)
+    for rel, cols in unique_by_relation.items():
+        if len(cols) == 1:
+            report.violations(f"unique_{rel}_{cols[0]}", rel, check_unique(tables[rel], cols[0]))
+            continue
+        for col in cols:
+            report.declare(f"unique_{rel}_{col}", rel)
+        counts = repeated_value_counts(tables[rel], cols)
+        report.counts(
+            counts.select(
+                F.explode(F.array(*[F.struct(F.lit(f"unique_{rel}_{c}").alias("check_name"), F.col(c).cast("bigint").alias("failures")) for c in cols])).alias("r")
+            ).select("r.*")
+        )
     for rel, col in MART_ACCEPTED_PLATFORMS:
         report.violations(f"accepted_values_{rel}_{col}", rel, check_accepted_values(tables[rel], col, PLATFORM_NAMES))
     # Relationship and foreign-key checks share one join of the fact per dimension.
