@@ -179,20 +179,3 @@ def check_expected_platforms(dim: DataFrame, expected: Sequence[str], column: st
         F.lit("extra").alias("validation_type"), column
     )
     return missing.unionByName(extra)
-
-
-def repeated_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: per column, how many non-NULL values occur in two or more rows.
-
-    All columns are counted in one grouping-sets aggregation (one shuffle) instead of one
-    aggregation each; ``grouping(c) = 0`` marks the rows grouped by column ``c``.
-    """
-    grouped = df.groupingSets([[c] for c in columns], *columns).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.grouping(c).alias(f"_g_{i}") for i, c in enumerate(columns)]
-    )
-    return grouped.agg(
-        *[
-            F.count_if((F.col(f"_g_{i}") == 0) & F.col(c).isNotNull() & (F.col("_n") > 1)).alias(c)
-            for i, c in enumerate(columns)
-        ]
-    )

@@ -122,12 +122,3 @@ def test_reference_counts_agree_with_the_separate_checks(spark):
         assert counts["campaign_sk"] == C.check_relationships(fct, "campaign_sk", dim, "campaign_sk").count()
         fk = C.check_foreign_keys(fct, refs).collect()
         assert counts["invalid_foreign_keys"] == (fk[0]["invalid_foreign_keys"] if fk else 0)
-
-
-def test_repeated_value_counts_match_check_unique(spark):
-    # Made-up rows: repeated values in both columns, NULLs that must be ignored.
-    df = spark.createDataFrame(
-        [("a", 1), ("a", 2), ("b", 2), (None, 3), (None, 3), ("c", None), ("c", None), ("d", 4)], "k string, v int"
-    )
-    got = C.repeated_value_counts(df, ["k", "v"]).first()
-    assert (got["k"], got["v"]) == (C.check_unique(df, "k").count(), C.check_unique(df, "v").count()) == (2, 2)
