@@ -180,6 +180,7 @@ class Marts:
     fct_campaign_performance: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
+        """The four marts keyed by table name."""
         return {
             "dim_campaigns": self.dim_campaigns,
             "dim_platforms": self.dim_platforms,

@@ -126,6 +126,7 @@ def staging_accepted_platform(staged: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def marts_not_null(marts: Marts) -> DataFrame:
+    """(relation, column_name, null_rows) for non-audit mart columns holding NULLs."""
     tables = marts.tables()
     return _nonzero_nulls([null_counts(tables[name], name, cols) for name, cols in MART_NOT_NULL.items()])
 
@@ -147,6 +148,7 @@ def marts_unique(marts: Marts) -> DataFrame:
 
 
 def marts_accepted_platforms(marts: Marts, accepted=PLATFORM_NAMES) -> DataFrame:
+    """(relation, column_name, value_field, n_records) for platform values outside ``accepted``."""
     tables = marts.tables()
     return _union(
         [
@@ -171,24 +173,29 @@ def fact_relationships(marts: Marts) -> DataFrame:
 
 
 def fact_cost_not_null_proportion(marts: Marts) -> DataFrame:
+    """One row with the share of fact rows that have a cost, when it is below 99%."""
     return check_not_null_proportion(marts.fct_campaign_performance, "total_ad_cost", COST_NOT_NULL_AT_LEAST)
 
 
 def fact_recency(marts: Marts, checked_at: datetime | str | None) -> DataFrame:
+    """One row when the fact's newest update is more than a week before ``checked_at``."""
     return check_recency(marts.fct_campaign_performance, "dbt_updated_at", RECENCY_DAYS, checked_at)
 
 
 def fct_no_duplicates(marts: Marts) -> DataFrame:
+    """Fact key triples held by two or more rows."""
     return check_no_duplicates(marts.fct_campaign_performance, FACT_KEYS)
 
 
 def fct_foreign_keys_integrity(marts: Marts) -> DataFrame:
+    """One row counting fact rows with a key NOT IN its dimension, when any."""
     tables = marts.tables()
     refs = {col: (tables[dim], dim_col) for col, (dim, dim_col) in FACT_REFERENCES.items()}
     return check_foreign_keys(marts.fct_campaign_performance, refs)
 
 
 def expected_platforms(marts: Marts) -> DataFrame:
+    """Known platforms missing from the platform dimension, and unknown names in it."""
     return check_expected_platforms(marts.dim_platforms, PLATFORM_NAMES)
 
 
@@ -209,10 +216,12 @@ class _Report:
         self.parts: list[DataFrame] = []
 
     def declare(self, name: str, relation: str, severity: str = "error") -> str:
+        """Register a check whose failures arrive through :meth:`counts`."""
         self.meta.append((name, relation, severity))
         return name
 
     def violations(self, name: str, relation: str, rows: DataFrame, severity: str = "error") -> None:
+        """Register a check whose failures are the rows of ``rows``."""
         self.declare(name, relation, severity)
         self.parts.append(rows.select(F.lit(name).alias("check_name"), F.lit(1).cast("bigint").alias("failures")))
 
@@ -221,6 +230,7 @@ class _Report:
         self.parts.append(frame.select("check_name", F.col("failures").cast("bigint").alias("failures")))
 
     def build(self, spark) -> DataFrame:
+        """One status row per registered check; checks without failures pass."""
         totals = _union(self.parts).groupBy("check_name").agg(F.sum("failures").alias("failures"))
         meta = spark.createDataFrame(self.meta, "check_name string, relation string, severity string")
         report = F.broadcast(meta).join(totals, "check_name", "left").withColumn(

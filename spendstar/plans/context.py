@@ -37,6 +37,7 @@ class BuildInputs:
 
 
 def load_inputs(spark: SparkSession, source_dir: str) -> BuildInputs:
+    """The raw tables under ``source_dir`` and their (lazy) staging views."""
     raws = read_raw_tables(spark, source_dir)
     return BuildInputs(spark, raws, stage_all(raws, PLATFORMS))
 

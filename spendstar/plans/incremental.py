@@ -116,6 +116,7 @@ class IncrementalMarts:
         return f"{self.database}.{table}" if self.database else table
 
     def dim_campaigns(self) -> DataFrame:
+        """The campaign dimension from the committed state, with first-seen and last-changed stamps."""
         state = self.state()
         per_campaign = state.groupBy("platform", "campaign_id", "campaign_sk").agg(
             F.max("latest_name").alias("latest_name"),
@@ -128,6 +129,7 @@ class IncrementalMarts:
         )
 
     def dim_dates(self, as_of: datetime | str | None = None) -> DataFrame:
+        """The calendar from the earliest spend date seen so far."""
         return dim_dates(self.state(), as_of, self.days)
 
     def fct_campaign_performance(self, dates: DataFrame) -> DataFrame:

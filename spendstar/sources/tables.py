@@ -15,6 +15,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the session's catalog knows table ``name``."""
     return spark.catalog.tableExists(name)
 
 
