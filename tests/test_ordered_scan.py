@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendstar.operators.ordered_scan import ordered_scan
@@ -41,3 +43,28 @@ def test_matches_brute_force_with_a_hot_group(spark):
             expected[r[2]] = (i + 1, total, prev_name, next_tie)
     got = {r["tie"]: (r["rn"], r["run_v"], r["prev_name"], r["next_tie"]) for r in out}
     assert got == expected
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 20), st.integers(-3, 3)),
+        min_size=1,
+        max_size=300,
+    ),
+    slices=st.integers(1, 9),
+)
+def test_running_sums_match_brute_force_for_any_input(spark, rows, slices):
+    data = [(g, o, i, v) for i, (g, o, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, o int, tie int, v int")
+    out = ordered_scan(
+        df.repartition(3), keys=["g"], order=["o", "tie"], sums={"run": "v"}, lags={"prev": "tie"}, row_number="rn", slices=slices
+    ).collect()
+    expected = {}
+    for g in {r[0] for r in data}:
+        items = sorted((r for r in data if r[0] == g), key=lambda r: (r[1], r[2]))
+        total = 0
+        for i, r in enumerate(items):
+            total += r[3]
+            expected[r[2]] = (i + 1, total, items[i - 1][2] if i else None)
+    assert {r["tie"]: (r["rn"], r["run"], r["prev"]) for r in out} == expected
