@@ -1,11 +1,13 @@
 """Clusters of similar sets: candidate buckets in, connected components out.
 
 Buckets come from a banding method; items that share a bucket may be similar. No bucket is
-expanded into all its pairs. Each pass compares the members of every bucket with a few of
-its smallest items, links those whose full sets are similar enough, and contracts linked
-items. Only buckets that still span several components go into the next pass, with eight
-times as many items to compare with. So every pair is either compared or already
-connected, and a group of near copies of any size is settled in about one pass.
+expanded into all its pairs. First, every bucket's members are compared with its smallest item
+only. Where members are then still unconnected, their buckets are replaced by finer ones: an
+item goes under its rarest elements alone, as many as it can lack in common with a similar
+item. Sets that are similar share at least one of these, and how many rarer elements either
+has bounds what they can share, so heavily edited copies of a text hardly ever meet. In these
+buckets the items with the fewest rare elements, the centres of their groups, come first; what
+is still unconnected after them is compared in full.
 """
 
 from __future__ import annotations
@@ -65,6 +67,28 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _by_rare_elements(sets: DataFrame, percent: int) -> DataFrame:
+    """Each item under its rarest elements, with how many elements it has from there on.
+
+    Two sets that share ``percent`` of their union have one of these ``bucket`` values in common.
+    Elements of a single item are counted but need no bucket.
+    """
+    each = sets.select("item", F.size("hashes").alias("size"), F.explode("hashes").alias("bucket"))
+    frequency = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(1)), "bucket")) - 1
+    placed = each.join(frequency, "bucket", "left").withColumn("place", place)
+    return placed.where(f"n > 1 and place <= size - ({int(percent)}L * size + 99) div 100").select(
+        "bucket", "item", "size", "place", (F.col("size") - F.col("place")).alias("rest")
+    )
+
+
+def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that span several components, with their ``component``."""
+    labelled = members.drop("component").join(found, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    apart = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return labelled.join(apart.select("bucket"), "bucket")
+
+
 def similar_components(
     members: DataFrame,
     load_sets: Callable[[DataFrame], DataFrame],
@@ -78,31 +102,36 @@ def similar_components(
     only for items that share a bucket. ``screen`` may drop pairs that cannot be similar before
     that. Returns ``item`` and ``component`` for all linked items, or None if there are none.
     """
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowded = members.groupBy("bucket").agg(F.min("item").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     left = stored(members.join(crowded, "bucket"), "buckets")
-    done, take, links, found = 0, 1, None, None
-    while not left.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("item"))
-        leaders = left.withColumn("rank", rank).where(F.col("rank") <= done + take).where(F.col("rank") > done)
-        other = F.lit(True) if found is None else F.col("m.component") != F.col("l.component")
-        pairs = (
-            left.alias("m")
-            .join(leaders.alias("l"), (F.col("m.bucket") == F.col("l.bucket")) & (F.col("l.item") < F.col("m.item")) & other)
-            .select(F.col("l.item").alias("a"), F.col("m.item").alias("b"))
-            .distinct()
-        )
-        pairs = stored(screen(pairs) if screen else pairs, "pairs")
-        items = pairs.select(F.col("a").alias("item")).unionAll(pairs.select(F.col("b").alias("item"))).distinct()
-        new = stored(similar_pairs(pairs, stored(load_sets(items), "sets"), percent), "similar")
-        links = new if links is None else links.unionAll(new)
-        found = stored(connected_components(links), "components")
-        done, take = done + take, take * 8
-        labelled = (
-            left.select("bucket", "item", "n")
-            .where(F.col("n") > done + 1)
-            .join(found, "item", "left")
-            .withColumn("component", F.coalesce("component", "item"))
+    pairs = left.where("item <> first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct()
+    pairs = stored(screen(pairs) if screen else pairs, "pairs")
+    if left.isEmpty():
+        return None
+    items = pairs.select(F.col("a").alias("item")).unionAll(pairs.select(F.col("b").alias("item"))).distinct()
+    links = stored(similar_pairs(pairs, stored(load_sets(items), "sets"), percent), "similar")
+    found = stored(connected_components(links), "components")
+
+    open_items = _unconnected(left.where("n > 2").select("bucket", "item"), found).select("item").distinct()
+    sets = stored(load_sets(open_items), "sets")
+    left = stored(_unconnected(_by_rare_elements(sets, percent), found), "buckets")
+    for centres in (4, None):
+        if left.isEmpty():
+            break
+        first = left
+        if centres:
+            rank = F.row_number().over(Window.partitionBy("bucket").orderBy("place", "item"))
+            first = left.withColumn("rank", rank).where(F.col("rank") <= centres)
+        needed = f"({percent}L * (m.size + l.size) + {99 + percent}) div {100 + percent}"
+        possible = F.expr(
+            "m.bucket = l.bucket and m.component <> l.component and (l.place < m.place or l.place = m.place and l.item < m.item)"
+            f" and least(m.rest, l.rest) >= {needed}"
         )
-        apart = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        left = stored(labelled.join(apart.select("bucket"), "bucket"), "buckets")
+        pairs = left.alias("m").join(first.alias("l"), possible).select(F.col("l.item").alias("a"), F.col("m.item").alias("b")).distinct()
+        new = stored(similar_pairs(pairs, sets, percent), "similar")
+        if not new.isEmpty():
+            links = links.unionAll(new)
+            found = stored(connected_components(links), "components")
+        if centres:
+            left = stored(_unconnected(left, found), "buckets")
     return found
