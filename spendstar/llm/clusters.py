@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from spendstar.llm.store import stored
 
 
+LINKS_PER_TASK = 200_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every item that occurs in ``links`` (``a``, ``b``).
 
@@ -35,6 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     before = signature(edges)
     while True:
+        # Few links need few tasks; in a single one, the steps below need no shuffle.
+        edges = edges.coalesce(before[0] // LINKS_PER_TASK + 1)
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -48,6 +48,7 @@ class Encoder:
             and all(t["special"] for t in parts["added_tokens"])
         )
         self.known: dict[str, bytes] = {}
+        self.marks = {m: self._whole(m) for m in ".,"}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -65,7 +66,13 @@ class Encoder:
             if len(known) > CACHED_WORDS:
                 known.clear()
             for w in set(words).difference(known):
-                known[w] = self._whole(w)
+                if w[-1] in self.marks and w[-2:-1].isalnum():  # the mark is a piece of its own
+                    stem = w[:-1]
+                    if stem not in known:
+                        known[stem] = self._whole(stem)
+                    known[w] = known[stem] + self.marks[w[-1]]
+                else:
+                    known[w] = self._whole(w)
             return b"".join([known[w] for w in words])
 
 
