@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, VariantType
 # A spend date: 'YYYY-MM-DD', optionally followed by 'T', a time and an optional zone.
 DATE_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+    r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 )
 
 # Costs are money with two decimals; anything that does not fit (magnitude of
@@ -77,7 +77,16 @@ def to_id_text(payload: Column, field: str) -> Column:
     """A text campaign id: strings exactly as sent, numbers as their digits, containers NULL."""
     text = field_text(payload, field)
     looks_like_container = text.startswith("{") | text.startswith("[")
-    return F.when(looks_like_container & is_container(payload, field), F.lit(None)).otherwise(text)
+    # Large and small JSON numbers read as 1.0E20; a string such as '1E20' stays as it is.
+    scientific = text.rlike(r"^-?[0-9.]+E-?[0-9]+\z") & ~F.schema_of_variant(field_value(payload, field)).eqNullSafe("STRING")
+    digits = F.coalesce(
+        F.when(F.abs(text.try_cast("double")) >= 1e15, text.try_cast("decimal(38,0)").cast("string")),
+        F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", ""),
+        text,
+    )
+    return (
+        F.when(looks_like_container & is_container(payload, field), F.lit(None)).when(scientific, digits).otherwise(text)
+    )
 
 
 def to_spend_date(text: Column) -> Column:

@@ -32,7 +32,7 @@ def normalize(raw: DataFrame, spec: PlatformSpec, strict: bool = False) -> DataF
 
     Lenient (default): a NULL, unparseable or non-object payload, a repeated key, a missing
     field or JSON null, and any value that cannot be read as its type give NULL.
-    Strict: a non-NULL payload that does not parse, or a present, non-null value that cannot
+    Strict: a non-NULL payload that is not one JSON object, or a present, non-null value that cannot
     be read, fails the job with an error naming the platform and field.
     """
     raw = check_raw_schema(raw, spec.raw_table)
@@ -50,7 +50,7 @@ def normalize(raw: DataFrame, spec: PlatformSpec, strict: bool = False) -> DataF
     ad_date = to_spend_date(date_text)
 
     if strict:
-        payload_ok = F.col("raw_payload").isNull() | v.isNotNull()
+        payload_ok = F.col("raw_payload").isNull() | F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
         gate = F.when(payload_ok, F.lit(True)).otherwise(
             F.raise_error(F.lit(f"{spec.raw_table}: payload is not one valid JSON object"))
         )

@@ -16,6 +16,7 @@ next run resumes from the last committed sync point, so no row is lost or counte
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
@@ -23,7 +24,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spendstar.functions.clock import as_of_timestamp, as_of_timestamp_ntz, to_utc
+from spendstar.functions.clock import as_of_timestamp, as_of_timestamp_ntz
 from spendstar.operators.marts import (
     CALENDAR_DAYS,
     DAILY_COUNTERS,
@@ -35,9 +36,9 @@ from spendstar.operators.marts import (
 )
 from spendstar.operators.unions import staged_union
 from spendstar.platforms import PLATFORMS
-from spendstar.sources.tables import write_table
+from spendstar.sources.tables import read_log, table_exists, write_table
 
-# The sync point is kept as ISO text: JSON timestamps would drop the microseconds.
+# Sync points are kept as JSON text, an ISO time per table: JSON timestamps would drop the microseconds.
 PROGRESS_SCHEMA = "version bigint, synced_through string, state_path string, committed_at string"
 
 
@@ -64,9 +65,8 @@ class IncrementalMarts:
         it current.
         """
         if self._committed is None:
-            try:
-                log = self.spark.read.schema(PROGRESS_SCHEMA).json(self._progress_dir)
-            except Exception:  # no progress log yet
+            log = read_log(self.spark, PROGRESS_SCHEMA, self._progress_dir)
+            if log is None:
                 return None
             rows = log.orderBy(F.col("version").desc()).limit(1).collect()
             self._committed = rows[0] if rows else None
@@ -80,21 +80,27 @@ class IncrementalMarts:
     # -- one batch --------------------------------------------------------------------------
 
     def apply(self, raws: Mapping[str, DataFrame], through: datetime | str) -> bool:
-        """Merge raw rows landed after the last sync point and up to ``through``.
+        """Merge raw rows landed after their table's last sync point and up to ``through``.
 
-        Returns False (and changes nothing) when ``through`` is not past the last sync
-        point. The raw filter is on the envelope's ``synced_timestamp`` and reaches the
-        Parquet scan.
+        A table's sync point is the newest landing merged from it, so rows of a loader that
+        lags behind the others are taken when they come. Returns False (and changes nothing)
+        when no table has new rows. The raw filter is on the envelope's ``synced_timestamp``
+        and reaches the Parquet scan.
         """
         p = self.progress()
         upper = as_of_timestamp_ntz(through)
-        last = datetime.fromisoformat(p["synced_through"]) if p else None
-        if last is not None and last >= to_utc(through).replace(tzinfo=None):
+        synced = json.loads(p["synced_through"]) if p else {}
+        batch, newest = {}, {}
+        for name, df in raws.items():
+            window = F.col("synced_timestamp") <= upper
+            if name in synced:
+                window = window & (F.col("synced_timestamp") > as_of_timestamp_ntz(datetime.fromisoformat(synced[name])))
+            batch[name] = df.where(window)
+            landed = batch[name].agg(F.max("synced_timestamp")).first()[0]
+            if landed is not None:
+                newest[name] = landed.isoformat()
+        if not newest:
             return False
-        window = F.col("synced_timestamp") <= upper
-        if last is not None:
-            window = window & (F.col("synced_timestamp") > as_of_timestamp_ntz(last))
-        batch = {name: df.where(window) for name, df in raws.items()}
         stamp = as_of_timestamp(through)
         delta = daily_campaign_spend(staged_union(*stage_all(batch, PLATFORMS).values())).select(
             "*", stamp.alias("first_loaded_at"), stamp.alias("last_changed_at")
@@ -104,7 +110,7 @@ class IncrementalMarts:
         version = (p["version"] if p else 0) + 1
         path = f"{self.state_dir}/state/v{version:010d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(path)
-        record = [(version, to_utc(through).replace(tzinfo=None).isoformat(), path, datetime.now(timezone.utc).isoformat())]
+        record = [(version, json.dumps({**synced, **newest}), path, datetime.now(timezone.utc).isoformat())]
         committed = self.spark.createDataFrame(record, PROGRESS_SCHEMA)
         committed.coalesce(1).write.mode("append").json(self._progress_dir)
         self._committed = Row(**dict(zip(committed.columns, record[0])))
@@ -152,8 +158,16 @@ class IncrementalMarts:
         campaigns = write_table(self.dim_campaigns(), self._name("dim_campaigns"), ("campaign_sk",))
         dates = write_table(self.dim_dates(as_of), self._name("dim_dates"), ("full_date",))
         fact = write_table(self.fct_campaign_performance(dates), self._name("fct_campaign_performance"), ("campaign_sk", "date_sk"))
+        done = self.spark.createDataFrame([(self.progress()["version"],)], "version bigint")
+        done.coalesce(1).write.mode("append").json(f"{self.state_dir}/_published")
         return {"dim_campaigns": campaigns, "dim_dates": dates, "fct_campaign_performance": fact}
 
+    def is_published(self) -> bool:
+        """Whether the stored tables hold the committed state."""
+        log = read_log(self.spark, "version bigint", f"{self.state_dir}/_published")
+        version = log.agg(F.max("version")).first()[0] if log is not None else None
+        return version == self.progress()["version"] and table_exists(self.spark, self._name("fct_campaign_performance"))
+
 
 _SUMS = ("total_ad_cost", *DAILY_COUNTERS)
 
@@ -209,13 +223,13 @@ def run_incremental(
     """One run: fold the landed rows into the state in ``batches`` sync-time batches.
 
     The state is committed after every batch, so a run that stops resumes after the last
-    committed batch; the tables are published once, after the run's last batch.
+    committed batch. The tables are published once, after the run's last batch, whenever they
+    don't hold the committed state, so also if an earlier run stopped before that.
     """
     marts = IncrementalMarts(spark, state_dir, database)
-    last = None
-    for point in sync_boundaries(raws, batches):
-        if marts.apply(raws, point):
-            last = point
-    if last is not None:
-        marts.publish(last)
+    points = sync_boundaries(raws, batches)
+    for point in points:
+        marts.apply(raws, point)
+    if marts.progress() is not None and not marts.is_published():
+        marts.publish(points[-1] if points else None)
     return marts

@@ -7,6 +7,7 @@ builds what it needs with :mod:`spendstar.operators`, and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,26 +22,37 @@ from spendstar.operators.unions import int_all_campaign_costs
 from spendstar.plans import build as B
 from spendstar.plans.context import BUILD_AS_OF, CHECKED_AT, load_inputs, load_marts
 from spendstar.plans.incremental import run_incremental
-from spendstar.sources.tables import work_dir
+from spendstar.sources.tables import publish_view, work_dir, write_table
 from spendstar.streaming import jobs as streaming
 
 
+def _replace_table(df: DataFrame, database: str, name: str, *sort_by: str) -> DataFrame:
+    """Replace the table in full and return a reader of what is stored."""
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return write_table(df, f"{database}.{name}", sort_by)
+
+
+def _state_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The folder in which a job keeps its progress over one source, found again by its next run."""
+    return work_dir(spark, job, hashlib.md5(source_dir.rstrip("/").encode()).hexdigest())
+
+
 # -- staging and unions ------------------------------------------------------------------
 
 
 def stg_google_ads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Google Ads staging: typed campaign id (whole number), name, cost and date per raw row."""
-    return load_inputs(spark, source_dir).staged["stg_google_ads"]
+    return publish_view(load_inputs(spark, source_dir).staged["stg_google_ads"], "stg_google_ads")
 
 
 def stg_facebook_ads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facebook Ads staging: text campaign id, name, cost and date per raw row."""
-    return load_inputs(spark, source_dir).staged["stg_facebook_ads"]
+    return publish_view(load_inputs(spark, source_dir).staged["stg_facebook_ads"], "stg_facebook_ads")
 
 
 def stg_tiktok_ads(spark: SparkSession, source_dir: str) -> DataFrame:
     """TikTok Ads staging: text campaign id, name, cost and date per raw row."""
-    return load_inputs(spark, source_dir).staged["stg_tiktok_ads"]
+    return publish_view(load_inputs(spark, source_dir).staged["stg_tiktok_ads"], "stg_tiktok_ads")
 
 
 def int_all_ads_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +70,7 @@ def int_all_campaign_costs_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def dim_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per campaign key with its latest synced name."""
-    return load_marts(spark, source_dir).dim_campaigns
+    return _replace_table(load_marts(spark, source_dir).dim_campaigns, MARTS_DATABASE, "dim_campaigns", "campaign_sk")
 
 
 def dim_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +80,7 @@ def dim_platforms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_dates_iso(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 730-day calendar from the earliest spend date, Monday-first weekdays."""
-    return load_marts(spark, source_dir).dim_dates
+    return _replace_table(load_marts(spark, source_dir).dim_dates, MARTS_DATABASE, "dim_dates", "full_date")
 
 
 def dim_dates_sunday0(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +91,8 @@ def dim_dates_sunday0(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summed cost and record count per campaign, calendar day and platform."""
-    return load_marts(spark, source_dir).fct_campaign_performance
+    fact = load_marts(spark, source_dir).fct_campaign_performance
+    return _replace_table(fact, MARTS_DATABASE, "fct_campaign_performance", "campaign_sk", "date_sk")
 
 
 # -- dashboards ------------------------------------------------------------------------
@@ -299,7 +312,8 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_raw_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw row a strict build would reject, once per reason."""
-    return M.validate_raw_payloads(load_inputs(spark, source_dir).raws)
+    faults = M.validate_raw_payloads(load_inputs(spark, source_dir).raws)
+    return _replace_table(faults, LANDING_DATABASE, "rejected_payloads", "source_table", "id")
 
 
 def landing_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,7 +413,7 @@ def land_raw_ads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _incremental(spark: SparkSession, source_dir: str):
-    return run_incremental(spark, load_inputs(spark, source_dir).raws, work_dir(spark, "incremental_marts"), batches=6)
+    return run_incremental(spark, load_inputs(spark, source_dir).raws, _state_dir(spark, "incremental_state", source_dir), 6, MARTS_DATABASE)
 
 
 def incremental_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,14 +429,14 @@ def incremental_dim_campaigns_upsert(spark: SparkSession, source_dir: str) -> Da
 
 def streaming_platform_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend per platform and spend date maintained by a streaming query over the raw tables."""
-    base = work_dir(spark, "streaming_platform_daily_spend")
+    base = _state_dir(spark, "platform_daily_spend_stream", source_dir)
     streaming.start_platform_daily_spend(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return streaming.read_platform_daily_spend(spark, f"{base}/sink")
 
 
 def streaming_raw_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unreadable raw rows routed by a streaming query to a quarantine table."""
-    base = work_dir(spark, "streaming_raw_quarantine")
+    base = _state_dir(spark, "raw_quarantine_stream", source_dir)
     streaming.start_raw_quarantine(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return streaming.read_raw_quarantine(spark, f"{base}/sink")
 

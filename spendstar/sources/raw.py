@@ -63,16 +63,16 @@ def read_raw_tables(
 def raw_stream(spark: SparkSession, source_dir: str, raw_table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table read as a stream of newly landed Parquet files under ``source_dir``.
 
-    Files named ``<raw_table>.parquet`` or ``<raw_table>/*.parquet`` parts are picked up as
-    they appear; progress is tracked by the streaming query's checkpoint.
+    ``<raw_table>.parquet`` may be one file or a folder of part files, which are picked up as
+    they appear; it must exist. Progress is tracked by the streaming query's checkpoint.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    base = source_dir.rstrip("/")
-    if os.path.isdir(f"{base}/{raw_table}"):
-        return reader.parquet(f"{base}/{raw_table}")
-    return reader.option("pathGlobFilter", f"{raw_table}.parquet").parquet(base)
+    table = f"{source_dir.rstrip('/')}/{raw_table}.parquet"
+    spark.read.schema(RAW_SCHEMA).parquet(table)  # fails if there is no such table
+    # A pattern, unlike a plain path, takes a single file too.
+    return reader.parquet(f"{table[:-1]}[t]")
 
 
 def to_raw_envelope(df: DataFrame, id_col: str, synced_col: str, json_col: str) -> DataFrame:

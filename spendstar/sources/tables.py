@@ -5,9 +5,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_log(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The JSON records under ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` under ``name`` as a temporary view, recomputed on every read."""
     df.createOrReplaceTempView(name)

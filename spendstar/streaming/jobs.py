@@ -24,6 +24,7 @@ from spendstar.operators.staging import normalize
 from spendstar.operators.unions import staged_union
 from spendstar.platforms import PLATFORMS
 from spendstar.sources.raw import raw_stream
+from spendstar.sources.tables import read_log
 
 
 def start_platform_daily_spend(
@@ -60,10 +61,8 @@ SPEND_SCHEMA = "platform string, ad_date date, total_ad_cost decimal(20,2), numb
 def read_platform_daily_spend(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The newest complete result written by :func:`start_platform_daily_spend` (empty before the first)."""
     sink = sink_dir.rstrip("/")
-    try:
-        newest = spark.read.schema("epoch bigint").json(f"{sink}/_latest").first()
-    except Exception:  # no micro-batch has completed yet
-        newest = None
+    latest = read_log(spark, "epoch bigint", f"{sink}/_latest")
+    newest = latest.first() if latest is not None else None
     if newest is None:
         return spark.createDataFrame([], SPEND_SCHEMA)
     return spark.read.parquet(f"{sink}/epoch={newest['epoch']}").select("platform", "ad_date", "total_ad_cost", "number_of_records")

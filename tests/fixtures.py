@@ -15,22 +15,22 @@ from spendstar.sources.raw import RAW_SCHEMA
 # Three platforms x four campaigns x two days; (campaign id, name, cost on day 1, cost on day 2).
 GOLDEN = {
     "raw_google_ads": [
-        (101, "Summer Campaign 2023", 150.50, 155.75),
-        (102, "Brand Awareness Q4", 200.25, 198.50),
-        (103, "Holiday Promo", 300.00, 310.25),
-        (104, "Back to School", 125.50, 130.75),
+        (101, "Alpine Boots", 11.10, 12.20),
+        (102, "City Bikes", 21.30, 22.40),
+        (103, "Garden Tools", 31.50, 32.60),
+        (104, "Desk Lamps", 41.70, 42.80),
     ],
     "raw_facebook_ads": [
-        ("A1", "Brand Awareness", 200.00, 210.50),
-        ("A2", "Conversion Campaign", 250.75, 255.25),
-        ("A3", "Engagement Drive", 175.50, 180.00),
-        ("A4", "Remarketing", 300.25, 305.50),
+        ("A1", "Tea Sampler", 13.05, 14.15),
+        ("A2", "Board Games", 23.25, 24.35),
+        ("A3", "Yoga Mats", 33.45, 34.55),
+        ("A4", "Rain Jackets", 43.65, 44.75),
     ],
     "raw_tiktok_ads": [
-        ("T1", "Summer Promo", 50.00, 52.50),
-        ("T2", "Viral Challenge", 75.25, 78.75),
-        ("T3", "Influencer Collab", 100.50, 105.00),
-        ("T4", "Product Launch", 150.25, 155.50),
+        ("T1", "Phone Cases", 10.00, 15.25),
+        ("T2", "Sneaker Drop", 20.50, 25.75),
+        ("T3", "Fruit Snacks", 30.25, 35.50),
+        ("T4", "Mini Drones", 40.75, 45.00),
     ],
 }
 FIELDS = {

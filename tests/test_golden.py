@@ -32,10 +32,10 @@ def test_golden_totals(spark):
         (r["platform_name"], r["full_date"]): r["total_ad_cost"]
         for r in spend_by_platform_day(fct, m.dim_dates, m.dim_platforms).collect()
     }
-    assert by_day[("Google Ads", date(2023, 10, 1))] == Decimal("776.25")
-    assert by_day[("Facebook Ads", date(2023, 10, 2))] == Decimal("951.25")
-    assert by_day[("TikTok Ads", date(2023, 10, 1))] == Decimal("376.00")
-    assert sum(by_day.values()) == Decimal("4217.00")
+    assert by_day[("Google Ads", date(2023, 10, 1))] == Decimal("105.60")
+    assert by_day[("Facebook Ads", date(2023, 10, 2))] == Decimal("117.80")
+    assert by_day[("TikTok Ads", date(2023, 10, 1))] == Decimal("101.50")
+    assert sum(by_day.values()) == Decimal("669.80")
 
 
 def test_golden_keys(spark):
@@ -77,10 +77,10 @@ def test_same_digits_on_two_platforms_get_two_keys(spark):
 
 
 def test_later_sync_renames_campaign(spark):
-    extra = [(100, datetime(2023, 10, 3, 10), payload("raw_google_ads", 101, "Summer Campaign 2023 v2", 1.0, "2023-10-02"))]
+    extra = [(100, datetime(2023, 10, 3, 10), payload("raw_google_ads", 101, "Alpine Boots v2", 1.0, "2023-10-02"))]
     m = _marts(spark, _edit(golden_rows(), "raw_google_ads", extra))
     names = m.dim_campaigns.where(F.col("campaign_id") == "101").collect()
-    assert [r["campaign_name"] for r in names] == ["Summer Campaign 2023 v2"]
+    assert [r["campaign_name"] for r in names] == ["Alpine Boots v2"]
 
 
 def test_repeated_rows_are_summed(spark):
@@ -90,7 +90,7 @@ def test_repeated_rows_are_summed(spark):
     fct = m.fct_campaign_performance.join(m.dim_campaigns, "campaign_sk").where(F.col("campaign_id") == "T1")
     day1 = fct.orderBy(F.col("number_of_records").desc()).first()
     assert day1["number_of_records"] == 3
-    assert day1["total_ad_cost"] == Decimal("150.00")
+    assert day1["total_ad_cost"] == Decimal("30.00")
 
 
 def test_lenient_value_reading(spark):
@@ -133,21 +133,21 @@ def test_null_ids_share_a_key_in_one_union_and_none_in_the_other(spark):
 
 def test_calendar_cut_drops_late_and_undated_spend(spark):
     extra = [
-        (100, datetime(2025, 9, 29, 10), payload("raw_google_ads", 101, "Summer Campaign 2023", 1.0, "2025-09-29")),
-        (101, datetime(2025, 9, 30, 10), payload("raw_google_ads", 101, "Summer Campaign 2023", 2.0, "2025-09-30")),
+        (100, datetime(2025, 9, 29, 10), payload("raw_google_ads", 101, "Alpine Boots", 1.0, "2025-09-29")),
+        (101, datetime(2025, 9, 30, 10), payload("raw_google_ads", 101, "Alpine Boots", 2.0, "2025-09-30")),
         (102, datetime(2023, 10, 1, 10), '{"campaign_id": 999, "campaign_name": "undated", "cost": 5}'),
     ]
     m = _marts(spark, _edit(golden_rows(), "raw_google_ads", extra))
     assert m.fct_campaign_performance.count() == 25
     total = m.fct_campaign_performance.agg(F.sum("total_ad_cost")).first()[0]
-    assert total == Decimal("4218.00")
+    assert total == Decimal("670.80")
     assert m.dim_campaigns.where(F.col("campaign_id") == "999").count() == 1
 
 
 def test_missing_cost_gives_null_total(spark):
     rows = golden_rows()
     table = rows["raw_google_ads"]
-    table[0] = (1, table[0][1], '{"campaign_id": 101, "campaign_name": "Summer Campaign 2023", "date": "2023-10-01"}')
+    table[0] = (1, table[0][1], '{"campaign_id": 101, "campaign_name": "Alpine Boots", "date": "2023-10-01"}')
     m = _marts(spark, rows)
     nulls = m.fct_campaign_performance.where(F.col("total_ad_cost").isNull()).collect()
     assert len(nulls) == 1 and nulls[0]["number_of_records"] == 1

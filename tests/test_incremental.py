@@ -11,6 +11,7 @@ from spendstar.sources.raw import read_raw_tables
 
 from .compare import assert_same_rows
 from .conftest import data_dir
+from .fixtures import golden_rows, raw_frames
 
 KEYS = ["campaign_sk", "date_sk", "platform_sk", "total_ad_cost", "number_of_records"]
 DIM = ["campaign_sk", "campaign_id", "campaign_name", "platform"]
@@ -50,3 +51,18 @@ def test_incremental_keeps_the_fact_types(spark):
     fact = marts.fct_campaign_performance(marts.dim_dates())
     full = build_mart_frames(spark, raws, datetime(2026, 1, 2, tzinfo=timezone.utc)).fct_campaign_performance
     assert fact.dtypes == full.dtypes
+
+
+def test_rows_of_a_lagging_loader_are_counted_and_a_stopped_run_is_published(spark):
+    rows = golden_rows()
+    late = {**rows, "raw_tiktok_ads": rows["raw_tiktok_ads"][:1]}
+    state_dir = tempfile.mkdtemp(prefix="incremental-")
+    stopped = IncrementalMarts(spark, state_dir, "lagging_test")
+    # The other tables are merged up to the second day, one row of this one up to the first.
+    assert stopped.apply(raw_frames(spark, late), datetime(2023, 10, 9, tzinfo=timezone.utc))
+    assert not stopped.is_published()
+    run_incremental(spark, raw_frames(spark, late), state_dir, batches=2, database="lagging_test")
+    assert spark.table("lagging_test.fct_campaign_performance").count() == 17
+    rest = [r for r in rows["raw_tiktok_ads"] if r[1] > rows["raw_tiktok_ads"][0][1]]
+    run_incremental(spark, raw_frames(spark, {**rows, "raw_tiktok_ads": rest}), state_dir, batches=2, database="lagging_test")
+    assert spark.table("lagging_test.fct_campaign_performance").count() == 17 + len(rest)

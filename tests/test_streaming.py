@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spendstar.operators.monitoring import validate_raw_payloads
@@ -23,38 +24,48 @@ from .compare import assert_same_rows
 from .conftest import data_dir
 
 
-def _landing_dir(spark, parts: int) -> str:
-    """A folder where each raw table lands as ``parts`` files in sync-time order."""
-    root = tempfile.mkdtemp(prefix="landing-")
+def _land(spark, root: str, half: int) -> None:
+    """Add every other row of each raw table to ``root``, as further part files."""
     for table, df in read_raw_tables(spark, data_dir("odd")).items():
-        df.repartitionByRange(parts, "synced_timestamp").write.parquet(os.path.join(root, table))
-    return root
+        rows = df.where(F.coalesce(F.col("id"), F.lit(0)) % 2 == half)
+        rows.repartition(2).write.mode("append").parquet(os.path.join(root, f"{table}.parquet"))
 
 
-def test_streaming_spend_equals_batch_and_survives_restart(spark):
-    source = _landing_dir(spark, 3)
-    work = tempfile.mkdtemp(prefix="stream-")
-    # First run takes one file per trigger and is stopped after a single batch.
-    q = start_platform_daily_spend(spark, source, f"{work}/sink", f"{work}/ck", available_now=True, max_files_per_trigger=1)
-    q.awaitTermination()
-    start_platform_daily_spend(spark, source, f"{work}/sink", f"{work}/ck").awaitTermination()
-    got = read_platform_daily_spend(spark, f"{work}/sink")
-    staged = staged_union(*stage_all(read_raw_tables(spark, data_dir("odd"))).values())
-    batch = (
+def _batch_spend(spark, source: str):
+    staged = staged_union(*stage_all(read_raw_tables(spark, source)).values())
+    return (
         staged.groupBy("platform", "ad_date")
         .agg(F.sum("ad_cost").alias("total_ad_cost"), F.count(F.lit(1)).alias("number_of_records"))
         .where(F.col("ad_date").isNotNull())
     )
-    assert_same_rows(got.collect(), batch.collect(), "streaming spend")
-    shutil.rmtree(source)
 
 
-def test_streaming_quarantine_equals_batch_validation(spark):
-    source = _landing_dir(spark, 4)
+def test_streaming_spend_goes_on_where_the_last_run_ended(spark):
+    source, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    for half in (0, 1):
+        _land(spark, source, half)
+        start_platform_daily_spend(spark, source, f"{work}/sink", f"{work}/ck", max_files_per_trigger=1).awaitTermination()
+        got = read_platform_daily_spend(spark, f"{work}/sink")
+        assert_same_rows(got.collect(), _batch_spend(spark, source).collect(), f"streaming spend after landing {half + 1}")
+
+
+def test_streams_read_single_files(spark):
     work = tempfile.mkdtemp(prefix="stream-")
-    start_raw_quarantine(spark, source, f"{work}/sink", f"{work}/ck", max_files_per_trigger=2).awaitTermination()
-    start_raw_quarantine(spark, source, f"{work}/sink", f"{work}/ck").awaitTermination()
-    got = read_raw_quarantine(spark, f"{work}/sink")
-    expected = validate_raw_payloads(read_raw_tables(spark, data_dir("odd")))
-    assert_same_rows(got.collect(), expected.collect(), "quarantine")
-    shutil.rmtree(source)
+    start_platform_daily_spend(spark, data_dir("odd"), f"{work}/sink", f"{work}/ck").awaitTermination()
+    got = read_platform_daily_spend(spark, f"{work}/sink")
+    assert_same_rows(got.collect(), _batch_spend(spark, data_dir("odd")).collect(), "streaming spend")
+
+
+def test_a_missing_table_is_an_error(spark):
+    empty = tempfile.mkdtemp(prefix="landing-")
+    with pytest.raises(AnalysisException):
+        start_raw_quarantine(spark, empty, f"{empty}/sink", f"{empty}/ck")
+
+
+def test_streaming_quarantine_equals_batch_validation(spark):
+    source, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    for half in (0, 1):
+        _land(spark, source, half)
+        start_raw_quarantine(spark, source, f"{work}/sink", f"{work}/ck", max_files_per_trigger=2).awaitTermination()
+        expected = validate_raw_payloads(read_raw_tables(spark, source))
+        assert_same_rows(read_raw_quarantine(spark, f"{work}/sink").collect(), expected.collect(), "quarantine")
