@@ -154,7 +154,8 @@ def learn_entries(texts: list[str], toxic: list[int], least: float = 18.0) -> li
     stems that mark the same texts the longest is taken, and none that extends another.
     """
     kept = _without_copies(texts)
-    bags = [({w.strip(_EDGES) + _END for w in texts[i].lower().split()}, toxic[i]) for i in kept]
+    pool: dict[str, str] = {}  # one string object for each distinct word
+    bags = [({pool.setdefault(w, w) for w in (x.strip(_EDGES) + _END for x in texts[i].lower().split())}, toxic[i]) for i in kept]
     total, marked = Counter(t for _, t in bags), Counter()
     for bag, bad in bags:
         if bad:
