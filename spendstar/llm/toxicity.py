@@ -19,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstar.llm.words import shingle_sets
+from spendstar.llm.store import stored
+from spendstar.llm.words import long_lists, shingle_sets
 
 FIT_ROWS = 12_000
 FIT_BYTES = 50_000
 CACHED_WORDS = 1_000_000
+HELD_STEMS = 500_000
 WINDOW = 6
 _FUZZY_FROM = 5
 _END = "\0"
+_MINHASH_FACTORS = np.array([1, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 _EDGES = ".,;:!?()[]{}<>*_~-\"'`«»“”„‘’…"
 _QUOTES = frozenset("\"«»“”„")
 # Words that announce or attribute a quotation, in English, German, French and Spanish.
@@ -135,47 +138,62 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(found @ self.weights, -30, 30)))
 
 
-def _without_copies(texts: list[str]) -> list[int]:
-    """Positions of texts that aren't near copies of earlier ones, so copies can't vote together."""
-    seen, kept = set(), []
-    for i, hashes in enumerate(shingle_sets([t.encode() for t in texts])):
-        least = {(k, int((hashes * np.uint64(factor)).min())) for k, factor in enumerate((1, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))} if len(hashes) else set()
-        if not least & seen:
-            kept.append(i)
-        seen |= least
-    return kept
+def _least_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            sets = shingle_sets(part.column("text").cast(pa.binary()).to_pylist())
+            least = [np.array([(hashes * factor).min() for factor in _MINHASH_FACTORS] if len(hashes) else [], np.uint64) for hashes in sets]
+            yield pa.RecordBatch.from_arrays([part.column("text_id"), long_lists(least)], ["text_id", "least"])
 
 
-def learn_entries(texts: list[str], toxic: list[int], least: float = 18.0) -> list[str]:
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """The ``texts`` that aren't near copies of one with a smaller ``text_id``, so copies can't vote together."""
+    least = texts.mapInArrow(_least_hashes, "text_id long, least array<long>").select("text_id", F.posexplode("least").alias("k", "value"))
+    first = least.groupBy("k", "value").agg(F.min("text_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = least.join(first, ["k", "value"]).where("text_id <> first_id").select("text_id")
+    return texts.join(copies, "text_id", "left_anti")
+
+
+def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many clean and toxic texts each word and stem occurs, in parts that Spark adds up."""
+    counts = (Counter(), Counter())
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for toxic, found in enumerate(counts):
+            stems, numbers = pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())
+            yield pa.RecordBatch.from_arrays([stems, pa.array(np.full(len(found), toxic, np.int32)), numbers], ["stem", "toxic", "n"])
+            found.clear()
+
+    for batch in batches:
+        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
+            words = {w.strip(_EDGES) + _END for w in text.as_py().lower().split()}
+            counts[toxic].update({w[:n] for w in words for n in range(3, min(len(w), 24) + 1)})
+            if len(counts[0]) + len(counts[1]) > HELD_STEMS:
+                yield from flush()
+    yield from flush()
+
+
+def learn_entries(texts: DataFrame, least: float = 18.0) -> list[str]:
     """Words and stems that mark toxic texts, the most telling first.
 
-    An entry must tell toxic texts from clean ones by a log-likelihood of ``least``, well over
-    what chance gives among all words, and four in five texts that have it must be toxic. Of
-    stems that mark the same texts the longest is taken, and none that extends another.
+    ``texts`` has ``text_id``, ``text`` and ``toxic`` (0 or 1). An entry must tell toxic texts
+    from clean ones by a log-likelihood of ``least``, well over what chance gives among all
+    words, and four in five texts that have it must be toxic. Of stems that mark the same texts
+    the longest is taken, and none that extends another.
     """
-    kept = _without_copies(texts)
-    pool: dict[str, str] = {}  # one string object for each distinct word
-    bags = [({pool.setdefault(w, w) for w in (x.strip(_EDGES) + _END for x in texts[i].lower().split())}, toxic[i]) for i in kept]
-    total, marked = Counter(t for _, t in bags), Counter()
-    for bag, bad in bags:
-        if bad:
-            marked.update({w[:n] for w in bag for n in range(3, min(len(w), 24) + 1)})
-    marked = {s: n for s, n in marked.items() if n >= 5}
-    clean, stems = Counter(), {}
-    for bag, bad in bags:
-        if not bad:
-            for w in bag:
-                if w not in stems:
-                    stems[w] = [w[:n] for n in range(3, min(len(w), 24) + 1) if w[:n] in marked]
-            clean.update({s for w in bag for s in stems[w]})
-    base, gains, entries = total[1] / max(1, total[0] + total[1]), [], []
-    for stem, t in marked.items():
-        c = clean[stem]
-        share = t / (t + c)
-        if share > max(0.8, base):
-            gains.append((t * math.log(share / base) + (c * math.log((1 - share) / (1 - base)) if c else 0), len(stem), stem))
-    for gain, _, stem in sorted(gains, reverse=True):
-        if gain >= least and not any(stem.startswith(e) or e.startswith(stem) for e in entries):
+    kept = stored(_without_copies(texts), "distinct_texts")
+    base = kept.agg(F.avg("toxic")).first()[0]
+    if not base:
+        return []
+    counts = kept.mapInArrow(_stem_counts, "stem string, toxic int, n long").groupBy("stem")
+    counts = counts.agg(F.sum(F.col("n") * F.col("toxic")).alias("t"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("c"))
+    share = F.col("t") / (F.col("t") + F.col("c"))
+    against = F.when(F.col("c") > 0, F.col("c") * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    telling = counts.where((F.col("t") >= 5) & (share > max(0.8, base))).select("stem", (F.col("t") * F.log(share / base) + against).alias("gain"))
+    entries: list[str] = []
+    for _, _, stem in sorted(((r["gain"], len(r["stem"]), r["stem"]) for r in telling.where(F.col("gain") >= least).collect()), reverse=True):
+        if not any(stem.startswith(e) or e.startswith(stem) for e in entries):
             entries.append(stem)
     return entries
 
@@ -198,15 +216,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows in which either is null are ignored.
     Without labels, or with none of one kind, the lexicon is empty and every score is low.
     """
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
     fitting = docs.select("doc_id", "text").where(F.octet_length("text") <= FIT_BYTES).join(chosen, "doc_id")
-    rows = fitting.select("doc_id", "text", "toxic").limit(fit_rows).toPandas().drop_duplicates("text")
-    texts, toxic = rows["text"].tolist(), rows["toxic"].astype(int).tolist()
-    entries = learn_entries(texts, toxic)
-    scorer = Scorer(ToxicityModel(tuple(entries), (0.0,) * 5))
-    features = np.array([scorer.features(t) for t in texts]).reshape(-1, 5)
-    return ToxicityModel(tuple(entries), tuple(_fit_weights(features, np.array(toxic, float)).tolist()))
+    texts = fitting.groupBy("text").agg(F.max("toxic").alias("toxic")).select(F.xxhash64("text").alias("text_id"), "text", "toxic")
+    texts = stored(texts, "labelled_texts")
+    entries = tuple(learn_entries(texts))
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(ToxicityModel(entries, (0.0,) * 5))
+        for batch in batches:
+            found = [scorer.features(text.as_py()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column("toxic")], ["features", "toxic"])
+
+    rows = sorted(texts.mapInArrow(examples, "features array<double>, toxic int").limit(fit_rows).collect())
+    features = np.array([r["features"] for r in rows]).reshape(-1, 5)
+    return ToxicityModel(entries, tuple(_fit_weights(features, np.array([r["toxic"] for r in rows], float)).tolist()))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "toxicity") -> DataFrame:
