@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendstar.llm.store import stored
@@ -23,6 +23,13 @@ from spendstar.llm.store import stored
 LINKS_PER_TASK = 200_000
 
 
+def _rows(*links: tuple[str, ...]) -> Column:
+    """Several links out of each row, each with the condition it may name; unlike a union, this keeps the partitioning."""
+    made = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b, *_ in links]
+    wanted = [F.when(F.expr(rest[0]), link) if rest else link for link, (_, _, *rest) in zip(made, links, strict=True)]
+    return F.inline(F.array_compact(F.array(*wanted)))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every item that occurs in ``links`` (``a``, ``b``).
 
@@ -40,13 +47,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         # Few links need few tasks; in a single one, the steps below need no shuffle.
         edges = edges.coalesce(before[0] // LINKS_PER_TASK + 1)
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.unionAll(least.where("m < a").select("a", F.col("m").alias("b"))).distinct()
-        small = large.groupBy("a").agg(F.min("b").alias("m"))
-        moved = large.join(small, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = stored(small.select("a", F.col("m").alias("b")).unionAll(moved).distinct(), "links")
+        both = edges.select(_rows(("a", "b"), ("b", "a")))
+        known = both.join(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "a")
+        large = known.select(_rows(("b", "m", "b > a"), ("a", "m", "m < a"))).distinct()
+        known = large.join(large.groupBy("a").agg(F.min("b").alias("m")), "a")
+        edges = stored(known.select(_rows(("a", "m"), ("b", "m", "b <> m"))).distinct(), "links")
         after = signature(edges)
         if after == before:
             break
