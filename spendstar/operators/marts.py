@@ -23,9 +23,6 @@ from spendstar.operators.unions import staged_union
 from spendstar.platforms import PLATFORMS, PlatformSpec
 
 CALENDAR_DAYS = 730
-# The calendar is broadcast to every task of the fact join; its size is bounded by the
-# number of days it spans, so only calendars up to this many days are broadcast.
-MAX_BROADCAST_CALENDAR_DAYS = 200_000
 
 DAILY_KEYS = ("platform", "campaign_id", "ad_date")
 # Row counters of the pre-aggregate; they add up across batches and levels of grouping.
@@ -125,24 +122,19 @@ def dim_dates(
     return _audit(out, as_of)
 
 
-def _small(df: DataFrame, bounded: bool = True) -> DataFrame:
-    return F.broadcast(df) if bounded else df
-
-
 def fct_from_daily(
     daily: DataFrame,
     dates: DataFrame,
     platforms: DataFrame,
     as_of: datetime | str | None = None,
-    calendar_days: int = CALENDAR_DAYS,
 ) -> DataFrame:
     """The daily spend fact from the campaign-day pre-aggregate.
 
     Rows whose date is NULL or outside the calendar are dropped; an unknown platform keeps
     its rows with a NULL ``platform_sk``. Both dimensions are broadcast: the platform table
-    is fixed and the calendar holds ``calendar_days`` rows.
+    is fixed and the calendar holds one row per day it spans, however large the data.
     """
-    cal = _small(dates.select("date_sk", "full_date"), calendar_days <= MAX_BROADCAST_CALENDAR_DAYS)
+    cal = F.broadcast(dates.select("date_sk", "full_date"))
     plat = F.broadcast(platforms.select("platform_sk", "platform_name"))
     # Null-safe equality: the calendar holds no NULL, so NULL dates still find no match,
     # but no NOT NULL filter is inferred and pushed below the pre-aggregate, where it would
@@ -159,14 +151,13 @@ def fct_campaign_performance(
     dates: DataFrame,
     platforms: DataFrame,
     as_of: datetime | str | None = None,
-    calendar_days: int = CALENDAR_DAYS,
 ) -> DataFrame:
     """Summed cost and record count per campaign, calendar day and platform key.
 
     ``ads`` is the staged union (with or without ``campaign_sk``). Re-reported and repeated
     raw rows are all added, never deduplicated.
     """
-    return fct_from_daily(daily_campaign_spend(ads), dates, platforms, as_of, calendar_days)
+    return fct_from_daily(daily_campaign_spend(ads), dates, platforms, as_of)
 
 
 @dataclass
@@ -210,7 +201,7 @@ def marts_from_daily(
         dim_campaigns=dim_campaigns(daily, as_of),
         dim_platforms=platforms,
         dim_dates=dates,
-        fct_campaign_performance=fct_from_daily(daily, dates, platforms, as_of, days),
+        fct_campaign_performance=fct_from_daily(daily, dates, platforms, as_of),
     )
 
 

@@ -91,9 +91,12 @@ def ordered_scan(
     offset_cols += [F.sum(f"_tot_{out}").over(before).alias(f"_off_{out}") for out in sums]
     offset_cols += [F.lag(f"_last_{out}").over(by_slice).alias(f"_prev_{out}") for out in lags]
     offset_cols += [F.lead(f"_first_{out}").over(by_slice).alias(f"_next_{out}") for out in leads]
-    offsets = summary.select(_SLICE, *keys, *offset_cols)
+    names = [f"_of_{i}" for i in range(len(keys) + 1)]
+    offsets = summary.select(*[F.col(k).alias(n) for k, n in zip([_SLICE, *keys], names, strict=True)], *offset_cols)
 
-    joined = scanned.join(offsets, [_SLICE, *keys], "left")
+    # Null-safe, so that a group whose key is NULL goes on from slice to slice like any other.
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip([_SLICE, *keys], names, strict=True)]
+    joined = scanned.join(offsets, same, "left")
     out_cols = []
     if row_number:
         out_cols.append((F.col(_LOCAL_RN) + F.col("_off_n")).alias(row_number))

@@ -68,3 +68,10 @@ def test_running_sums_match_brute_force_for_any_input(spark, rows, slices):
             total += r[3]
             expected[r[2]] = (i + 1, total, items[i - 1][2] if i else None)
     assert {r["tie"]: (r["rn"], r["run"], r["prev"]) for r in out} == expected
+
+
+def test_a_null_key_is_one_group_over_all_slices(spark):
+    df = spark.createDataFrame([(None, i) for i in range(20)], "g string, v int")
+    rows = ordered_scan(df, keys=["g"], order=["v"], sums={"total": "v"}, row_number="rn", slices=4).orderBy("v").collect()
+    assert [r["rn"] for r in rows] == list(range(1, 21))
+    assert rows[-1]["total"] == sum(range(20))
