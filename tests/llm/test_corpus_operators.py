@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spendstar.llm import words
+from spendstar.llm.clusters import connected_components
 from spendstar.llm.decontamination import find_benchmark_passages
 from spendstar.llm.exact_search import nearest
 from spendstar.llm.language_model import score_texts
@@ -22,7 +23,7 @@ from spendstar.llm.packing import pack_documents, plan_sequences
 from spendstar.llm.passages import cut_repeated_passages
 from spendstar.llm.token_files import pack, read_tokens, unpack, write_tokens
 from spendstar.llm.tokens import Encoder, default_vocabulary
-from spendstar.llm.toxicity import Lexicon, ToxicityModel, with_toxicity
+from spendstar.llm.toxicity import Lexicon, ToxicityModel, learn_toxicity, with_toxicity
 from spendstar.llm.warc import read_archives, write_archives
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, item_id long, digest string, length long"
@@ -203,3 +204,32 @@ def test_operators_take_empty_tables(spark):
 
 def test_pipeline_stages_keep_the_columns(spark):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "near_duplicates", "repeated_passages", "decontamination", "packing"]
+
+
+def test_toxicity_learns_marking_words_and_copies_vote_once(spark):
+    rng = random.Random(11)
+    plain = [" ".join(_text(rng, 30)) for _ in range(120)]
+    # "zorkish" is an invented insult; "qualm" marks only copies of one toxic text.
+    texts = [f"{t} zorkish" if i % 3 == 0 else t for i, t in enumerate(plain)]
+    texts += [" ".join([*_text(random.Random(5), 40), "qualm"])] * 30 + ["", None]
+    labels = [(i, int(i % 3 == 0 or i >= 120)) for i in range(150)] + [(150, 0), (151, None), (None, 1)]
+    model = learn_toxicity(_docs(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert any("zorkish".startswith(e.rstrip("\0")) for e in model.entries)
+    assert not any("qualm".startswith(e.rstrip("\0")) for e in model.entries)
+    empty = learn_toxicity(_docs(spark, texts), spark.createDataFrame([], "doc_id long, toxic int"))
+    assert empty.entries == ()
+
+
+def test_components_match_union_find(spark):
+    rng = random.Random(2)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 440)]
+    root = {x: x for pair in links if pair[0] != pair[1] for x in pair}
+    for _ in range(len(root)):
+        before = dict(root)
+        for a, b in links:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(root.items())
