@@ -1,12 +1,11 @@
-"""Passages that several documents share, found by banded MinHash and cut from all but one.
-
-Copied passages seldom keep their line breaks, so a paragraph here is a stretch of 32 words
-wherever it stands. Its starts are chosen by MinHash: of any 20 consecutive five-word
-shingles, the one with the smallest hash begins a paragraph. Every run of 51 or more equal
-words therefore holds at least one equal paragraph in each document, and a longer one several,
-which act as bands. Equal paragraphs meet by their hash. Similar ones meet by their first
-shingle and half of an eight-byte sketch (one byte from each of eight MinHash functions), and
-exact Jaccard similarity confirms them.
+"""Passages that several documents share, exactly or nearly, cut from all but one.
+
+Copied passages seldom keep their line breaks, so a passage is any stretch of 32 words or more
+that shares at least 80% of its five-word shingles with a stretch of another document. Such a
+stretch holds a run of 22 equal words, however its changed words are spread. MinHash picks
+anchors in every text: of any 11 consecutive twelve-word runs, the one with the smallest hash.
+So both documents have an anchor in common. Each is compared with the first document that has
+the anchor, outwards from there, word by word and over changed words.
 """
 
 from __future__ import annotations
@@ -18,14 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstar.llm.clusters import similar_components
 from spendstar.llm.store import stored
-from spendstar.llm.words import combine, hash_words, long_lists, mix
+from spendstar.llm.words import combine, hash_words, mix
 
 WIDTH = 5
-SPACING = 20
+ANCHOR = 12
+SPACING = 11
 LENGTH = 32
-_SKETCH_BANDS = ((0, 1, 2, 3), (4, 5, 6, 7), (0, 1, 4, 5), (2, 3, 6, 7), (0, 2, 4, 6), (1, 3, 5, 7))
+# Different text of more than this many shingles (12 words) ends a passage.
+GAP = 16
+# Words around anchors that are compared, and how far apart the anchors of one excerpt can be.
+MARGIN = 64
+EXCERPT = 512
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -37,154 +40,198 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(values[: len(values) - (width - reach)], values[width - reach :]) if width > reach else values
 
 
-def paragraphs(words: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where paragraphs start in ``words``, the hash of each, and all five-word shingles.
+def _anchor_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash for each run of ``ANCHOR`` words, made from three of its shingles."""
+    runs = combine(words, WIDTH)
+    n = max(len(words) - ANCHOR + 1, 0)
+    total = runs[:n]
+    for shift in (WIDTH, ANCHOR - WIDTH):
+        total = mix(total + runs[shift : shift + n])
+    return total
+
+
+def anchors(words: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where anchors start in ``words`` and the hash of each.
 
-    ``borders`` says where each text's words begin; no paragraph runs over a border.
+    ``borders`` says where each text's words begin; no anchor runs over a border.
     """
-    runs = combine(words, WIDTH)
-    if len(runs) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), runs
-    padded = np.concatenate([np.full(SPACING - 1, 2**64 - 1, np.uint64), runs, np.full(SPACING - 1, 2**64 - 1, np.uint64)])
-    least = _sliding(padded, SPACING, np.minimum)
-    starts = np.flatnonzero(_sliding(least, SPACING, np.maximum) == runs)
-    last = borders[np.searchsorted(borders, starts, side="right")]
-    starts = starts[starts + LENGTH <= last]
-    hashes = np.zeros(len(starts), np.uint64)
-    for i in range(0, LENGTH - WIDTH + 1):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + runs[starts + i]
-    return starts, mix(hashes), runs
-
-
-def _sketches(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One byte from each of eight MinHash functions over each paragraph's shingles."""
-    out = np.zeros((len(starts), 8), np.uint8)
-    factors = np.random.default_rng(3).integers(1, 2**62, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    for k, factor in enumerate(factors):
-        values = runs * factor
-        values ^= values >> np.uint64(32)
-        values *= np.uint64(0x9E3779B97F4A7C15)
-        out[:, k] = (_sliding(values, LENGTH - WIDTH + 1, np.minimum)[starts] & np.uint64(0xFFFF)) % np.uint64(251)
-    return out.view(np.int64)[:, 0]
-
-
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = _anchor_hashes(words)
+    if not len(hashes):
+        return np.empty(0, np.int64), hashes
+    edge = np.full(SPACING - 1, 2**64 - 1, np.uint64)
+    least = _sliding(np.concatenate([edge, hashes, edge]), SPACING, np.minimum)
+    starts = np.flatnonzero(_sliding(least, SPACING, np.maximum) == hashes)
+    starts = starts[starts + ANCHOR <= borders[np.searchsorted(borders, starts, side="right")]]
+    return starts, hashes[starts]
+
+
+def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             words, _, borders = hash_words(part.column("text").to_pylist())
-            starts, hashes, runs = paragraphs(words, borders)
-            if len(starts):
-                row = np.searchsorted(borders, starts, side="right") - 1
-                first = np.unique(np.stack([row.astype(np.uint64), hashes]), axis=1, return_index=True)[1]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row[first])), *(pa.array(x[first]) for x in (runs[starts].view(np.int64), hashes.view(np.int64), _sketches(runs, starts)))],
-                    ["doc_id", "anchor", "digest", "sketch"],
-                )
+            starts, hashes = anchors(words, borders)
+            row = np.searchsorted(borders, starts, side="right") - 1
+            new = np.ones(len(row), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row[new])), pa.array(hashes[new].view(np.int64))], ["doc_id", "anchor"])
 
 
-def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words around the wanted anchors of each text, as 32-bit hashes."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            words, _, borders = hash_words(part.column("text").to_pylist())
-            starts, hashes, runs = paragraphs(words, borders)
-            wanted = part.column("wanted").flatten().to_numpy().view(np.uint64)
-            hashes, first = np.unique(hashes, return_index=True)
-            chosen = np.isin(hashes, wanted)
-            sets = [np.unique(runs[s : s + LENGTH - WIDTH + 1]) for s in starts[first[chosen]].tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[chosen].view(np.int64)), long_lists(sets)], ["item", "hashes"])
-
-
-def cut(text: bytes, unwanted: np.ndarray) -> tuple[bytes, int]:
-    """``text`` without the paragraphs whose hashes are ``unwanted``, and the words that went."""
-    words, where, borders = hash_words([text])
-    starts, hashes, _ = paragraphs(words, borders)
+        rows, held, excerpts = [], [], []
+        for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted"), strict=True)):
+            words = hash_words([text.as_py()])[0]
+            hashes = _anchor_hashes(words)
+            places = np.flatnonzero(np.isin(hashes, wanted.values.to_numpy().view(np.uint64)))
+            places = np.sort(places[np.unique(hashes[places], return_index=True)[1]])
+            groups: list[list[int]] = []
+            for place in places.tolist():
+                if groups and place - groups[-1][-1] <= MARGIN and place - groups[-1][0] < EXCERPT:
+                    groups[-1].append(place)
+                else:
+                    groups.append([place])
+            for group in groups:
+                rows.append(row)
+                held.append(hashes[group].view(np.int64))
+                excerpts.append(words[max(group[0] - MARGIN, 0) : group[-1] + ANCHOR + MARGIN].astype("<u4").tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("first_id").take(pa.array(rows, pa.int64())), pa.array(held, pa.list_(pa.int64())), pa.array(excerpts, pa.binary())],
+            ["first_id", "anchors", "words"],
+        )
+
+
+class Passages:
+    """Finds the passages that a text shares with excerpts of others."""
+
+    def __init__(self, words: np.ndarray, percent: int):
+        self.runs = combine(words.astype(np.uint32).astype(np.uint64), WIDTH)
+        self.order = np.argsort(self.runs, kind="stable")
+        self.ranked = self.runs[self.order]
+        self.percent = percent
+
+    def _equal_runs(self, other: np.ndarray) -> np.ndarray:
+        """Runs of shingles that ``other`` has too: first place here and there, and length."""
+        order = np.argsort(other, kind="stable")
+        ranked = other[order]
+        distinct = np.unique(other)
+        low, high = (np.searchsorted(self.ranked, distinct, side=side) for side in ("left", "right"))
+        n = high - low
+        hits = np.sort(self.order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())])
+        found, at, expected = [], 0, 0
+        while at < len(hits):
+            here = int(hits[at])
+            fits = []
+            for there in order[slice(*(np.searchsorted(ranked, self.runs[here], side=side) for side in ("left", "right")))].tolist():
+                size = min(len(self.runs) - here, len(other) - there)
+                differs = np.flatnonzero(self.runs[here : here + size] != other[there : there + size])
+                fits.append((int(differs[0]) if len(differs) else size, -abs(there - expected), there))
+            length, _, there = max(fits)
+            found.append((here, there, length))
+            expected = there + length
+            at = int(np.searchsorted(hits, here + length))
+        return np.array(found, np.int64).reshape(-1, 3)
+
+    def find(self, excerpt: np.ndarray) -> list[tuple[int, int]]:
+        """First word and end of each passage shared with ``excerpt``; they may overlap."""
+        here, there, length = self._equal_runs(combine(excerpt.astype(np.uint64), WIDTH)).T
+        if not len(here):
+            return []
+        # Shared shingles count for a stretch and others against it, so that a sum of 0 is the wanted similarity.
+        gaps = [x[1:] - x[:-1] - length[:-1] for x in (here, there)]
+        cost = np.where((gaps[1] < 0) | (np.maximum(*gaps) > GAP), 10**12, self.percent * (gaps[0] + gaps[1]))
+        gain = (100 - self.percent) * length
+        after = np.cumsum(gain) - np.cumsum(np.append(0, cost))
+        best = np.maximum.accumulate(after[::-1])
+        last = len(after) - 1 - np.searchsorted(best, after - gain)
+        ends = here[last] + length[last] + WIDTH - 1
+        return [(a, b) for a, b in zip(here.tolist(), ends.tolist(), strict=True) if b - a >= LENGTH]
+
+
+def cut(text: bytes, excerpts: list[bytes], percent: int = 80) -> tuple[bytes, int, list[int]]:
+    """``text`` without the passages it shares with ``excerpts``, how many words went, and for which excerpts."""
+    words, where, _ = hash_words([text])
+    passages = Passages(words, percent)
     gone = np.zeros(len(words) + 1, np.int64)
-    for s in starts[np.isin(hashes, unwanted)]:
-        gone[s : s + LENGTH] = 1
+    used = []
+    for i, excerpt in enumerate(excerpts):
+        before = gone.sum()
+        for start, end in passages.find(np.frombuffer(excerpt, "<u4")):
+            gone[start:end] = 1
+        if gone.sum() > before:
+            used.append(i)
     edges = np.diff(gone, prepend=0)
     ends = np.append(where, len(text))
     kept, at = [], 0
     for start, end in zip(ends[edges == 1].tolist(), ends[edges == -1].tolist(), strict=True):
         kept.append(text[at:start])
         at = end
-    return b"".join([*kept, text[at:]]), int(gone.sum())
-
-
-def _rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, counts = [], []
-        for text, unwanted in zip(batch.column("_text"), batch.column("_unwanted"), strict=True):
-            new, n = text.as_py(), 0
-            if unwanted.is_valid and new is not None:
-                new, n = cut(new, unwanted.values.to_numpy().view(np.uint64))
-            texts.append(new)
-            counts.append(n)
-        rest = [i for i, c in enumerate(batch.schema.names) if c not in ("_text", "_unwanted")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in rest), pa.array(texts, pa.binary()), pa.array(counts, pa.int64())],
-            [*(batch.schema.names[i] for i in rest), "_text", "_removed"],
-        )
+    return b"".join([*kept, text[at:]]), int(gone.sum()), used
 
 
-def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Paragraphs that stand in a document with a smaller id too, exactly or nearly.
+def shared_excerpts(docs: DataFrame) -> DataFrame:
+    """For each document, the excerpts of earlier ones (by doc_id) with which it may share a passage.
 
-    Returns ``doc_id``, ``digest`` (the paragraph's hash) and ``first_id`` (the document that
-    keeps it). Rows with one doc_id count as one document, and so do all rows without one, which
-    keep a paragraph only if no other document has it. Repeats within a document don't count.
+    Returns ``doc_id`` and ``excerpts``, an array of ``first_id`` and ``words`` in order of
+    first_id. Rows with one doc_id count as one document, and so do all rows without one, which
+    come last. Repeats within a document don't count.
     """
     source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    units = stored(source.mapInArrow(_units, f"doc_id {id_type}, anchor long, digest long, sketch long"), "paragraphs")
-    classes = units.groupBy("anchor", "digest").agg(
-        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max(F.col("doc_id").isNull()).alias("unnamed"), F.min("sketch").alias("sketch")
-    )
-    shared = classes.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("first_id").alias("x"), F.max("last_id").alias("y"), F.max("unnamed").alias("z")
-    ).where("x < y or (z and x is not null)")
-    classes = stored(classes.join(shared.select("anchor", "n"), "anchor"), "shared_paragraphs")
-
-    sketch = F.hex("sketch")
-    sketch = F.lpad(sketch, 16, "0")
-    bands = [F.xxhash64("anchor", F.lit(k), *(F.substring(sketch, 1 + 2 * i, 2) for i in band)) for k, band in enumerate(_SKETCH_BANDS)]
-    members = classes.where("n > 1").select(F.explode(F.array(*bands)).alias("bucket"), F.col("digest").alias("item")).distinct()
-
-    def load_sets(items: DataFrame) -> DataFrame:
-        found = classes.join(items.withColumnRenamed("item", "digest"), "digest", "left_semi")
-        wanted = found.groupBy(F.col("first_id").alias("_id")).agg(F.collect_set("digest").alias("wanted"))
-        texts = source.join(wanted, source.doc_id.eqNullSafe(wanted["_id"])).select("text", "wanted")
-        return texts.mapInArrow(_wanted_sets, "item long, hashes array<long>").dropDuplicates(["item"])
-
-    found = similar_components(members, load_sets, percent)
-    firsts = classes.groupBy("digest").agg(F.min("first_id").alias("first_id"))
-    if found is not None:
-        linked = firsts.join(found.withColumnRenamed("item", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-        ids = linked.groupBy("component").agg(F.min("first_id").alias("first_id"))
-        firsts = linked.select("digest", "component").join(ids, "component").select("digest", "first_id")
-    return units.select("doc_id", "digest").join(firsts.where("first_id is not null"), "digest").where("not doc_id <=> first_id")
+    rows = stored(source.mapInArrow(_anchor_rows, f"doc_id {id_type}, anchor long"), "anchors")
+    shared = rows.groupBy("anchor").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max(F.col("doc_id").isNull()).alias("unnamed")
+    ).where("first_id < last_id or (unnamed and first_id is not null)")
+    wanted = shared.groupBy("first_id").agg(F.collect_set("anchor").alias("wanted"))
+    texts = source.join(wanted, source.doc_id == wanted.first_id).select("first_id", "text", "wanted")
+    excerpts = texts.mapInArrow(_excerpts, f"first_id {id_type}, anchors array<long>, words binary")
+    excerpts = stored(excerpts.withColumn("excerpt", F.xxhash64("first_id", "words")).dropDuplicates(["excerpt"]), "excerpts")
+    places = excerpts.select("first_id", "excerpt", F.explode("anchors").alias("anchor"))
+    pairs = rows.join(places, "anchor").where("not doc_id <=> first_id").select("doc_id", "excerpt").distinct()
+    found = pairs.join(excerpts.select("excerpt", "first_id", "words"), "excerpt")
+    return found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first_id", "words"))).alias("excerpts"))
 
 
 def cut_repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Remove every passage from all documents but the first (by doc_id) that has it.
 
     Returns the columns of ``docs`` with the new ``text``, and ``removed_words`` and
-    ``duplicate_of``, the documents that keep the passages. Of a passage up to 19 words at either
-    end can stay. Null and empty texts stay as they are.
+    ``duplicate_of``, the earlier documents that have the passages. With a ``percent`` under 80,
+    passages with many changes can be missed. Null and empty texts stay as they are.
     """
-    repeats = repeated_paragraphs(docs, percent)
-    by_doc = repeats.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set("digest").alias("_unwanted"), F.array_sort(F.collect_set("first_id")).alias("_first")
-    )
+    def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, counts, firsts, sizes = [], [], [], [0]
+            column = batch.column("_excerpts")
+            offsets = column.offsets.to_pylist()
+            for row, text in enumerate(batch.column("_text")):
+                new, n, used = text.as_py(), 0, []
+                if column[row].is_valid and new is not None:
+                    new, n, used = cut(new, column[row].values.field("words").to_pylist(), percent)
+                texts.append(new)
+                counts.append(n)
+                firsts += [offsets[row] + i for i in used]
+                sizes.append(len(firsts))
+            ids = column.values.field("first_id").take(pa.array(firsts, pa.int64()))
+            rest = [i for i, c in enumerate(batch.schema.names) if c not in ("_text", "_excerpts")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i) for i in rest), pa.array(texts, pa.binary()), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), ids)],
+                [*(batch.schema.names[i] for i in rest), "_text", "_removed", "_first"],
+            )
+
+    found = shared_excerpts(docs).select(F.col("doc_id").alias("_id"), F.col("excerpts").alias("_excerpts"))
     rest = [c for c in docs.columns if c != "text"]
-    joined = docs.join(by_doc, docs["doc_id"].eqNullSafe(by_doc["_id"]), "left")
-    joined = joined.select(*(F.col(c) for c in rest), "_first", F.col("text").cast("binary").alias("_text"), "_unwanted")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("_text", "_unwanted")]
-    new = joined.mapInArrow(_rewritten, ", ".join([*fields, "_text binary", "_removed long"]))
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
+    joined = joined.select(*(F.col(c) for c in rest), F.col("text").cast("binary").alias("_text"), "_excerpts")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("_text", "_excerpts")]
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    new = joined.mapInArrow(rewritten, ", ".join([*fields, "_text binary", "_removed long", f"_first array<{id_type}>"]))
     texts = F.col("_text").cast("string")
     return new.select(
-        *(texts.alias("text") if c == "text" else F.col(c) for c in docs.columns), F.col("_removed").alias("removed_words"), F.col("_first").alias("duplicate_of")
+        *(texts.alias("text") if c == "text" else F.col(c) for c in docs.columns),
+        F.col("_removed").alias("removed_words"),
+        F.when(F.col("_removed") > 0, F.array_distinct("_first")).alias("duplicate_of"),
     )
 
 

@@ -85,6 +85,20 @@ def test_shared_passages_stay_in_one_document(spark, corpus):
     assert all(rows[i]["text"] == t for i, t in enumerate(texts) if i not in (21, 22, 23))
 
 
+def test_passages_with_changed_words_are_cut_to_their_ends(spark):
+    rng = random.Random(8)
+    passages = [_text(rng, n) for n in (60, 110, 60, 32, 31)]
+    own = [_text(rng, 70) for _ in range(10)]
+    copies = [list(p) for p in passages]
+    copies[0][30] = "changed"
+    copies[1][35] = copies[1][72] = "changed"
+    copies[2].insert(30, "added")
+    texts = [" ".join([*a[:33], *p, *a[33:]]) for a, p in zip(own, passages + copies, strict=True)]
+    rows = {r["doc_id"]: r for r in cut_repeated_passages(_docs(spark, texts)).collect()}
+    assert [rows[i]["removed_words"] for i in range(10)] == [0, 0, 0, 0, 0, 60, 110, 61, 32, 0]
+    assert all(rows[i]["text"].split() == own[i] and rows[i]["duplicate_of"] == [i - 5] for i in range(5, 9))
+
+
 def test_token_files_round_trip(spark, corpus, tmp_path):
     for bits in (3, 11, 16, 17):
         ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype(np.uint32)
