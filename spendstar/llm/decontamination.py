@@ -68,15 +68,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     """Where documents hold text of which at least ``percent`` is that of a benchmark item.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Items of over
-    1,000 words are looked for in parts of that length. Items of under five words, null and empty
+    1,000 words are looked for in parts of equal length, up to 1,000 words each. Items of under five words, null and empty
     texts match nothing. Returns ``doc_id``, ``item_id``, ``first_word`` (from 0), ``n_words`` and
     ``similarity``, a row for each window that matches. Windows are moved to lie within the text.
     """
     whole = benchmark.select("item_id", words_of(F.col("text")).alias("all")).where(F.size("all") >= WIDTH)
-    parts = whole.select("item_id", "all", F.explode(F.sequence(F.lit(1), F.size("all"), F.lit(SEGMENT_WORDS))).alias("at"))
-    parts = parts.select("item_id", F.slice("all", F.col("at"), SEGMENT_WORDS).alias("words")).where(F.size("words") >= WIDTH)
-    items = stored(parts.select("item_id", F.size("words").alias("n_words"), _shingles("words").alias("shingles")), "benchmark_items")
-    each = items.select("item_id", "n_words", F.posexplode("shingles").alias("place", "shingle"))
+    whole = whole.withColumn("n", F.ceil(F.size("all") / SEGMENT_WORDS).cast("int"))
+    parts = whole.select("item_id", "all", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"))
+    parts = parts.select("item_id", F.expr("slice(all, int(k * size(all) div n) + 1, int((k + 1) * size(all) div n - k * size(all) div n))").alias("words"))
+    parts = parts.select("item_id", F.monotonically_increasing_id().alias("part"), F.size("words").alias("n_words"), _shingles("words").alias("shingles"))
+    items = stored(parts, "benchmark_items")
+    each = items.select("item_id", "part", "n_words", F.posexplode("shingles").alias("place", "shingle"))
     places = _small(stored(each.select("shingle", "place", "n_words").distinct(), "benchmark_shingles"))
 
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= WIDTH)
@@ -89,9 +91,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     windows = windows.withColumn("found", _shingles("window"))
 
     shared = each.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
-    weights = each.select("item_id", "n_words", "shingle").distinct().join(shared, "shingle")
-    weights = weights.groupBy("item_id", "n_words").agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"), F.sum("weight").alias("weight"))
-    known = with_fingerprint(items, "shingles").join(weights, ["item_id", "n_words"])
+    weights = each.select("part", "shingle").distinct().join(shared, "shingle")
+    weights = weights.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"), F.sum("weight").alias("weight"))
+    known = with_fingerprint(items, "shingles").join(weights, "part")
     index = known.select("item_id", "n_words", "shingles", "weights", "weight", F.col("fingerprint").alias("item_fingerprint"), _blocks("fingerprint").alias("block"))
     index = _small(stored(index, "benchmark_index"))
 

@@ -205,6 +205,15 @@ def test_benchmark_passages(spark, corpus):
     assert max(rows, key=lambda r: r["similarity"])["first_word"] == 1
 
 
+def test_long_benchmark_items_are_found_by_any_part(spark):
+    rng = random.Random(4)
+    long, longer = _text(rng, 2500), _text(rng, 2010)
+    texts = [" ".join([*_text(rng, 20), *words, *_text(rng, 20)]) for words in (long[833:1666], long, longer[2000:], longer[:1005])]
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(longer))], "item_id long, text string")
+    rows = find_benchmark_passages(_docs(spark, texts), benchmark).where("similarity > 0.999").collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in rows} == {(0, 1, 20), (1, 1, 20), (1, 1, 853), (1, 1, 1686), (3, 2, 20)}
+
+
 def test_operators_take_empty_tables(spark):
     docs = _docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
