@@ -4,8 +4,9 @@ Every five-word shingle of every document is looked up among those of the benchm
 says where in the document an item-sized window could begin; windows without a hit have
 nothing in common with any item. The windows' 64-bit SimHash fingerprints are compared with the
 items' through an index of bit blocks: of fingerprints that differ in at most 18 bits, at least
-one of 19 blocks is equal. The shingles of the pairs found are then compared exactly, each
-weighted by how few items have it. All steps are DataFrame operations.
+one of 19 blocks is equal. The shingles of the pairs found are then compared exactly, both
+plainly and each weighted by how few items have it; the higher similarity counts, so that text
+which many items share is found too. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -100,7 +101,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     candidates = with_fingerprint(windows, "found").withColumn("block", _blocks("fingerprint")).join(index, ["n_words", "block"])
     near = candidates.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
     common = F.aggregate(F.array_intersect("found", "shingles"), F.lit(0.0), lambda total, x: total + F.col("weights")[x])
-    similarity = common / (F.col("weight") + F.size(F.array_except("found", "shingles")))
+    weighted = common / (F.col("weight") + F.size(F.array_except("found", "shingles")))
+    plain = F.size(F.array_intersect("found", "shingles")) / F.size(F.array_union("found", "shingles"))
+    similarity = F.greatest(weighted, plain)
     scored = near.select("doc_id", "item_id", "first_word", "n_words", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= percent / 100 - 1e-9).distinct()
 

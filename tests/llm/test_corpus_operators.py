@@ -214,6 +214,16 @@ def test_long_benchmark_items_are_found_by_any_part(spark):
     assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in rows} == {(0, 1, 20), (1, 1, 20), (1, 1, 853), (1, 1, 1686), (3, 2, 20)}
 
 
+def test_near_copies_of_text_in_several_benchmark_items(spark):
+    rng = random.Random(6)
+    twice, often = _text(rng, 50), _text(rng, 100)
+    items = [(1, twice), (2, twice), *((i, often) for i in range(3, 8))]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    texts = [" ".join([*_text(rng, 20), *t[:25], "changed", *t[26:], *_text(rng, 20)]) for t in (twice, often)]
+    rows = find_benchmark_passages(_docs(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(0, 1), (0, 2), *((1, i) for i in range(3, 8))}
+
+
 def test_operators_take_empty_tables(spark):
     docs = _docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
