@@ -17,7 +17,7 @@ from spendstar.llm.clusters import connected_components
 from spendstar.llm.decontamination import find_benchmark_passages
 from spendstar.llm.exact_search import nearest
 from spendstar.llm.language_model import score_texts
-from spendstar.llm.licences import find_licences
+from spendstar.llm.licences import RULES, SENTENCES, find_licences
 from spendstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from spendstar.llm.packing import pack_documents, plan_sequences
 from spendstar.llm.passages import cut_repeated_passages
@@ -170,6 +170,32 @@ def test_licences_by_sentence_and_rule(spark):
     assert [(r["doc_id"], r["licence"], len(r["sentences"])) for r in rows] == [(0, "Apache-2.0", 3), (1, "MIT", 1)]
 
 
+def test_every_licence_rule_finds_its_text(spark):
+    texts = [" and then ".join(SENTENCES[name] for name in rule) for _, rule in RULES]
+    rows = find_licences(_docs(spark, texts)).select("doc_id", "licence").collect()
+    assert sorted(map(tuple, rows)) == [(i, licence) for i, (licence, _) in enumerate(RULES)]
+
+
+def test_usual_licence_notices(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+    later = "either version {} of the License, or (at your option) any later version."
+    texts = {
+        gnu.format("program", "General Public License") + later.format("2"): "GPL-2.0-or-later",
+        gnu.format("program", "General Public License") + "version 2 of the License.": "GPL-2.0-only",
+        gnu.format("library", "Lesser General Public License") + later.format("2.1"): "LGPL-2.1-or-later",
+        gnu.format("program", "Affero General Public License") + later.format("3"): "AGPL-3.0-or-later",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "made available under the terms of the Eclipse Public License 2.0 which is available at": "EPL-2.0",
+        "// Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "# SPDX-License-Identifier: GPL-2.0+": "GPL-2.0-or-later",
+        "/* SPDX-License-Identifier: GPL-2.0 */": "GPL-2.0-only",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "MIT OR Apache-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    rows = find_licences(_docs(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r["licence"] for r in rows] == list(texts.values())
+
+
 def test_archives_round_trip(spark, tmp_path):
     run = "0b5fd3de-3ab1-4c8e-8c0e-5b2b1f0f9a11"
     nasty = "WARC/1.1\r\nWARC-Warcinfo-ID: <urn:uuid:\r\n\r\nWARC/1.1\r\n\r\n"
