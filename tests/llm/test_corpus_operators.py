@@ -99,6 +99,15 @@ def test_passages_with_changed_words_are_cut_to_their_ends(spark):
     assert all(rows[i]["text"].split() == own[i] and rows[i]["duplicate_of"] == [i - 5] for i in range(5, 9))
 
 
+def test_repeats_are_cut_word_by_word_wherever_they_start(spark):
+    rng = random.Random(9)
+    passages = [_text(rng, n) for n in range(32, 52)]
+    own = [[f"{word}{i}" for word in _text(rng, 40)] for i in range(40)]
+    texts = [" ".join([*a[: i % 40], *passages[i % 20], *a[i % 40 :]]) for i, a in enumerate(own)]
+    rows = {r["doc_id"]: r for r in cut_repeated_passages(_docs(spark, texts)).collect()}
+    assert all(rows[i]["text"] == texts[i] and rows[i + 20]["text"].split() == own[i + 20] for i in range(20))
+
+
 def test_token_files_round_trip(spark, corpus, tmp_path):
     for bits in (3, 11, 16, 17):
         ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype(np.uint32)
