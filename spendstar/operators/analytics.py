@@ -8,6 +8,7 @@ strategy to adaptive execution. Costs stay exact decimals throughout.
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -282,6 +283,32 @@ def campaign_running_spend(fct: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def campaign_spend_spikes(
+    fct: DataFrame, dates: DataFrame, campaigns: DataFrame, days: int = 28, min_days: int = 7, factor: int = 3
+) -> DataFrame:
+    """Campaign days that cost more than ``factor`` times the mean of the campaign's recent spend days.
+
+    Recent are fact rows dated 1 to ``days`` calendar days earlier; there must be ``min_days`` of
+    them. The window is framed by dates, so days without spend take no part. Means are compared as
+    exact products. A campaign has one fact row per calendar day at most, which bounds its window.
+    """
+    rows = _with_dates(fct, dates, "full_date").select(
+        "campaign_sk", "full_date", F.coalesce(F.col("total_ad_cost"), F.lit(0)).cast("decimal(20,2)").alias("day_cost")
+    )
+    recent = Window.partitionBy("campaign_sk").orderBy(F.unix_date("full_date")).rangeBetween(-days, -1)
+    compared = rows.select(
+        "*", F.count(F.lit(1)).over(recent).alias("baseline_days"), F.sum("day_cost").over(recent).cast("decimal(30,2)").alias("baseline_cost")
+    )
+    spikes = compared.where(
+        (F.col("baseline_days") >= min_days)
+        & (F.col("day_cost") > 0)
+        & (F.col("day_cost") * F.col("baseline_days") > factor * F.col("baseline_cost"))
+    )
+    return spikes.join(campaigns.select("campaign_sk", "campaign_name", "platform"), "campaign_sk", "left").select(
+        "campaign_sk", "full_date", "campaign_name", "platform", "day_cost", "baseline_days", "baseline_cost"
+    )
+
+
 def approx_campaign_day_cost_quantiles(fct: DataFrame, platforms: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of daily campaign spend per platform.
 
@@ -312,17 +339,22 @@ def spend_by(
     platforms: DataFrame,
     campaigns: DataFrame,
     by: list[str],
-    where: Column | None = None,
+    where: Column | str | None = None,
     where_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Total spend, records and fact rows grouped by campaign, platform or calendar attributes.
 
-    ``where`` filters the joined rows before grouping; ``where_columns`` names the
-    attributes it reads. Only the dimensions that ``by`` and ``where_columns`` need are
+    ``where`` filters the joined rows before grouping: SQL text, or a column whose attributes
+    ``where_columns`` names. An unknown attribute is an error. Only the dimensions that ``by`` and ``where_columns`` need are
     joined: calendar and platform by broadcast (both bounded), campaigns by key. When the
     filter does not read campaign attributes, the fact is first aggregated to one row per
     campaign and group, so the campaign join moves one row per campaign and group.
     """
+    if isinstance(where, str):
+        attributes = _DATE_ATTRIBUTES + _PLATFORM_ATTRIBUTES + _CAMPAIGN_ATTRIBUTES
+        # A word that only looks like an attribute costs a join, nothing else.
+        where_columns = tuple(a for a in attributes if re.search(rf"\b{a}\b", where, re.IGNORECASE))
+        where = F.expr(where)
     needed = set(by) | set(where_columns)
     unknown = needed - set(_DATE_ATTRIBUTES + _PLATFORM_ATTRIBUTES + _CAMPAIGN_ATTRIBUTES + ("campaign_sk",))
     if unknown:

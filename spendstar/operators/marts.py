@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,6 +24,7 @@ from spendstar.operators.unions import staged_union
 from spendstar.platforms import PLATFORMS, PlatformSpec
 
 CALENDAR_DAYS = 730
+SPEND_TYPE = "decimal(20,2)"
 
 DAILY_KEYS = ("platform", "campaign_id", "ad_date")
 # Row counters of the pre-aggregate; they add up across batches and levels of grouping.
@@ -34,6 +36,19 @@ def _audit(df: DataFrame, as_of: datetime | str | None) -> DataFrame:
     return df.withColumn("dbt_created_at", stamp).withColumn("dbt_updated_at", stamp)
 
 
+def _sync_order() -> Column:
+    """One number that orders rows by ``synced_timestamp``, then ``raw_id``; NULLs come first.
+
+    Unlike a struct of the two, its maximum can be kept in a hash aggregation.
+    """
+    time, raw_id = F.col("synced_timestamp"), F.col("raw_id")
+    seconds = F.unix_date(time.cast("date")).cast("long") * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60
+    # The seconds part is a decimal with the microseconds.
+    micros = seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
+    earliest, ids = F.lit(-(10**18)), F.lit(Decimal(2 * 10**19))
+    return F.coalesce(micros, earliest).cast("decimal(19,0)") * ids + F.coalesce(raw_id, F.lit(-(2**63 - 1))).cast("decimal(19,0)")
+
+
 def daily_campaign_spend(ads: DataFrame) -> DataFrame:
     """One row per (platform, campaign_id, ad_date) of a staged union, NULL dates included.
 
@@ -43,19 +58,22 @@ def daily_campaign_spend(ads: DataFrame) -> DataFrame:
     maximum picks the name on the latest synced row (ties: larger raw_id, then a non-NULL
     and larger name). The counters let data checks over the staged rows read this small
     aggregate instead of parsing the payloads again.
+
+    The raw rows are aggregated by name as well. That keeps text out of the aggregated values,
+    so they are combined by hash; only the few rows per campaign day and name are sorted.
     """
-    latest = F.struct(
-        F.col("synced_timestamp"),
-        F.col("raw_id"),
-        F.col("campaign_name").isNotNull().alias("has_name"),
-        F.col("campaign_name"),
-    )
-    daily = ads.groupBy(*DAILY_KEYS).agg(
+    by_name = ads.groupBy(*DAILY_KEYS, "campaign_name").agg(
         F.sum("ad_cost").alias("total_ad_cost"),
         F.count(F.lit(1)).alias("number_of_records"),
         F.count_if(F.col("ad_cost").isNull()).alias("null_cost_records"),
         F.count_if(F.col("campaign_name").isNull()).alias("null_name_records"),
         F.count_if(F.col("ad_cost") < 0).alias("negative_cost_records"),
+        F.max(_sync_order()).alias("synced"),
+    )
+    latest = F.struct("synced", F.col("campaign_name").isNotNull().alias("has_name"), "campaign_name")
+    daily = by_name.groupBy(*DAILY_KEYS).agg(
+        F.sum("total_ad_cost").cast(SPEND_TYPE).alias("total_ad_cost"),
+        *[F.sum(c).alias(c) for c in DAILY_COUNTERS],
         F.max(latest).alias("latest_name"),
     )
     return daily.withColumn("campaign_sk", surrogate_key("campaign_id", "platform"))

@@ -5,6 +5,8 @@ One output row per raw row, repeats included; nothing is filtered or deduplicate
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,11 @@ def _strict(value: Column, present: Column, message: str) -> Column:
     return F.when(present & value.isNull(), F.raise_error(F.lit(message))).otherwise(value)
 
 
-def normalize(raw: DataFrame, spec: PlatformSpec, strict: bool = False) -> DataFrame:
+def normalize(raw: DataFrame, spec: PlatformSpec, strict: bool = False, further_fields: Mapping[str, str] | None = None) -> DataFrame:
     """Stage one platform's raw rows.
 
+    ``further_fields`` maps more columns to payload fields, which are kept as text.
+
     Lenient (default): a NULL, unparseable or non-object payload, a repeated key, a missing
     field or JSON null, and any value that cannot be read as its type give NULL.
     Strict: a non-NULL payload that is not one JSON object, or a present, non-null value that cannot
@@ -66,6 +70,7 @@ def normalize(raw: DataFrame, spec: PlatformSpec, strict: bool = False) -> DataF
         ad_cost.alias("ad_cost"),
         ad_date.alias("ad_date"),
         F.lit(spec.name).alias("platform"),
+        *[field_text(v, field).alias(column) for column, field in (further_fields or {}).items()],
     )
 
 

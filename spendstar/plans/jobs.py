@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendstar.operators import analytics as A
 from spendstar.operators import checks as C
+from spendstar.operators import currency, initiatives
 from spendstar.operators import history as H
 from spendstar.operators import monitoring as M
 from spendstar.operators import suite as S
 from spendstar.operators.marts import daily_campaign_spend, dim_dates
 from spendstar.operators.unions import int_all_campaign_costs
 from spendstar.plans import build as B
+from spendstar.plans import catalog, published
 from spendstar.plans.context import BUILD_AS_OF, CHECKED_AT, load_inputs, load_marts
 from spendstar.plans.incremental import run_incremental
 from spendstar.sources.tables import publish_view, work_dir, write_table
@@ -206,6 +208,32 @@ def campaign_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.campaign_running_spend(m.fct_campaign_performance, m.dim_dates)
 
 
+def campaign_spend_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign days that cost over three times the mean of the campaign's last four weeks."""
+    m = load_marts(spark, source_dir)
+    return A.campaign_spend_spikes(m.fct_campaign_performance, m.dim_dates, m.dim_campaigns)
+
+
+def cross_platform_campaign_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend of campaigns that share a name, on each platform and in all."""
+    return initiatives.cross_platform_campaign_spend(spend_by_campaign(spark, source_dir))
+
+
+def spend_by(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend by campaign name on weekends and weekdays, answered from marts published from the source."""
+    build_marts(spark, source_dir)
+    return published.spend_by(spark, MARTS_DATABASE, ["campaign_name", "is_weekend"])
+
+
+def fct_campaign_performance_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The spend fact with costs in other currencies converted to dollars at the rate of their day."""
+    inputs = load_inputs(spark, source_dir)
+    m = load_marts(spark, source_dir, inputs=inputs)
+    rates = spark.read.parquet(f"{source_dir.rstrip('/')}/exchange_rates.parquet")
+    fact = currency.fct_campaign_performance_usd(inputs.raws, rates, m.dim_dates, m.dim_platforms)
+    return _replace_table(fact, MARTS_DATABASE, "fct_campaign_performance_usd", "campaign_sk", "date_sk")
+
+
 def approx_campaign_day_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of daily campaign spend per platform."""
     m = load_marts(spark, source_dir)
@@ -387,6 +415,10 @@ def campaign_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 MARTS_DATABASE = "spend_marts"
 LANDING_DATABASE = "spend_landing"
+CLEAN_DATABASE = "spend_clean"
+# Where the catalog build finds the loader's tables, and where it publishes.
+CATALOG_SOURCE = "raw_marketing"
+CATALOG_TARGET = "analytics_dev"
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,6 +441,17 @@ def land_raw_ads(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.land_raw_ads(spark, load_inputs(spark, source_dir).raws, LANDING_DATABASE)
 
 
+def deduplicate_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the raw tables with one row per loader id, and the superseded deliveries apart."""
+    return B.deduplicate_raw_tables(spark, load_inputs(spark, source_dir).raws, CLEAN_DATABASE)
+
+
+def build_marts_in_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily build over catalog tables; one row per relation as a later session finds it."""
+    catalog.register_raw_tables(spark, source_dir, CATALOG_SOURCE)
+    return catalog.build_marts_in_catalog(spark, CATALOG_SOURCE, CATALOG_TARGET, BUILD_AS_OF)
+
+
 # -- incremental and streaming upkeep --------------------------------------------------
 
 

@@ -21,7 +21,7 @@ def _valid_object(col: str) -> str:
     )
 
 
-def _staging_cte(spec: PlatformSpec) -> str:
+def _staging_cte(spec: PlatformSpec, name: str | None = None, further: str = "") -> str:
     def text(field: str) -> str:
         return f"json_extract_string(p, '$.\"{field}\"')"
 
@@ -33,14 +33,14 @@ def _staging_cte(spec: PlatformSpec) -> str:
             f"ELSE {text(spec.id_field)} END"
         )
     date_text = text(spec.date_field)
-    return f"""{spec.staging_view} AS (
+    return f"""{name or spec.staging_view} AS (
     SELECT id AS raw_id, synced_timestamp,
         {campaign_id} AS campaign_id,
         {text(spec.name_field)} AS campaign_name,
         TRY_CAST({text(spec.cost_field)} AS DECIMAL(10,2)) AS ad_cost,
         CASE WHEN regexp_full_match({date_text}, '{DATE_PATTERN}')
              THEN CAST(TRY_STRPTIME(substr({date_text}, 1, 10), '%Y-%m-%d') AS DATE) END AS ad_date,
-        '{spec.name}' AS platform
+        '{spec.name}' AS platform{further}
     FROM (SELECT id, synced_timestamp, {_valid_object("raw_payload")} AS p FROM {spec.raw_table})
 )"""
 
@@ -636,3 +636,54 @@ QUALITY_REPORT_SQL = _select(
     + "\nUNION ALL\n".join(_quality_rows())
     + ")",
 )
+
+FCT_CAMPAIGN_PERFORMANCE_USD_SQL = _select(
+    MART_CTES
+    + ",\n"
+    + ",\n".join(
+        _staging_cte(s, f"{s.staging_view}_declared", ", coalesce(json_extract_string(p, '$.currency'), 'USD') AS currency") for s in PLATFORMS
+    )
+    + f""",
+declared AS (
+    {" UNION ALL ".join(f"SELECT CAST(campaign_id AS VARCHAR) AS campaign_id, platform, ad_date, ad_cost, currency FROM {s.staging_view}_declared" for s in PLATFORMS)}
+),
+rates AS (
+    SELECT currency, rate_date, arg_max(usd_rate, (published_at, rate_id)) AS usd_rate
+    FROM exchange_rates WHERE usd_rate > 0 GROUP BY 1, 2
+),
+priced AS (
+    SELECT a.*, CASE WHEN a.currency = 'USD' THEN a.ad_cost ELSE round(a.ad_cost * r.usd_rate, 2) END AS usd_cost
+    FROM declared a ASOF LEFT JOIN rates r ON a.currency = r.currency AND a.ad_date >= r.rate_date
+)""",
+    f"""SELECT md5(coalesce(campaign_id, '{NULL_KEY_PART}') || '-' || platform) AS campaign_sk, date_sk, platform_sk,
+    CAST(sum(usd_cost) AS DECIMAL(30,2)) AS total_ad_cost_usd, count(*) AS number_of_records,
+    count(*) FILTER (ad_cost IS NOT NULL AND usd_cost IS NULL) AS unconverted_records
+FROM priced JOIN dim_dates ON ad_date = full_date LEFT JOIN dim_platforms ON platform = platform_name
+GROUP BY 1, 2, 3""",
+)
+
+DEDUPLICATE_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s.raw_table}' AS source_table, id, synced_timestamp, raw_payload, count(*) OVER (PARTITION BY id) AS deliveries
+FROM {s.raw_table}
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY synced_timestamp DESC, raw_payload DESC NULLS LAST) = 1"""
+    for s in PLATFORMS
+)
+
+CAMPAIGN_SPEND_SPIKES_SQL = _select(
+    MART_CTES,
+    """SELECT campaign_sk, full_date, campaign_name, platform, day_cost, baseline_days, baseline_cost
+FROM (
+    SELECT campaign_sk, full_date, CAST(coalesce(total_ad_cost, 0) AS DECIMAL(20,2)) AS day_cost,
+        count(*) OVER recent AS baseline_days, CAST(sum(coalesce(total_ad_cost, 0)) OVER recent AS DECIMAL(30,2)) AS baseline_cost
+    FROM fct_campaign_performance JOIN dim_dates USING (date_sk)
+    WINDOW recent AS (PARTITION BY campaign_sk ORDER BY full_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+) LEFT JOIN dim_campaigns USING (campaign_sk)
+WHERE baseline_days >= 7 AND day_cost > 0 AND day_cost * baseline_days > 3 * baseline_cost""",
+)
+
+SPEND_BY_SQL = _select(
+    MART_CTES,
+    """SELECT campaign_name, is_weekend, CAST(sum(total_ad_cost) AS DECIMAL(30,2)) AS total_ad_cost,
+    CAST(sum(number_of_records) AS BIGINT) AS number_of_records
+FROM fct_campaign_performance JOIN dim_dates USING (date_sk) LEFT JOIN dim_campaigns USING (campaign_sk) GROUP BY 1, 2""",
+)

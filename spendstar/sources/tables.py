@@ -41,6 +41,11 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{warehouse}/{database}.db/{table}" if database else f"{warehouse}/{table}"
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Stored table ``name``, also when this application's catalog does not know it yet."""
+    return spark.table(name) if table_exists(spark, name) else spark.read.parquet(table_location(spark, name))
+
+
 def write_table(df: DataFrame, name: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace table ``name`` in full with ``df`` and return a reader of the stored table.
 

@@ -78,14 +78,17 @@ CASES = {
     "streaming_raw_quarantine": (jobs.streaming_raw_quarantine, R.STREAMING_RAW_QUARANTINE_SQL),
     "build_marts": (jobs.build_marts, R.BUILD_MARTS_SQL),
     "quality_report": (jobs.quality_report, R.QUALITY_REPORT_SQL),
+    "fct_campaign_performance_usd": (jobs.fct_campaign_performance_usd, R.FCT_CAMPAIGN_PERFORMANCE_USD_SQL),
+    "deduplicate_raw_tables": (jobs.deduplicate_raw_tables, R.DEDUPLICATE_RAW_TABLES_SQL),
+    "campaign_spend_spikes": (jobs.campaign_spend_spikes, R.CAMPAIGN_SPEND_SPIKES_SQL),
+    "spend_by": (jobs.spend_by, R.SPEND_BY_SQL),
 }
 
 
 def _duck(scale: str):
     con = duckdb.connect()
-    for spec in PLATFORMS:
-        path = f"{data_dir(scale)}/{spec.raw_table}.parquet"
-        con.execute(f"CREATE VIEW {spec.raw_table} AS SELECT * FROM read_parquet('{path}')")
+    for table in (*[s.raw_table for s in PLATFORMS], "exchange_rates"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir(scale)}/{table}.parquet')")
     return con
 
 
