@@ -2,27 +2,30 @@
 
 Raw rows are taken in batches by ``synced_timestamp``. A state table at campaign-day
 grain (the pre-aggregate the full build uses, over every row landed so far) is merged
-with each batch's pre-aggregate, re-summing only the campaign days the batch touches
-(:func:`merge_campaign_days`); the dimension, calendar and fact are then republished
+with each batch's pre-aggregate; the dimension, calendar and fact are then republished
 from it. Because sums and record counts add across batches, and the latest name is a
 maximum, the result after any sequence of batches equals a full build over the same
 rows.
 
-Durability: each merged state is written to a new folder under ``state_dir``, and only
-then is a progress record (version, last sync point, state folder) committed to the
-progress log. A run that stops part-way leaves its uncommitted folder unreferenced; the
-next run resumes from the last committed sync point, so no row is lost or counted twice.
+The state is kept by month (see :mod:`spendstar.sources.versions`). A batch reads and
+rewrites only the months that it touches, and one record then switches to the new folders
+and says how far each raw table was read. A run that stops part-way leaves folders that
+nothing refers to, and the next run resumes after the last complete batch.
+
+Each raw row is counted once. Rows of the last instant read are remembered, since more may
+land with the same time. If rows before it have changed, because the table was replaced or
+rows came late, the next run starts over with all of them.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from spendstar.functions.clock import as_of_timestamp, as_of_timestamp_ntz
 from spendstar.operators.marts import (
@@ -36,10 +39,35 @@ from spendstar.operators.marts import (
 )
 from spendstar.operators.unions import staged_union
 from spendstar.platforms import PLATFORMS
-from spendstar.sources.tables import read_log, table_exists, write_table
-
-# Sync points are kept as JSON text, an ISO time per table: JSON timestamps would drop the microseconds.
-PROGRESS_SCHEMA = "version bigint, synced_through string, state_path string, committed_at string"
+from spendstar.sources.raw import check_raw_schema
+from spendstar.sources.tables import table_exists, write_table
+from spendstar.sources.versions import VersionedTables, month_of
+
+STATE = "campaign_days"
+LAST_ROWS = "rows_of_the_last_instant"
+PUBLISHED_TABLES = ("dim_campaigns", "dim_dates", "fct_campaign_performance")
+# The table property that says which state a published table was made from.
+STATE_PROPERTY = "spendstar.state"
+
+
+def _with_text(raw: DataFrame, name: str) -> DataFrame:
+    """The envelope with its payload as text, so that rows can be compared."""
+    raw = check_raw_schema(raw, name)
+    if isinstance(raw.schema["raw_payload"].dataType, VariantType):
+        return raw.withColumn("raw_payload", F.to_json("raw_payload"))
+    return raw
+
+
+def _readings(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
+    """For each table with rows: how many, a sum over their ids and times, and the newest time."""
+    if not tables:
+        return {}
+    envelopes = [df.select(F.lit(name).alias("name"), "id", "synced_timestamp") for name, df in tables.items()]
+    number = F.pmod(F.xxhash64("id", "synced_timestamp"), F.lit(1_000_003))
+    found = reduce(DataFrame.unionByName, envelopes).groupBy("name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(number).alias("sum"), F.max("synced_timestamp").alias("through")
+    )
+    return {r["name"]: {"rows": r["rows"], "sum": r["sum"], "through": r["through"].isoformat()} for r in found.collect()}
 
 
 class IncrementalMarts:
@@ -47,73 +75,81 @@ class IncrementalMarts:
 
     def __init__(self, spark: SparkSession, state_dir: str, database: str | None = None, days: int = CALENDAR_DAYS):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
+        self.store = VersionedTables(spark, state_dir)
         self.database = database
         self.days = days
-        self._committed = None  # the last progress record this object read or wrote
-
-    # -- progress log ---------------------------------------------------------------------
-
-    @property
-    def _progress_dir(self) -> str:
-        return f"{self.state_dir}/_progress"
+        self._start_over = False
 
-    def progress(self):
-        """The last committed progress record, or None before the first batch.
-
-        Read from the progress log once; afterwards this object, the log's writer, keeps
-        it current.
-        """
-        if self._committed is None:
-            log = read_log(self.spark, PROGRESS_SCHEMA, self._progress_dir)
-            if log is None:
-                return None
-            rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-            self._committed = rows[0] if rows else None
-        return self._committed
+    def progress(self) -> dict | None:
+        """The ``version`` of the state and what was ``read`` of each raw table, or None before the first batch."""
+        version = self.store.latest()
+        return None if version is None else {"version": version, **self.store.notes()}
 
     def state(self) -> DataFrame | None:
         """The committed campaign-day state, or None before the first batch."""
-        p = self.progress()
-        return self.spark.read.parquet(p["state_path"]) if p else None
+        return self.store.read(STATE) if self.progress() else None
 
     # -- one batch --------------------------------------------------------------------------
 
+    def check_sources(self, raws: Mapping[str, DataFrame]) -> bool:
+        """Whether the rows counted so far are still those of the raw tables; if not, the next batch starts over.
+
+        Reads the ids and times of all rows, no payloads.
+        """
+        read = (self.progress() or {"read": {}})["read"]
+        counted = {n: raws[n].where(F.col("synced_timestamp") <= self._moment(seen)) for n, seen in read.items() if n in raws}
+        self._start_over = _readings(counted) != read
+        return not self._start_over
+
+    @staticmethod
+    def _moment(seen: Mapping):
+        return as_of_timestamp_ntz(datetime.fromisoformat(seen["through"]))
+
     def apply(self, raws: Mapping[str, DataFrame], through: datetime | str) -> bool:
-        """Merge raw rows landed after their table's last sync point and up to ``through``.
+        """Merge raw rows that were not counted yet and landed up to ``through``.
 
-        A table's sync point is the newest landing merged from it, so rows of a loader that
-        lags behind the others are taken when they come. Returns False (and changes nothing)
-        when no table has new rows. The raw filter is on the envelope's ``synced_timestamp``
-        and reaches the Parquet scan.
+        Each table is read on from its own newest row, so a loader may lag behind the others.
+        Returns False (and changes nothing) when no table has new rows. The filter on
+        ``synced_timestamp`` reaches the Parquet scan.
         """
-        p = self.progress()
-        upper = as_of_timestamp_ntz(through)
-        synced = json.loads(p["synced_through"]) if p else {}
-        batch, newest = {}, {}
+        progress = None if self._start_over else self.progress()
+        read = dict(progress["read"]) if progress else {}
+        upper = F.col("synced_timestamp") <= as_of_timestamp_ntz(through)
+        raws = {name: _with_text(df, name) for name, df in raws.items()}
+        batch = {}
         for name, df in raws.items():
-            window = F.col("synced_timestamp") <= upper
-            if name in synced:
-                window = window & (F.col("synced_timestamp") > as_of_timestamp_ntz(datetime.fromisoformat(synced[name])))
-            batch[name] = df.where(window)
-            landed = batch[name].agg(F.max("synced_timestamp")).first()[0]
-            if landed is not None:
-                newest[name] = landed.isoformat()
-        if not newest:
+            batch[name] = df.where(upper)
+            if name in read:
+                at = self._moment(read[name])
+                counted = self.store.read(LAST_ROWS).where(F.col("source_table") == name).select(df.columns)
+                same_time = df.where(upper & (F.col("synced_timestamp") == at)).exceptAll(counted)
+                batch[name] = df.where(upper & (F.col("synced_timestamp") > at)).unionByName(same_time)
+        new = _readings(batch)
+        if not new:
             return False
+        for name, found in new.items():
+            seen = read.get(name, {"rows": 0, "sum": 0})
+            read[name] = {**found, "rows": seen["rows"] + found["rows"], "sum": seen["sum"] + found["sum"]}
+
         stamp = as_of_timestamp(through)
-        delta = daily_campaign_spend(staged_union(*stage_all(batch, PLATFORMS).values())).select(
-            "*", stamp.alias("first_loaded_at"), stamp.alias("last_changed_at")
-        )
-        previous = self.state()
-        merged = delta if previous is None else merge_campaign_days(previous, delta)
-        version = (p["version"] if p else 0) + 1
-        path = f"{self.state_dir}/state/v{version:010d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(path)
-        record = [(version, json.dumps({**synced, **newest}), path, datetime.now(timezone.utc).isoformat())]
-        committed = self.spark.createDataFrame(record, PROGRESS_SCHEMA)
-        committed.coalesce(1).write.mode("append").json(self._progress_dir)
-        self._committed = Row(**dict(zip(committed.columns, record[0])))
+        delta = daily_campaign_spend(staged_union(*stage_all(batch, PLATFORMS).values()))
+        delta = delta.select("*", stamp.alias("first_loaded_at"), stamp.alias("last_changed_at"), month_of(F.col("ad_date")).alias("month"))
+        written = self.store.write(STATE, delta, "month")
+        months = list(written["parts"])
+        if set(months) & set(self.store.parts(STATE) if progress else ()):
+            merged = merge_campaign_days(self.store.read(STATE, parts=months), self.store.read_written(written))
+            written = self.store.write(STATE, merged.withColumn("month", month_of(F.col("ad_date"))), "month")
+        last = [
+            df.where(upper & (F.col("synced_timestamp") == self._moment(read[name]))).select(F.lit(name).alias("source_table"), "*")
+            for name, df in raws.items()
+            if name in read
+        ]
+        tables = {
+            STATE: self.store.with_parts(STATE, written, months) if progress else written,
+            LAST_ROWS: self.store.write(LAST_ROWS, reduce(DataFrame.unionByName, last)),
+        }
+        self.store.commit(tables, {"read": read})
+        self._start_over = False
         return True
 
     # -- publishing -------------------------------------------------------------------------
@@ -151,6 +187,9 @@ class IncrementalMarts:
             F.col("first_loaded_at").alias("dbt_created_at"), F.col("last_changed_at").alias("dbt_updated_at"),
         )
 
+    def _published_as(self) -> str:
+        return f"{self.store.root} version {self.store.latest()}"
+
     def publish(self, as_of: datetime | str | None = None) -> dict[str, DataFrame]:
         """Replace dim_campaigns, dim_dates and fct_campaign_performance from the committed state."""
         if self.database:
@@ -158,15 +197,20 @@ class IncrementalMarts:
         campaigns = write_table(self.dim_campaigns(), self._name("dim_campaigns"), ("campaign_sk",))
         dates = write_table(self.dim_dates(as_of), self._name("dim_dates"), ("full_date",))
         fact = write_table(self.fct_campaign_performance(dates), self._name("fct_campaign_performance"), ("campaign_sk", "date_sk"))
-        done = self.spark.createDataFrame([(self.progress()["version"],)], "version bigint")
-        done.coalesce(1).write.mode("append").json(f"{self.state_dir}/_published")
-        return {"dim_campaigns": campaigns, "dim_dates": dates, "fct_campaign_performance": fact}
+        for table in PUBLISHED_TABLES:
+            self.spark.sql(f"ALTER TABLE {self._name(table)} SET TBLPROPERTIES ('{STATE_PROPERTY}' = '{self._published_as()}')")
+        return dict(zip(PUBLISHED_TABLES, (campaigns, dates, fact), strict=True))
 
     def is_published(self) -> bool:
-        """Whether the stored tables hold the committed state."""
-        log = read_log(self.spark, "version bigint", f"{self.state_dir}/_published")
-        version = log.agg(F.max("version")).first()[0] if log is not None else None
-        return version == self.progress()["version"] and table_exists(self.spark, self._name("fct_campaign_performance"))
+        """Whether the stored tables, which other jobs may replace too, hold the committed state."""
+
+        def made_from(table: str) -> str | None:
+            if not table_exists(self.spark, self._name(table)):
+                return None
+            found = self.spark.sql(f"SHOW TBLPROPERTIES {self._name(table)}").where(F.col("key") == STATE_PROPERTY).first()
+            return found["value"] if found else None
+
+        return all(made_from(t) == self._published_as() for t in PUBLISHED_TABLES)
 
 
 _SUMS = ("total_ad_cost", *DAILY_COUNTERS)
@@ -227,6 +271,7 @@ def run_incremental(
     don't hold the committed state, so also if an earlier run stopped before that.
     """
     marts = IncrementalMarts(spark, state_dir, database)
+    marts.check_sources(raws)
     points = sync_boundaries(raws, batches)
     for point in points:
         marts.apply(raws, point)

@@ -8,7 +8,7 @@ builds what it needs with :mod:`spendstar.operators`, and returns a DataFrame.
 from __future__ import annotations
 
 import hashlib
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +21,11 @@ from spendstar.operators import suite as S
 from spendstar.operators.marts import daily_campaign_spend, dim_dates
 from spendstar.operators.unions import int_all_campaign_costs
 from spendstar.plans import build as B
-from spendstar.plans import catalog, published
+from spendstar.plans import catalog, published, versions
 from spendstar.plans.context import BUILD_AS_OF, CHECKED_AT, load_inputs, load_marts
 from spendstar.plans.incremental import run_incremental
 from spendstar.sources.tables import publish_view, work_dir, write_table
+from spendstar.sources.versions import VersionedTables
 from spendstar.streaming import jobs as streaming
 
 
@@ -452,11 +453,28 @@ def build_marts_in_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.build_marts_in_catalog(spark, CATALOG_SOURCE, CATALOG_TARGET, BUILD_AS_OF)
 
 
+def publish_marts_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the builds of two successive days as versions, and list what the second changed in the fact."""
+    store = VersionedTables(spark, _state_dir(spark, "marts_versions", source_dir))
+    raws = load_inputs(spark, source_dir).raws
+    before, after = (versions.publish_marts(store, raws, day) for day in (BUILD_AS_OF - timedelta(days=1), BUILD_AS_OF))
+    return versions.changed_spend(store.read(versions.FACT, before), store.read(versions.FACT, after))
+
+
+def backfill_fact_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact published in mid-2025, with two months rebuilt from all that has landed since."""
+    store = VersionedTables(spark, _state_dir(spark, "backfilled_marts", source_dir))
+    raws = load_inputs(spark, source_dir).raws
+    versions.publish_marts(store, raws, datetime(2025, 7, 1))
+    fact = versions.backfill_months(store, raws, ["2024-11", "2025-03"], BUILD_AS_OF)
+    return fact.select(*versions.FACT_KEYS, "total_ad_cost", "number_of_records")
+
+
 # -- incremental and streaming upkeep --------------------------------------------------
 
 
 def _incremental(spark: SparkSession, source_dir: str):
-    return run_incremental(spark, load_inputs(spark, source_dir).raws, _state_dir(spark, "incremental_state", source_dir), 6, MARTS_DATABASE)
+    return run_incremental(spark, load_inputs(spark, source_dir).raws, _state_dir(spark, "incremental_state", source_dir), 3, MARTS_DATABASE)
 
 
 def incremental_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

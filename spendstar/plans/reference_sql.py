@@ -687,3 +687,26 @@ SPEND_BY_SQL = _select(
     CAST(sum(number_of_records) AS BIGINT) AS number_of_records
 FROM fct_campaign_performance JOIN dim_dates USING (date_sk) LEFT JOIN dim_campaigns USING (campaign_sk) GROUP BY 1, 2""",
 )
+
+
+def _fact_landed_before(moment: str) -> str:
+    """The fact of a build from the raw rows that landed before ``moment``, as a subquery."""
+    ctes = MART_CTES
+    for spec in PLATFORMS:
+        ctes = ctes.replace(f"FROM {spec.raw_table})", f"FROM {spec.raw_table} WHERE synced_timestamp < TIMESTAMP '{moment}')")
+    return f"(WITH {ctes} SELECT f.*, strftime(full_date, '%Y-%m') AS month FROM fct_campaign_performance f JOIN dim_dates USING (date_sk))"
+
+
+PUBLISH_MARTS_VERSION_SQL = f"""SELECT campaign_sk, date_sk, platform_sk,
+    CASE WHEN o.number_of_records IS NULL THEN 'added' WHEN n.number_of_records IS NULL THEN 'removed' ELSE 'restated' END AS change,
+    o.total_ad_cost AS old_cost, n.total_ad_cost AS new_cost,
+    CAST(coalesce(n.total_ad_cost, 0) - coalesce(o.total_ad_cost, 0) AS DECIMAL(30,2)) AS cost_change,
+    o.number_of_records AS old_records, n.number_of_records AS new_records
+FROM {_fact_landed_before("2026-01-01")} o FULL JOIN {_fact_landed_before("2026-01-02")} n USING (campaign_sk, date_sk, platform_sk)
+WHERE o.total_ad_cost IS DISTINCT FROM n.total_ad_cost OR o.number_of_records IS DISTINCT FROM n.number_of_records"""
+
+BACKFILL_FACT_MONTHS_SQL = f"""SELECT campaign_sk, date_sk, platform_sk, total_ad_cost, number_of_records
+FROM {_fact_landed_before("2025-07-01")} WHERE month NOT IN ('2024-11', '2025-03')
+UNION ALL
+SELECT campaign_sk, date_sk, platform_sk, total_ad_cost, number_of_records
+FROM {_fact_landed_before("9999-01-01")} WHERE month IN ('2024-11', '2025-03')"""

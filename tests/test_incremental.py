@@ -64,5 +64,48 @@ def test_rows_of_a_lagging_loader_are_counted_and_a_stopped_run_is_published(spa
     run_incremental(spark, raw_frames(spark, late), state_dir, batches=2, database="lagging_test")
     assert spark.table("lagging_test.fct_campaign_performance").count() == 17
     rest = [r for r in rows["raw_tiktok_ads"] if r[1] > rows["raw_tiktok_ads"][0][1]]
-    run_incremental(spark, raw_frames(spark, {**rows, "raw_tiktok_ads": rest}), state_dir, batches=2, database="lagging_test")
+    landed = late["raw_tiktok_ads"] + rest
+    run_incremental(spark, raw_frames(spark, {**rows, "raw_tiktok_ads": landed}), state_dir, batches=2, database="lagging_test")
     assert spark.table("lagging_test.fct_campaign_performance").count() == 17 + len(rest)
+
+
+def _spend(spark, database: str) -> int:
+    return spark.table(f"{database}.fct_campaign_performance").agg({"number_of_records": "sum"}).first()[0]
+
+
+def test_rows_that_land_with_the_last_sync_time_are_counted_once(spark):
+    rows = golden_rows()
+    # All rows landed at one time, and each was delivered twice.
+    same_time = {t: [(i, datetime(2023, 10, 2), p) for i, _, p in r] * 2 for t, r in rows.items()}
+    state_dir = tempfile.mkdtemp(prefix="incremental-")
+    for n in (5, 9, 9, 16):
+        landed = {t: r[:n] for t, r in same_time.items()}
+        run_incremental(spark, raw_frames(spark, landed), state_dir, batches=2, database="same_time_test")
+        assert _spend(spark, "same_time_test") == 3 * n
+
+
+def test_a_replaced_source_is_read_again(spark):
+    rows, state_dir = golden_rows(), tempfile.mkdtemp(prefix="incremental-")
+    run_incremental(spark, raw_frames(spark, rows), state_dir, batches=2, database="replaced_test")
+    for replaced in ({**rows, "raw_google_ads": rows["raw_google_ads"][:3]}, {t: r[2:6] for t, r in rows.items()}, rows):
+        run_incremental(spark, raw_frames(spark, replaced), state_dir, batches=2, database="replaced_test")
+        assert _spend(spark, "replaced_test") == sum(map(len, replaced.values()))
+
+
+def test_sources_that_share_tables_replace_each_other(spark):
+    rows = golden_rows()
+    other = {t: r[:2] for t, r in rows.items()}
+    dirs = [tempfile.mkdtemp(prefix="incremental-") for _ in range(2)]
+    for source, state_dir in ((rows, dirs[0]), (other, dirs[1]), (rows, dirs[0])):
+        run_incremental(spark, raw_frames(spark, source), state_dir, batches=2, database="shared_test")
+        assert _spend(spark, "shared_test") == sum(map(len, source.values()))
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark):
+    raws = read_raw_tables(spark, data_dir("odd"))
+    marts = IncrementalMarts(spark, tempfile.mkdtemp(prefix="incremental-"))
+    marts.apply(raws, datetime(2025, 6, 1, tzinfo=timezone.utc))
+    before = marts.store.parts("campaign_days")
+    marts.apply(raws, datetime(2025, 6, 3, tzinfo=timezone.utc))
+    after = marts.store.parts("campaign_days")
+    assert after["2025-06"] != before.get("2025-06") and after["2024-02"] == before["2024-02"]

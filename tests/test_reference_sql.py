@@ -82,6 +82,8 @@ CASES = {
     "deduplicate_raw_tables": (jobs.deduplicate_raw_tables, R.DEDUPLICATE_RAW_TABLES_SQL),
     "campaign_spend_spikes": (jobs.campaign_spend_spikes, R.CAMPAIGN_SPEND_SPIKES_SQL),
     "spend_by": (jobs.spend_by, R.SPEND_BY_SQL),
+    "publish_marts_version": (jobs.publish_marts_version, R.PUBLISH_MARTS_VERSION_SQL),
+    "backfill_fact_months": (jobs.backfill_fact_months, R.BACKFILL_FACT_MONTHS_SQL),
 }
 
 
