@@ -123,7 +123,6 @@ def test_token_files_round_trip(spark, corpus, tmp_path):
 
 def test_encoding_by_word_equals_encoding_whole_texts():
     whole, by_word, rng = Tokenizer.from_file(default_vocabulary()), Encoder(default_vocabulary()), random.Random(1)
-    whole.encode_special_tokens = True
     letters = [*"ab Z1.,'!? \n\t_-\u00e9\u0301\u00bd\u5b57\u00a0\u3000\x1c\x85<|>s", "  ", "'s", "<|endoftext|>", ". "]
     for _ in range(3000):
         text = "".join(rng.choice(letters) for _ in range(rng.randint(0, 14)))
