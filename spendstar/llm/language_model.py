@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spendstar.llm.store import stored
 from spendstar.llm.words import hash_words, mix
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 LEAST_BLOCKS = 12
 _END = np.uint64(0x5851F42D4C957F2D)
 _ONE = np.uint64(1)
@@ -41,24 +41,31 @@ class BlockCounts:
     def __init__(self, texts: list[bytes | None], train: np.ndarray):
         words, _, borders = hash_words(texts)
         tokens = np.insert(words, borders[1:], _END)
+        del words
         self.ends = borders[1:] + np.arange(1, len(texts) + 1)
         self.starts = np.append(0, self.ends[:-1]).astype(np.int64)
         before = np.roll(tokens, 1)
         before[self.starts] = _END
-        word, pair = mix(tokens) & ~_ONE, mix(mix(before) + tokens) | _ONE
-        distinct, self.word = np.unique(word, return_inverse=True)
-        pairs, self.pair = np.unique(pair, return_inverse=True)
-        self.before = np.roll(self.word, 1)
-        self.before[self.starts] = self.word[self.ends - 1]
+        pairs, self.pair = self._distinct(mix(mix(before) + tokens) | _ONE)
+        del before
+        distinct, self.word = self._distinct(mix(tokens) & ~_ONE)
+        del tokens
         self.keys = np.concatenate([distinct, pairs])
         self.pair += len(distinct)
         order = np.argsort(self.keys)
-        self.keys, place = self.keys[order], np.empty(len(order), np.int64)
+        self.keys, place = self.keys[order], np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
-        self.word, self.before, self.pair = place[self.word], place[self.before], place[self.pair]
+        self.word, self.pair = place[self.word], place[self.pair]
+        self.before = np.roll(self.word, 1)
+        self.before[self.starts] = self.word[self.ends - 1]
         self.train = np.repeat(train, self.ends - self.starts)
-        both = np.concatenate([self.word[self.train], self.pair[self.train]])
-        self.counts = np.bincount(both, minlength=len(self.keys))
+        self.counts = sum(np.bincount(part[self.train], minlength=len(self.keys)) for part in (self.word, self.pair))
+
+    @staticmethod
+    def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes, sorted, and each one's place among them as a 32-bit number."""
+        found, place = np.unique(hashes, return_inverse=True)
+        return found, place.astype(np.int32)
 
     def shares(self, totals: np.ndarray, tokens: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token its context's count, its share among what follows that, and among all tokens."""
