@@ -490,14 +490,14 @@ def incremental_dim_campaigns_upsert(spark: SparkSession, source_dir: str) -> Da
 
 def streaming_platform_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend per platform and spend date maintained by a streaming query over the raw tables."""
-    base = _state_dir(spark, "platform_daily_spend_stream", source_dir)
+    base = streaming.run_folder(spark, source_dir, _state_dir(spark, "platform_daily_spend_stream", source_dir))
     streaming.start_platform_daily_spend(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return streaming.read_platform_daily_spend(spark, f"{base}/sink")
 
 
 def streaming_raw_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unreadable raw rows routed by a streaming query to a quarantine table."""
-    base = _state_dir(spark, "raw_quarantine_stream", source_dir)
+    base = streaming.run_folder(spark, source_dir, _state_dir(spark, "raw_quarantine_stream", source_dir))
     streaming.start_raw_quarantine(spark, source_dir, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
     return streaming.read_raw_quarantine(spark, f"{base}/sink")
 

@@ -23,10 +23,37 @@ from spendstar.operators.monitoring import payload_faults
 from spendstar.operators.staging import normalize
 from spendstar.operators.unions import staged_union
 from spendstar.platforms import PLATFORMS
-from spendstar.sources.raw import raw_stream
+from spendstar.sources.raw import RAW_SCHEMA, raw_stream
 from spendstar.sources.tables import read_log
 
 
+_FILE = "path string, changed timestamp"
+
+
+def run_folder(spark: SparkSession, source_dir: str, base_dir: str) -> str:
+    """The folder under ``base_dir`` in which a stream over the raw tables keeps its progress and results.
+
+    The next run goes on in the same folder, unless a file listed by an earlier run is gone or was
+    written anew. Then a raw table was replaced, and a new folder makes the stream read all of it.
+    """
+    tables = [f"{source_dir.rstrip('/')}/{s.raw_table}.parquet" for s in PLATFORMS]
+    listed = [
+        spark.read.schema(RAW_SCHEMA).parquet(t).select("_metadata.file_path", "_metadata.file_modification_time").distinct() for t in tables
+    ]
+    files = reduce(DataFrame.unionByName, listed).toDF("path", "changed")
+    log = read_log(spark, "number bigint", f"{base_dir}/_runs")
+    number = (log.agg(F.max("number")).first()[0] if log is not None else None) or 0
+    if number:
+        seen = spark.read.schema(_FILE).parquet(f"{base_dir}/run-{number}/_files")
+        if seen.join(files, ["path", "changed"], "left_anti").isEmpty():
+            files.join(seen, ["path", "changed"], "left_anti").write.mode("append").parquet(f"{base_dir}/run-{number}/_files")
+            return f"{base_dir}/run-{number}"
+    number += 1
+    files.write.mode("append").parquet(f"{base_dir}/run-{number}/_files")
+    spark.createDataFrame([(number,)], "number bigint").coalesce(1).write.mode("append").json(f"{base_dir}/_runs")
+    return f"{base_dir}/run-{number}"
+
+
 def start_platform_daily_spend(
     spark: SparkSession,
     source_dir: str,

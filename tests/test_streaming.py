@@ -16,6 +16,7 @@ from spendstar.sources.raw import read_raw_tables
 from spendstar.streaming.jobs import (
     read_platform_daily_spend,
     read_raw_quarantine,
+    run_folder,
     start_platform_daily_spend,
     start_raw_quarantine,
 )
@@ -49,6 +50,20 @@ def test_streaming_spend_goes_on_where_the_last_run_ended(spark):
         assert_same_rows(got.collect(), _batch_spend(spark, source).collect(), f"streaming spend after landing {half + 1}")
 
 
+def test_a_replaced_table_is_streamed_anew(spark):
+    source, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    folders = []
+    for halves, mode in (((0,), "append"), ((1,), "append"), ((1,), "overwrite")):
+        for table, df in read_raw_tables(spark, data_dir("odd")).items():
+            rows = df.where((F.coalesce(F.col("id"), F.lit(0)) % 2).isin(*halves))
+            rows.coalesce(1).write.mode(mode).parquet(os.path.join(source, f"{table}.parquet"))
+        folders.append(run_folder(spark, source, work))
+        start_platform_daily_spend(spark, source, f"{folders[-1]}/sink", f"{folders[-1]}/ck").awaitTermination()
+        got = read_platform_daily_spend(spark, f"{folders[-1]}/sink")
+        assert_same_rows(got.collect(), _batch_spend(spark, source).collect(), f"streaming spend after {mode}")
+    assert folders[0] == folders[1] != folders[2]
+
+
 def test_streams_read_single_files(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     start_platform_daily_spend(spark, data_dir("odd"), f"{work}/sink", f"{work}/ck").awaitTermination()
