@@ -63,3 +63,11 @@ def test_plans_stay_in_the_jvm_without_nested_loops(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for operator in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert operator not in plan, f"{name} plans {operator}"
+
+
+def test_raw_rows_are_aggregated_by_hash(spark):
+    raws = read_raw_tables(spark, data_dir("sf0.001"))
+    plan = build_mart_frames(spark, raws, AS_OF).daily._jdf.queryExecution().executedPlan().toString()
+    # The operator just above the stacked platforms is the one that sees every raw row.
+    above = plan[: plan.index("Union")].splitlines()
+    assert "HashAggregate" in [line for line in above if "Aggregate" in line][-1]
