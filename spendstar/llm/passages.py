@@ -1,11 +1,18 @@
 """Passages that several documents share, exactly or nearly, cut from all but one.
 
 Copied passages seldom keep their line breaks, so a passage is any stretch of 32 words or more
-that shares at least 80% of its five-word shingles with a stretch of another document. Such a
-stretch holds a run of 22 equal words, however its changed words are spread. MinHash picks
-anchors in every text: of any 11 consecutive twelve-word runs, the one with the smallest hash.
-So both documents have an anchor in common. Each is compared with the first document that has
-the anchor, outwards from there, word by word and over changed words.
+that shares at least 80% of its five-word shingles with a stretch of another document. Every
+such stretch gets a MinHash signature of three minima: that of its twelve-word runs, the anchor,
+and those of the shingles in the 20 words before and after the anchor. The bands are the anchor
+alone, and the anchor with either side.
+
+The anchor band misses no candidate: similar stretches hold a run of 22 equal words, however
+their changed words are spread, and the smallest of any 11 consecutive runs is an anchor. Each
+document meets the first one in each of its bands, so copies are never paired with each other.
+Where unrelated documents merely quote a part, the bands with a side still bring together those
+that share the rest. Documents that meet are compared outwards from the anchor, word by word and
+over changed words, and stretches with the wanted exact similarity are removed. The removals link
+documents to clusters, which are the links' connected components.
 """
 
 from __future__ import annotations
@@ -16,7 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from spendstar.llm.clusters import connected_components
 from spendstar.llm.store import stored
 from spendstar.llm.words import combine, hash_words, mix
 
@@ -24,6 +33,7 @@ WIDTH = 5
 ANCHOR = 12
 SPACING = 11
 LENGTH = 32
+SIDE = LENGTH - ANCHOR
 # Different text of more than this many shingles (12 words) ends a passage.
 GAP = 16
 # Words around anchors that are compared, and how far apart the anchors of one excerpt can be.
@@ -65,6 +75,19 @@ def anchors(words: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, hashes[starts]
 
 
+def sides(words: np.ndarray, borders: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The smallest shingle hash (32 bits) in the words before and after each anchor; null where the text has too few."""
+    least = _sliding(mix(~combine(words, WIDTH)) >> np.uint64(32), SIDE - WIDTH + 1, np.minimum).astype(np.uint32).view(np.int32)
+    text = np.searchsorted(borders, starts, side="right")
+    found = []
+    for first in (starts - SIDE, starts + ANCHOR):
+        outside = (first < borders[text - 1]) | (first + SIDE > borders[text])
+        values = np.zeros(len(starts), np.int32)
+        values[~outside] = least[first[~outside]]
+        found.append(pa.array(values, mask=outside))
+    return found[0], found[1]
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
@@ -74,7 +97,11 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = np.searchsorted(borders, starts, side="right") - 1
             new = np.ones(len(row), bool)
             new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row[new])), pa.array(hashes[new].view(np.int64))], ["doc_id", "anchor"])
+            before, after = sides(words, borders, starts[new])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(row[new])), pa.array(hashes[new].view(np.int64)), before, after],
+                ["doc_id", "anchor", "before", "after"],
+            )
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,6 +197,28 @@ def cut(text: bytes, excerpts: list[bytes], percent: int = 80) -> tuple[bytes, i
     return b"".join([*kept, text[at:]]), int(gone.sum()), used
 
 
+def meetings(rows: DataFrame) -> DataFrame:
+    """Which documents to compare where: ``doc_id``, ``anchor`` and ``first_id``, an earlier document with that anchor.
+
+    ``rows`` has ``doc_id``, ``anchor``, ``before`` and ``after``. Each document meets the first
+    one of every band that it is in.
+    """
+    shared = rows.groupBy("anchor").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max(F.col("doc_id").isNull()).alias("unnamed"), F.count(F.lit(1)).alias("n")
+    ).where("first_id < last_id or (unnamed and first_id is not null)")
+    members = stored(rows.join(shared.select("anchor", "first_id", "n"), "anchor"), "anchor_bands")
+    # With two documents in it, the anchor's band has already compared them.
+    side = F.posexplode(F.array("before", "after")).alias("side", "least")
+    narrow = members.where("n > 2").select("doc_id", "anchor", "first_id", side).where("least is not null")
+    band = ["anchor", "side", "least"]
+    leaders = narrow.groupBy(band).agg(
+        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last_id"), F.max(F.col("doc_id").isNull()).alias("unnamed"), F.first("first_id").alias("first_id")
+    ).where("leader <> first_id and (leader < last_id or unnamed)")
+    closer = narrow.drop("first_id").join(leaders.select(*band, F.col("leader").alias("first_id")), band)
+    met = members.select("doc_id", "anchor", "first_id").unionAll(closer.select("doc_id", "anchor", "first_id"))
+    return met.where("not doc_id <=> first_id")
+
+
 def shared_excerpts(docs: DataFrame) -> DataFrame:
     """For each document, the excerpts of earlier ones (by doc_id) with which it may share a passage.
 
@@ -179,33 +228,29 @@ def shared_excerpts(docs: DataFrame) -> DataFrame:
     """
     source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = stored(source.mapInArrow(_anchor_rows, f"doc_id {id_type}, anchor long"), "anchors")
-    shared = rows.groupBy("anchor").agg(
-        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max(F.col("doc_id").isNull()).alias("unnamed")
-    ).where("first_id < last_id or (unnamed and first_id is not null)")
-    wanted = shared.groupBy("first_id").agg(F.collect_set("anchor").alias("wanted"))
+    rows = stored(source.mapInArrow(_anchor_rows, f"doc_id {id_type}, anchor long, before int, after int"), "anchors")
+    met = stored(meetings(rows), "meetings")
+    wanted = met.groupBy("first_id").agg(F.collect_set("anchor").alias("wanted"))
     texts = source.join(wanted, source.doc_id == wanted.first_id).select("first_id", "text", "wanted")
     excerpts = texts.mapInArrow(_excerpts, f"first_id {id_type}, anchors array<long>, words binary")
     excerpts = stored(excerpts.withColumn("excerpt", F.xxhash64("first_id", "words")).dropDuplicates(["excerpt"]), "excerpts")
     places = excerpts.select("first_id", "excerpt", F.explode("anchors").alias("anchor"))
-    pairs = rows.join(places, "anchor").where("not doc_id <=> first_id").select("doc_id", "excerpt").distinct()
+    pairs = met.join(places, ["first_id", "anchor"]).select("doc_id", "excerpt").distinct()
     found = pairs.join(excerpts.select("excerpt", "first_id", "words"), "excerpt")
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first_id", "words"))).alias("excerpts"))
 
 
-def cut_repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Remove every passage from all documents but the first (by doc_id) that has it.
+def with_cut_texts(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Each row of ``docs`` as ``row``, its ``text`` without repeated passages, and what was removed.
 
-    Returns the columns of ``docs`` with the new ``text``, and ``removed_words`` and
-    ``duplicate_of``, the earlier documents that have the passages. With a ``percent`` under 80,
-    passages with many changes can be missed. Null and empty texts stay as they are.
+    ``removed`` counts the words; ``firsts`` are the earlier documents that have the passages.
     """
     def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, firsts, sizes = [], [], [], [0]
-            column = batch.column("_excerpts")
+            column = batch.column("excerpts")
             offsets = column.offsets.to_pylist()
-            for row, text in enumerate(batch.column("_text")):
+            for row, text in enumerate(batch.column("text")):
                 new, n, used = text.as_py(), 0, []
                 if column[row].is_valid and new is not None:
                     new, n, used = cut(new, column[row].values.field("words").to_pylist(), percent)
@@ -214,28 +259,39 @@ def cut_repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
                 firsts += [offsets[row] + i for i in used]
                 sizes.append(len(firsts))
             ids = column.values.field("first_id").take(pa.array(firsts, pa.int64()))
-            rest = [i for i, c in enumerate(batch.schema.names) if c not in ("_text", "_excerpts")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in rest), pa.array(texts, pa.binary()), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), ids)],
-                [*(batch.schema.names[i] for i in rest), "_text", "_removed", "_first"],
+                [batch.column("row"), pa.array(texts, pa.binary()), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), ids)],
+                ["row", "text", "removed", "firsts"],
             )
 
-    found = shared_excerpts(docs).select(F.col("doc_id").alias("_id"), F.col("excerpts").alias("_excerpts"))
-    rest = [c for c in docs.columns if c != "text"]
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
-    joined = joined.select(*(F.col(c) for c in rest), F.col("text").cast("binary").alias("_text"), "_excerpts")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("_text", "_excerpts")]
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    new = joined.mapInArrow(rewritten, ", ".join([*fields, "_text binary", "_removed long", f"_first array<{id_type}>"]))
-    texts = F.col("_text").cast("string")
-    return new.select(
-        *(texts.alias("text") if c == "text" else F.col(c) for c in docs.columns),
-        F.col("_removed").alias("removed_words"),
-        F.when(F.col("_removed") > 0, F.array_distinct("_first")).alias("duplicate_of"),
-    )
+    found = shared_excerpts(docs).withColumnRenamed("doc_id", "id")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), F.col("text").cast("binary").alias("text"))
+    joined = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("id")), "left").select("row", "text", "excerpts")
+    made = [StructField("text", BinaryType()), StructField("removed", LongType()), StructField("firsts", ArrayType(docs.schema["doc_id"].dataType))]
+    new = joined.mapInArrow(rewritten, StructType([joined.schema["row"], *made]))
+    return new.withColumns({"text": F.col("text").cast("string"), "firsts": F.when(F.col("removed") > 0, F.array_distinct("firsts"))})
+
+
+def cut_repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Remove every passage from all documents but the first (by doc_id) that has it.
+
+    Returns the columns of ``docs`` with the new ``text``, and ``removed_words`` and
+    ``duplicate_of``, the earlier documents that have the passages; columns of ``docs`` with these
+    two names are left out. With a ``percent`` under 80, passages with many changes can be missed.
+    Null and empty texts stay as they are.
+    """
+    made = {"removed_words": F.col("removed"), "duplicate_of": F.col("firsts")}
+    rest = (F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in made)
+    return with_cut_texts(docs, percent).select(*rest, *(value.alias(name) for name, value in made.items()))
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents that repeat passages of others: which ones, how many words go, and the text without them."""
+    """Documents that repeat passages of others: which ones, how many words go, and the text without them.
+
+    ``cluster_id`` is the smallest doc_id among all documents that removals link, directly or not.
+    """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    return cut_repeated_passages(docs).where("removed_words > 0").select("doc_id", "duplicate_of", "removed_words", "text")
+    found = stored(cut_repeated_passages(docs).where("removed_words > 0"), "repeated_passages")
+    links = found.select(F.col("doc_id").alias("a"), F.explode("duplicate_of").alias("b"))
+    clusters = connected_components(links).select(F.col("item").alias("doc_id"), F.col("component").alias("cluster_id"))
+    return found.join(clusters, "doc_id", "left").select("doc_id", "duplicate_of", "removed_words", "text", "cluster_id")

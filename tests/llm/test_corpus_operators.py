@@ -108,6 +108,38 @@ def test_repeats_are_cut_word_by_word_wherever_they_start(spark):
     assert all(rows[i]["text"] == texts[i] and rows[i + 20]["text"].split() == own[i + 20] for i in range(20))
 
 
+def test_passages_are_found_though_earlier_documents_quote_parts_of_them(spark):
+    rng = random.Random(10)
+    texts, copies = [], {}
+    for n in (60, 80, 120):
+        for _ in range(12):
+            passage = _text(rng, n)
+            quotes = [passage[at : at + 31] for at in range(0, n - 30, 29)] + [passage[-31:]]
+            texts += [" ".join([*_text(rng, 40), *quote, *_text(rng, 40)]) for quote in quotes]
+            changed = [*passage[: n // 2], "changed", *passage[n // 2 + 1 :]]
+            for words_ in (passage, passage if n == 60 else changed):
+                own = _text(rng, 70)
+                copies[len(texts)] = own
+                texts.append(" ".join([*own[:35], *words_, *own[35:]]))
+    rows = {r["doc_id"]: r for r in cut_repeated_passages(_docs(spark, texts)).collect()}
+    later = list(copies)[1::2]
+    found = [i for i in later if rows[i]["text"].split() == copies[i]]
+    assert len(found) >= 0.9 * len(later)
+    assert all(r["removed_words"] == 0 for i, r in rows.items() if i not in later)
+
+
+def test_repeated_passages_keep_columns_with_clashing_names(spark):
+    rng = random.Random(11)
+    passage = _text(rng, 50)
+    docs = _docs(spark, [" ".join([*_text(rng, 9), *passage]) for _ in range(3)])
+    extra = docs.withColumns({c: F.lit(c) for c in ("removed_words", "row", "excerpts", "_text", "removed", "a.b")})
+    stage = corpus_pipeline.remove_repeated_passages(spark, extra, "")
+    assert stage.columns == extra.columns and stage.schema["n_chars"] == extra.schema["n_chars"]
+    rows = {r["doc_id"]: r for r in stage.collect()}
+    assert [len(rows[i]["text"].split()) for i in range(3)] == [59, 9, 9]
+    assert all(r["removed_words"] == "removed_words" and r["a.b"] == "a.b" and r["n_chars"] == len(r["text"]) for r in rows.values())
+
+
 def test_token_files_round_trip(spark, corpus, tmp_path):
     for bits in (3, 11, 16, 17):
         ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype(np.uint32)
