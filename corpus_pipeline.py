@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendstar.llm.decontamination import drop_contaminated
 from spendstar.llm.near_duplicates import drop_near_duplicates
 from spendstar.llm.packing import pack_documents
-from spendstar.llm.passages import cut_repeated_passages
+from spendstar.llm.passages import with_cut_texts
 from spendstar.llm.store import stored
 from spendstar.llm.toxicity import drop_toxic
 
@@ -29,9 +29,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared passage in one document only, and bring ``n_chars`` up to date."""
-    cut = cut_repeated_passages(docs)
-    length = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    length = F.when(F.col("removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    new = {"text": F.col("text"), "n_chars": length.cast(docs.schema["n_chars"].dataType)}
+    return with_cut_texts(docs).select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
