@@ -7,6 +7,10 @@ items' through an index of bit blocks: of fingerprints that differ in at most 18
 one of 19 blocks is equal. The shingles of the pairs found are then compared exactly, both
 plainly and each weighted by how few items have it; the higher similarity counts, so that text
 which many items share is found too. All steps are DataFrame operations.
+
+The joins that look for candidates carry hashes and positions only; words and shingles are
+fetched for what they find. Spark broadcasts a side if its stored size is under the session's
+threshold and shuffles both otherwise.
 """
 
 from __future__ import annotations
@@ -19,7 +23,6 @@ from spendstar.llm.store import stored
 WIDTH = 5
 RADIUS = 18
 SEGMENT_WORDS = 1000
-BROADCAST_ROWS = 1_000_000
 _LANES = 0x0001000100010001
 _CUTS = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
 
@@ -60,11 +63,6 @@ def _blocks(fingerprint: str) -> Column:
     return F.explode(F.array(*(F.struct(F.lit(i).alias("number"), v.alias("value")) for i, v in enumerate(values))))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """A stored table, to be broadcast if it has at most ``BROADCAST_ROWS`` rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """Where documents hold text of which at least ``percent`` is that of a benchmark item.
 
@@ -80,26 +78,29 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     parts = parts.select("item_id", F.monotonically_increasing_id().alias("part"), F.size("words").alias("n_words"), _shingles("words").alias("shingles"))
     items = stored(parts, "benchmark_items")
     each = items.select("item_id", "part", "n_words", F.posexplode("shingles").alias("place", "shingle"))
-    places = _small(stored(each.select("shingle", "place", "n_words").distinct(), "benchmark_shingles"))
-
-    texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= WIDTH)
-    runs = texts.select("doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)).alias("at"))
-    hits = runs.withColumn("shingle", _shingle(F.col("words"), F.col("at"))).join(places, "shingle")
-    hits = hits.withColumn("first_word", F.expr("greatest(0, least(at - place, size(words) - n_words))"))
-    window = F.slice("words", F.col("first_word") + 1, F.col("n_words"))
-    windows = hits.select("doc_id", "first_word", "n_words", window.alias("window")).withColumn("text_key", F.xxhash64("window"))
-    windows = windows.groupBy("doc_id", "first_word", "n_words", "text_key").agg(F.first("window").alias("window"))
-    windows = windows.withColumn("found", _shingles("window"))
+    places = stored(each.select("shingle", "place", "n_words").distinct(), "benchmark_shingles")
+
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("words")).where(F.size("words") >= WIDTH)
+    runs = texts.select("doc_id", "text_key", "words", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)).alias("at"))
+    runs = runs.select("doc_id", "text_key", F.size("words").alias("size"), "at", _shingle(F.col("words"), F.col("at")).alias("shingle"))
+    first_word = F.expr("greatest(0, least(at - place, size - n_words))").alias("first_word")
+    hits = stored(runs.join(places, "shingle").select("doc_id", "text_key", first_word, "n_words").distinct(), "benchmark_hits")
+    same = texts["doc_id"].eqNullSafe(hits["doc_id"]) & (texts["text_key"] == hits["text_key"])
+    window = F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("window")
+    windows = texts.join(hits, same).select(hits["doc_id"], "first_word", "n_words", window).withColumn("found", _shingles("window"))
+    windows = stored(with_fingerprint(windows.drop("window"), "found"), "benchmark_windows")
 
     shared = each.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
     weights = each.select("part", "shingle").distinct().join(shared, "shingle")
     weights = weights.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"), F.sum("weight").alias("weight"))
-    known = with_fingerprint(items, "shingles").join(weights, "part")
-    index = known.select("item_id", "n_words", "shingles", "weights", "weight", F.col("fingerprint").alias("item_fingerprint"), _blocks("fingerprint").alias("block"))
-    index = _small(stored(index, "benchmark_index"))
+    index = with_fingerprint(items, "shingles").select("part", "n_words", F.col("fingerprint").alias("item_fingerprint"), _blocks("fingerprint").alias("block"))
+    index = stored(index, "benchmark_index")
+    seen = windows.select("n_words", "fingerprint").distinct().withColumn("block", _blocks("fingerprint"))
+    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS
+    pairs = seen.join(index, ["n_words", "block"]).where(close).select("n_words", "fingerprint", "part").distinct()
+    known = stored(items.select("part", "item_id", "shingles").join(weights, "part"), "benchmark_weights")
+    near = windows.join(pairs, ["n_words", "fingerprint"]).join(known, "part")
 
-    candidates = with_fingerprint(windows, "found").withColumn("block", _blocks("fingerprint")).join(index, ["n_words", "block"])
-    near = candidates.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
     common = F.aggregate(F.array_intersect("found", "shingles"), F.lit(0.0), lambda total, x: total + F.col("weights")[x])
     weighted = common / (F.col("weight") + F.size(F.array_except("found", "shingles")))
     plain = F.size(F.array_intersect("found", "shingles")) / F.size(F.array_union("found", "shingles"))

@@ -290,6 +290,25 @@ def test_near_copies_of_text_in_several_benchmark_items(spark):
     assert {(r["doc_id"], r["item_id"]) for r in rows} == {(0, 1), (0, 2), *((1, i) for i in range(3, 8))}
 
 
+def test_benchmark_passages_do_not_depend_on_broadcasts(spark):
+    rng = random.Random(12)
+    items = [_text(rng, rng.choice([20, 21, 90])) for _ in range(30)]
+    texts = [" ".join([*_text(rng, 30), *item[:10], *(["changed"] if i % 2 else item[10:11]), *item[11:], *_text(rng, 30)]) for i, item in enumerate(items)]
+    docs = _docs(spark, [*texts, texts[0], None], [*range(30), None, None])
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    sets = [[{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split()[30:-30], item)] for t, item in zip(texts, items, strict=True)]
+    expected = {(i, i) for i, (x, y) in enumerate(sets) if len(x & y) >= 0.8 * len(x | y)} | {(None, 0)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    found = []
+    for limit in (threshold, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            found.append({tuple(r) for r in find_benchmark_passages(docs, benchmark).collect()})
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found[0] == found[1] and {(r[0], r[1]) for r in found[0]} == expected
+
+
 def test_operators_take_empty_tables(spark):
     docs = _docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
