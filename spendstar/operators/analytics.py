@@ -309,6 +309,29 @@ def campaign_spend_spikes(
     )
 
 
+def campaign_flights(fct: DataFrame, dates: DataFrame, campaigns: DataFrame, longest_pause: int = 7) -> DataFrame:
+    """When each campaign was on air: runs of spend days at most ``longest_pause`` days apart.
+
+    Spend days have a cost above 0. ``pause_days`` counts from the last day of the flight before
+    to the first of this one. A campaign has one fact row per calendar day at most, which bounds
+    its window.
+    """
+    rows = _with_dates(fct, dates, "full_date").where("total_ad_cost > 0")
+    by_date = Window.partitionBy("campaign_sk").orderBy("full_date")
+    gap = F.date_diff("full_date", F.lag("full_date").over(by_date))
+    rows = rows.select("campaign_sk", "full_date", "total_ad_cost", F.when(gap > longest_pause, gap).alias("pause"))
+    flights = rows.withColumn("flight_no", (F.count("pause").over(by_date) + 1).cast("int")).groupBy("campaign_sk", "flight_no").agg(
+        F.min("full_date").alias("first_date"),
+        F.max("full_date").alias("last_date"),
+        F.count(F.lit(1)).alias("spend_days"),
+        _cost_sum(),
+        F.max("pause").alias("pause_days"),
+    )
+    return flights.join(campaigns.select("campaign_sk", "campaign_name", "platform"), "campaign_sk", "left").select(
+        "campaign_sk", "flight_no", "campaign_name", "platform", "first_date", "last_date", "spend_days", "total_ad_cost", "pause_days"
+    )
+
+
 def approx_campaign_day_cost_quantiles(fct: DataFrame, platforms: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of daily campaign spend per platform.
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -247,25 +247,64 @@ def _in_calendar(daily: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def spend_reconciliation(daily: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per platform: staged rows and cost against what reached the fact and what the calendar dropped."""
-    rows = _in_calendar(daily, dates)
+def _money(c: Column) -> Column:
+    return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(30,2)")
+
+
+def _kept_and_dropped() -> list[Column]:
+    """Rows and cost inside the calendar, and outside it or without a date."""
     kept = F.col("_in_calendar")
+    return [
+        F.sum(F.when(kept, F.col("number_of_records")).otherwise(0)).cast("bigint").alias("kept_rows"),
+        _money(F.when(kept, F.col("total_ad_cost"))).alias("kept_cost"),
+        F.sum(F.when(~kept, F.col("number_of_records")).otherwise(0)).cast("bigint").alias("dropped_rows"),
+        _money(F.when(~kept, F.col("total_ad_cost"))).alias("dropped_cost"),
+    ]
 
-    def money(c: Column) -> Column:
-        return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(30,2)")
 
+def spend_reconciliation(daily: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per platform: staged rows and cost against what reached the fact and what the calendar dropped."""
+    rows = _in_calendar(daily, dates)
     return rows.groupBy("platform").agg(
         F.sum("number_of_records").cast("bigint").alias("staged_rows"),
-        money(F.col("total_ad_cost")).alias("staged_cost"),
-        F.sum(F.when(kept, F.col("number_of_records")).otherwise(0)).cast("bigint").alias("kept_rows"),
-        money(F.when(kept, F.col("total_ad_cost"))).alias("kept_cost"),
-        F.sum(F.when(~kept, F.col("number_of_records")).otherwise(0)).cast("bigint").alias("dropped_rows"),
-        money(F.when(~kept, F.col("total_ad_cost"))).alias("dropped_cost"),
+        _money(F.col("total_ad_cost")).alias("staged_cost"),
+        *_kept_and_dropped(),
         F.sum("null_cost_records").cast("bigint").alias("null_cost_rows"),
     )
 
 
+def monthly_reconciliation(daily: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per platform and month of spend, also months outside the calendar: what was kept and what was dropped.
+
+    Rows without a date form one row per platform, with a NULL year and month.
+    """
+    month = (F.year("ad_date").alias("year"), F.month("ad_date").alias("month"))
+    return _in_calendar(daily, dates).groupBy("platform", *month).agg(*_kept_and_dropped())
+
+
+def landed_spend(ads: DataFrame) -> DataFrame:
+    """Rows and cost per platform, spend date and month of landing: all that restatements need of the staged rows."""
+    return ads.groupBy("platform", "ad_date", F.trunc(F.col("synced_timestamp").cast("date"), "month").alias("landed_month")).agg(
+        F.count(F.lit(1)).alias("landed_rows"), _money(F.col("ad_cost")).alias("landed_cost")
+    )
+
+
+def spend_restatement_by_month(landed: DataFrame, dates: DataFrame) -> DataFrame:
+    """How each month's spend grew with each month of landing, and the share of its final total known by then.
+
+    ``landed`` comes from :func:`landed_spend`. Windows hold one row per month of landing.
+    """
+    spend_month = F.trunc("ad_date", "month").alias("spend_month")
+    rows = landed.join(F.broadcast(dates.select("full_date")), F.col("ad_date") == F.col("full_date"))
+    months = rows.groupBy("platform", spend_month, "landed_month").agg(
+        F.sum("landed_rows").alias("landed_rows"), F.sum("landed_cost").cast("decimal(30,2)").alias("landed_cost")
+    )
+    month = Window.partitionBy("platform", "spend_month")
+    known = F.sum("landed_cost").over(month.orderBy("landed_month")).cast("decimal(38,2)")
+    total = F.sum("landed_cost").over(month).cast("double")
+    return months.select("*", known.alias("known_cost"), (known.cast("double") / F.nullif(total, F.lit(0.0))).alias("known_share"))
+
+
 def calendar_dropped_rows(ads: DataFrame, dates: DataFrame) -> DataFrame:
     """Every staged row the fact drops, with reason 'null_date', 'before_calendar' or 'after_calendar'."""
     first_day = dates.agg(F.min("full_date")).scalar()

@@ -24,7 +24,7 @@ from spendstar.plans import build as B
 from spendstar.plans import catalog, published, versions
 from spendstar.plans.context import BUILD_AS_OF, CHECKED_AT, load_inputs, load_marts
 from spendstar.plans.incremental import run_incremental
-from spendstar.sources.tables import publish_view, work_dir, write_table
+from spendstar.sources.tables import materialize, publish_view, work_dir, write_table
 from spendstar.sources.versions import VersionedTables
 from spendstar.streaming import jobs as streaming
 
@@ -215,6 +215,12 @@ def campaign_spend_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.campaign_spend_spikes(m.fct_campaign_performance, m.dim_dates, m.dim_campaigns)
 
 
+def campaign_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each campaign's runs of spend days between pauses of over a week."""
+    m = load_marts(spark, source_dir)
+    return A.campaign_flights(m.fct_campaign_performance, m.dim_dates, m.dim_campaigns)
+
+
 def cross_platform_campaign_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend of campaigns that share a name, on each platform and in all."""
     return initiatives.cross_platform_campaign_spend(spend_by_campaign(spark, source_dir))
@@ -381,6 +387,18 @@ def spend_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.spend_reconciliation(m.daily, m.dim_dates)
 
 
+def spend_by_platform_month_reconciled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend in the fact and spend that the calendar cut dropped, per platform and month."""
+    m = load_marts(spark, source_dir)
+    return M.monthly_reconciliation(m.daily, m.dim_dates)
+
+
+def spend_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How complete each month's spend was after each month in which reports landed."""
+    landed = materialize(M.landed_spend(load_inputs(spark, source_dir).union()), "landed_spend")
+    return M.spend_restatement_by_month(landed, dim_dates(landed, BUILD_AS_OF))
+
+
 def calendar_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staged row the fact drops, with the reason."""
     inputs = load_inputs(spark, source_dir)

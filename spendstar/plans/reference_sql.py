@@ -681,6 +681,40 @@ FROM (
 WHERE baseline_days >= 7 AND day_cost > 0 AND day_cost * baseline_days > 3 * baseline_cost""",
 )
 
+CAMPAIGN_FLIGHTS_SQL = _select(
+    MART_CTES,
+    """SELECT campaign_sk, CAST(flight_no AS INTEGER) AS flight_no, campaign_name, platform, min(full_date) AS first_date,
+    max(full_date) AS last_date, count(*) AS spend_days, CAST(sum(total_ad_cost) AS DECIMAL(30,2)) AS total_ad_cost,
+    CAST(max(gap) FILTER (WHERE gap > 7) AS INTEGER) AS pause_days
+FROM (
+    SELECT *, 1 + count(*) FILTER (WHERE gap > 7) OVER (PARTITION BY campaign_sk ORDER BY full_date) AS flight_no
+    FROM (
+        SELECT campaign_sk, full_date, total_ad_cost, full_date - lag(full_date) OVER (PARTITION BY campaign_sk ORDER BY full_date) AS gap
+        FROM fct_campaign_performance JOIN dim_dates USING (date_sk) WHERE total_ad_cost > 0
+    )
+) LEFT JOIN dim_campaigns USING (campaign_sk) GROUP BY campaign_sk, flight_no, campaign_name, platform""",
+)
+
+SPEND_BY_PLATFORM_MONTH_RECONCILED_SQL = _select(
+    MART_CTES,
+    """SELECT platform, CAST(year(ad_date) AS INTEGER) AS year, CAST(month(ad_date) AS INTEGER) AS month,
+    count(full_date) AS kept_rows, CAST(coalesce(sum(ad_cost) FILTER (WHERE full_date IS NOT NULL), 0) AS DECIMAL(30,2)) AS kept_cost,
+    count(*) FILTER (WHERE full_date IS NULL) AS dropped_rows,
+    CAST(coalesce(sum(ad_cost) FILTER (WHERE full_date IS NULL), 0) AS DECIMAL(30,2)) AS dropped_cost
+FROM ads LEFT JOIN dim_dates ON ad_date = full_date GROUP BY 1, 2, 3""",
+)
+
+SPEND_RESTATEMENT_BY_MONTH_SQL = _select(
+    MART_CTES,
+    """SELECT *, CAST(sum(landed_cost) OVER (so_far) AS DECIMAL(38,2)) AS known_cost,
+    CAST(sum(landed_cost) OVER (so_far) AS DOUBLE) / nullif(CAST(sum(landed_cost) OVER (PARTITION BY platform, spend_month) AS DOUBLE), 0) AS known_share
+FROM (
+    SELECT platform, CAST(date_trunc('month', ad_date) AS DATE) AS spend_month, CAST(date_trunc('month', synced_timestamp) AS DATE) AS landed_month,
+        count(*) AS landed_rows, CAST(coalesce(sum(ad_cost), 0) AS DECIMAL(30,2)) AS landed_cost
+    FROM ads JOIN dim_dates ON ad_date = full_date GROUP BY 1, 2, 3
+) WINDOW so_far AS (PARTITION BY platform, spend_month ORDER BY landed_month)""",
+)
+
 SPEND_BY_SQL = _select(
     MART_CTES,
     """SELECT campaign_name, is_weekend, CAST(sum(total_ad_cost) AS DECIMAL(30,2)) AS total_ad_cost,

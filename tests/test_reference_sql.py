@@ -81,6 +81,9 @@ CASES = {
     "fct_campaign_performance_usd": (jobs.fct_campaign_performance_usd, R.FCT_CAMPAIGN_PERFORMANCE_USD_SQL),
     "deduplicate_raw_tables": (jobs.deduplicate_raw_tables, R.DEDUPLICATE_RAW_TABLES_SQL),
     "campaign_spend_spikes": (jobs.campaign_spend_spikes, R.CAMPAIGN_SPEND_SPIKES_SQL),
+    "campaign_flights": (jobs.campaign_flights, R.CAMPAIGN_FLIGHTS_SQL),
+    "spend_by_platform_month_reconciled": (jobs.spend_by_platform_month_reconciled, R.SPEND_BY_PLATFORM_MONTH_RECONCILED_SQL),
+    "spend_restatement_by_month": (jobs.spend_restatement_by_month, R.SPEND_RESTATEMENT_BY_MONTH_SQL),
     "spend_by": (jobs.spend_by, R.SPEND_BY_SQL),
     "publish_marts_version": (jobs.publish_marts_version, R.PUBLISH_MARTS_VERSION_SQL),
     "backfill_fact_months": (jobs.backfill_fact_months, R.BACKFILL_FACT_MONTHS_SQL),

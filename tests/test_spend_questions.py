@@ -127,6 +127,24 @@ def test_spikes_compare_with_calendar_days(spark):
     assert spikes({**{i: "0" for i in range(7)}, 7: "0", 8: "-5", 9: "0.01"}) == {9: (9, D("-5.00"))}
 
 
+def test_flights_end_with_pauses_of_over_a_week(spark):
+    dates = spark.createDataFrame([(str(i), date(2024, 1, 1) + timedelta(i)) for i in range(40)], "date_sk string, full_date date")
+    campaigns = spark.createDataFrame([("c", "Campaign", "Google Ads")], "campaign_sk string, campaign_name string, platform string")
+    days = {0: "1", 7: "2", 15: "4", 16: "0", 17: None, 18: "-3", 23: "8", 31: "0.01"}
+    rows = [(sk, str(i), None if cost is None else D(cost)) for sk in ("c", "unnamed") for i, cost in days.items()]
+    fct = spark.createDataFrame([*rows, ("idle", "3", D("0"))], "campaign_sk string, date_sk string, total_ad_cost decimal(20,2)")
+    found = A.campaign_flights(fct, dates, campaigns).where("campaign_sk <> 'unnamed'").orderBy("flight_no").collect()
+    starts = [((r.first_date - date(2024, 1, 1)).days, (r.last_date - r.first_date).days, r.spend_days, r.total_ad_cost, r.pause_days) for r in found]
+    assert starts == [(0, 7, 2, D("3.00"), None), (15, 0, 1, D("4.00"), 8), (23, 0, 1, D("8.00"), 8), (31, 0, 1, D("0.01"), 8)]
+    assert A.campaign_flights(fct.limit(0), dates, campaigns).isEmpty()
+
+
+def test_preview_shows_rows_of_the_table(spark):
+    table = spark.range(50).repartition(7)
+    assert len({r.id for r in A.preview_table(table).collect()} & set(range(50))) == 10
+    assert A.preview_table(table.where("id < 3")).count() == 3
+
+
 def test_names_match_whatever_their_case_spacing_and_accents_composition():
     assert match_name("BR | Brand Search | LAL 1% | 24Q3") == match_name("BR_BrandSearch_LAL1%_24Q3") == "brbrandsearchlal124q3"
     assert match_name("Café ① STRASSE") == match_name("café1straße") == "café1strasse"
