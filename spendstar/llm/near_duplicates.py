@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstar.llm.clusters import similar_components
-from spendstar.llm.store import stored
+from spendstar.llm.store import free_name, stored
 from spendstar.llm.words import long_lists, shingle_sets
 
 BUCKETS = 64
@@ -174,6 +174,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     grouped = rows.where("group is not null").groupBy("group").agg(first).select("first.doc_id", "first.text_key")
     keep = grouped.unionAll(rows.where("group is null").select("doc_id", "text_key")).distinct()
     keep = keep.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_text"))
-    named = docs.withColumn("_text_key", _text_key())
-    same = named["doc_id"].eqNullSafe(keep["_kept_id"]) & (named["_text_key"] == keep["_kept_text"])
-    return named.join(keep, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    key = free_name(docs, "text_key")
+    named = docs.withColumn(key, _text_key())
+    same = named["doc_id"].eqNullSafe(keep["_kept_id"]) & (named[key] == keep["_kept_text"])
+    return named.join(keep, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)

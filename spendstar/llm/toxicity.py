@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstar.llm.store import stored
+from spendstar.llm.store import free_name, stored
 from spendstar.llm.words import long_lists, shingle_sets
 
 FIT_ROWS = 12_000
@@ -257,6 +257,6 @@ def toxicity_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose toxicity is under 0.5, learned from ``labels``."""
-    scored = with_toxicity(docs, learn_toxicity(docs, labels), "_toxicity")
-    return scored.where("_toxicity < 0.5").drop("_toxicity")
+    """The rows of ``docs``, with all their columns, whose toxicity is under 0.5, learned from ``labels``."""
+    score = free_name(docs, "toxicity")
+    return with_toxicity(docs, learn_toxicity(docs, labels), score).where(F.col(score) < 0.5).drop(score)

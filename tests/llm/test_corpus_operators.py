@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from spendstar.llm import words
 from spendstar.llm.clusters import connected_components
-from spendstar.llm.decontamination import find_benchmark_passages
+from spendstar.llm.decontamination import drop_contaminated, find_benchmark_passages
 from spendstar.llm.exact_search import nearest
 from spendstar.llm.language_model import score_texts
 from spendstar.llm.licences import RULES, SENTENCES, find_licences
@@ -23,7 +23,7 @@ from spendstar.llm.packing import pack_documents, plan_sequences
 from spendstar.llm.passages import cut_repeated_passages
 from spendstar.llm.token_files import pack, read_tokens, unpack, write_tokens
 from spendstar.llm.tokens import Encoder, default_vocabulary
-from spendstar.llm.toxicity import Lexicon, ToxicityModel, learn_toxicity, with_toxicity
+from spendstar.llm.toxicity import Lexicon, ToxicityModel, drop_toxic, learn_toxicity, with_toxicity
 from spendstar.llm.warc import read_archives, write_archives
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, item_id long, digest string, length long"
@@ -140,6 +140,17 @@ def test_repeated_passages_keep_columns_with_clashing_names(spark):
     assert all(r["removed_words"] == "removed_words" and r["a.b"] == "a.b" and r["n_chars"] == len(r["text"]) for r in rows.values())
 
 
+def test_filters_keep_columns_with_clashing_names(spark, corpus):
+    names = ("toxicity", "_toxicity", "TEXT_KEY", "_text_key", "_kept_id", "group", "_id", "window", "part")
+    docs = _docs(spark, corpus[:6]).withColumns({c: F.lit(c) for c in names})
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([(1, corpus[0])], "item_id long, text string")
+    kept = drop_toxic(docs, labels), drop_near_duplicates(docs), drop_contaminated(docs, benchmark)
+    for rows in kept:
+        assert rows.columns == docs.columns and all(r[c] == c for r in rows.collect() for c in names)
+    assert kept[1].count() == 6 and kept[2].count() == 5
+
+
 def test_token_files_round_trip(spark, corpus, tmp_path):
     for bits in (3, 11, 16, 17):
         ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype(np.uint32)
