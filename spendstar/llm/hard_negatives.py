@@ -209,14 +209,16 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
         groups = stored(alike.sortWithinPartitions(signs, "vec_id").mapInArrow(_to_groups, _GROUP).withColumn("place", place), "anchor_groups")
         cells = F.transform(F.sequence(F.lit(0), F.lit(down - 1)), lambda column: F.col("place") % across * down + column)
         groups = groups.withColumn("cell", F.explode(cells))
-        return blocks.drop("place").join(groups.drop("place"), "cell").drop("cell").mapInArrow(_pairs_of_blocks(scan), schema)
+        # Groups are small as files, but not once they are read and copied to every column: never broadcast them.
+        pairs = blocks.drop("place").join(groups.drop("place").hint("merge"), "cell")
+        return pairs.drop("cell").mapInArrow(_pairs_of_blocks(scan), schema)
 
     none = F.array().cast("array<long>")
     listed = scores(anchors.select("*", none.alias("positive_ids"), none.alias("positive_scores")), _same_label(positives), "vec_id long, positive_id long, score long")
     best = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("score"), "positive_id"))
     chosen = listed.withColumn("rank", best).where(F.col("rank") <= positives).groupBy("vec_id")
     chosen = chosen.agg(F.sort_array(F.collect_list(F.struct("positive_id", "score"))).alias("found"))
-    ready = anchors.join(chosen, "vec_id").select(
+    ready = anchors.join(chosen.hint("merge"), "vec_id").select(
         *anchors.columns, F.col("found.positive_id").alias("positive_ids"), F.col("found.score").alias("positive_scores")
     )
     schema = "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long"

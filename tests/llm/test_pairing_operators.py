@@ -128,6 +128,12 @@ def test_hard_negatives_match_brute_force(spark):
     assert hard_negatives(table, anchors.limit(0)).collect() == []
 
 
+def test_hard_negatives_broadcast_no_anchors(spark):
+    table = spark.createDataFrame([(i, i % 3, [i, 1]) for i in range(40)], "vec_id long, label long, values array<long>")
+    plan = hard_negatives(table, table.where("vec_id % 10 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, 1, [0.5, -0.001]), (2, None, [1.0, 1.0]), (3, 1, None), (4, 1, [1.0, None]), (5, 1, [float("nan"), 1.0]), (6, 1, [float("inf"), 1.0])]
     found = labelled_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")).collect()
