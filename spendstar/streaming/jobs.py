@@ -72,8 +72,9 @@ def start_platform_daily_spend(
     def write_epoch(result: DataFrame, epoch_id: int) -> None:
         # The complete result is small (platforms x dates); rewriting one epoch's folder
         # on a retried micro-batch is idempotent. The marker moves only after the folder
-        # is complete.
-        result.where(F.col("ad_date").isNotNull()).coalesce(1).write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+        # is complete. Only finished rows meet in one task: coalesce(1) would have that task
+        # keep the aggregation state of every partition too.
+        result.where(F.col("ad_date").isNotNull()).repartition(1).write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
         marker = result.sparkSession.createDataFrame([(epoch_id,)], "epoch bigint")
         marker.coalesce(1).write.mode("overwrite").json(f"{sink}/_latest")
 

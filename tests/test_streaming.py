@@ -71,6 +71,16 @@ def test_streams_read_single_files(spark):
     assert_same_rows(got.collect(), _batch_spend(spark, data_dir("odd")).collect(), "streaming spend")
 
 
+def test_spend_is_added_up_in_all_partitions(spark):
+    work, tracker = tempfile.mkdtemp(prefix="stream-"), spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    query = start_platform_daily_spend(spark, data_dir("odd"), f"{work}/sink", f"{work}/ck")
+    query.awaitTermination()
+    jobs = {*tracker.getJobIdsForGroup(), *tracker.getJobIdsForGroup(str(query.runId))} - before
+    tasks = [tracker.getStageInfo(s).numTasks for j in jobs for s in tracker.getJobInfo(j).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
+
+
 def test_a_missing_table_is_an_error(spark):
     empty = tempfile.mkdtemp(prefix="landing-")
     with pytest.raises(AnalysisException):
