@@ -20,6 +20,15 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` of all rows, dealt by them to as many tasks as the session shuffles to.
+
+    Keys that hardly repeat fill a task's memory with one entry each, though they shuffle to few
+    bytes. Going by those bytes, Spark would merge the partitions into a few large tasks.
+    """
+    return df.select(*keys).repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def null_counts(df: DataFrame, relation: str, columns: Sequence[str]) -> DataFrame:
     """(relation, column_name, null_rows) for every column, from one aggregation."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
@@ -36,7 +45,7 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """(unique_field, n_records) for each non-NULL value held by two or more rows."""
     return (
-        df.where(F.col(column).isNotNull())
+        _dealt(df.where(F.col(column).isNotNull()), column)
         .groupBy(F.col(column).alias("unique_field"))
         .agg(F.count(F.lit(1)).alias("n_records"))
         .where(F.col("n_records") > 1)
@@ -77,7 +86,7 @@ def check_recency(df: DataFrame, column: str, days: int, checked_at: datetime |
 
 def check_no_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(*keys, num_records) for key combinations held by two or more rows; NULL keys group together."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_records")).where(F.col("num_records") > 1)
+    return _dealt(df, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("num_records")).where(F.col("num_records") > 1)
 
 
 def check_negative_costs(named_staging: Mapping[str, DataFrame], column: str = "ad_cost") -> DataFrame:

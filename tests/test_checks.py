@@ -122,3 +122,11 @@ def test_reference_counts_agree_with_the_separate_checks(spark):
         assert counts["campaign_sk"] == C.check_relationships(fct, "campaign_sk", dim, "campaign_sk").count()
         fk = C.check_foreign_keys(fct, refs).collect()
         assert counts["invalid_foreign_keys"] == (fk[0]["invalid_foreign_keys"] if fk else 0)
+
+
+def test_uniqueness_is_checked_in_all_partitions(spark):
+    ids = spark.range(100).unionByName(spark.range(5))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for repeated in (C.check_unique(ids, "id"), C.check_no_duplicates(ids, ["id"])):
+        assert repeated.count() == 5
+        assert repeated.rdd.getNumPartitions() == partitions
