@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from spendstar.functions.clock import as_of_timestamp, as_of_timestamp_ntz
+from spendstar.functions.keys import surrogate_key
 from spendstar.operators.marts import (
     CALENDAR_DAYS,
     DAILY_COUNTERS,
@@ -87,7 +88,8 @@ class IncrementalMarts:
 
     def state(self) -> DataFrame | None:
         """The committed campaign-day state, or None before the first batch."""
-        return self.store.read(STATE) if self.progress() else None
+        # The key is longer than the rest of a row and follows from it, so it is not stored.
+        return self.store.read(STATE).withColumn("campaign_sk", surrogate_key("campaign_id", "platform")) if self.progress() else None
 
     # -- one batch --------------------------------------------------------------------------
 
@@ -133,7 +135,7 @@ class IncrementalMarts:
 
         stamp = as_of_timestamp(through)
         delta = daily_campaign_spend(staged_union(*stage_all(batch, PLATFORMS).values()))
-        delta = delta.select("*", stamp.alias("first_loaded_at"), stamp.alias("last_changed_at"), month_of(F.col("ad_date")).alias("month"))
+        delta = delta.drop("campaign_sk").select("*", stamp.alias("first_loaded_at"), stamp.alias("last_changed_at"), month_of(F.col("ad_date")).alias("month"))
         written = self.store.write(STATE, delta, "month")
         months = list(written["parts"])
         if set(months) & set(self.store.parts(STATE) if progress else ()):
@@ -217,29 +219,21 @@ _SUMS = ("total_ad_cost", *DAILY_COUNTERS)
 
 
 def merge_campaign_days(state: DataFrame, delta: DataFrame) -> DataFrame:
-    """Fold a batch's campaign-day pre-aggregate into the state, re-summing only touched days.
+    """Fold a batch's campaign-day pre-aggregate into the state.
 
-    State rows whose (campaign_sk, ad_date) the batch does not touch pass through as they
-    are: the lookup of the batch's keys is broadcast when the batch is small (the size is
-    measured at run time), so the state is not shuffled. Touched rows are combined with the
-    batch rows by key. NULL dates are keys like any other.
+    Both sides hold a campaign day at most once. They are dealt by campaign day and shuffled
+    once: a day that the batch does not touch stays as it is, any other is the sum of two
+    rows. NULL ids and dates are keys like any other.
     """
-    keys = delta.select(
-        F.col("campaign_sk").alias("_sk"), F.col("ad_date").alias("_date"), F.lit(True).alias("_touched")
-    )
-    on = (state["campaign_sk"] == keys["_sk"]) & state["ad_date"].eqNullSafe(keys["_date"])
-    flagged = state.join(keys, on, "left")
-    columns = state.columns
-    untouched = flagged.where(F.col("_touched").isNull()).select(*columns)
-    touched = flagged.where(F.col("_touched")).select(*columns).unionByName(delta)
-    resummed = touched.groupBy(*DAILY_KEYS, "campaign_sk").agg(
+    columns = [c for c in delta.columns if c != "month"]
+    both = state.select(*columns).unionByName(delta.select(*columns)).repartition(*DAILY_KEYS)
+    return both.groupBy(*DAILY_KEYS).agg(
         # Sums keep the stored types (summing sums would widen them every batch).
-        *[F.sum(c).cast(state.schema[c].dataType).alias(c) for c in _SUMS],
+        *[F.sum(c).cast(delta.schema[c].dataType).alias(c) for c in _SUMS],
         F.max("latest_name").alias("latest_name"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_changed_at").alias("last_changed_at"),
     )
-    return untouched.unionByName(resummed.select(*columns))
 
 
 def sync_boundaries(raws: Mapping[str, DataFrame], batches: int) -> list[datetime]:

@@ -6,7 +6,7 @@ import tempfile
 from datetime import datetime, timezone
 
 from spendstar.operators.marts import build_mart_frames
-from spendstar.plans.incremental import IncrementalMarts, run_incremental, sync_boundaries
+from spendstar.plans.incremental import IncrementalMarts, merge_campaign_days, run_incremental, sync_boundaries
 from spendstar.sources.raw import read_raw_tables
 
 from .compare import assert_same_rows
@@ -109,3 +109,15 @@ def test_a_batch_rewrites_only_the_months_it_touches(spark):
     marts.apply(raws, datetime(2025, 6, 3, tzinfo=timezone.utc))
     after = marts.store.parts("campaign_days")
     assert after["2025-06"] != before.get("2025-06") and after["2024-02"] == before["2024-02"]
+
+
+def test_a_batch_is_merged_with_one_shuffle(spark):
+    raws = raw_frames(spark, golden_rows())
+    marts = IncrementalMarts(spark, tempfile.mkdtemp(prefix="incremental-"))
+    marts.apply(raws, datetime(2026, 1, 1, tzinfo=timezone.utc))
+    stored = marts.store.read("campaign_days")
+    merged = merge_campaign_days(stored, stored)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange ") == 1
+    once, twice = (df.agg({"number_of_records": "sum", "*": "count"}).first().asDict() for df in (stored, merged))
+    assert twice == {**once, "sum(number_of_records)": 2 * once["sum(number_of_records)"]}
