@@ -138,34 +138,35 @@ def reference_counts(fact: DataFrame, references: Mapping[str, tuple[DataFrame,
     ``invalid_foreign_keys``, the rows with any key ``NOT IN`` its dimension.
 
     Answers :func:`check_relationships` (as counts) and :func:`check_foreign_keys` with
-    one join per dimension.
+    one join per dimension. Fact rows are counted per key of the last column before its
+    join, so name the largest dimension last: that join sorts one row per key, not all facts.
     """
+    *others, last = references
     joined = fact
     not_ins, counts = [], []
-    for idx, (column, (dim, dim_column)) in enumerate(references.items()):
-        joined, not_in, orphan = _not_in_flag(joined, column, dim, dim_column, idx)
+    for idx, column in enumerate(others):
+        joined, not_in, orphan = _not_in_flag(joined, column, *references[column], idx)
         not_ins.append(not_in)
         counts.append(F.count_if(orphan).alias(column))
-    invalid = reduce(lambda a, b: a | b, not_ins)
-    return joined.agg(*counts, F.count_if(invalid).alias("invalid_foreign_keys"))
+    invalid = reduce(lambda a, b: a | b, not_ins, F.lit(False))
+    per_key = joined.groupBy(last).agg(*counts, F.count(F.lit(1)).alias("_rows"), F.count_if(invalid).alias("_invalid"))
+    joined, not_in, orphan = _not_in_flag(per_key, last, *references[last], len(others))
+    totals = {column: F.sum(column) for column in others}
+    totals[last] = F.sum(F.when(orphan, F.col("_rows")))
+    totals["invalid_foreign_keys"] = F.sum(F.when(not_in, F.col("_rows")).otherwise(F.col("_invalid")))
+    return joined.agg(*[F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()])
 
 
 def check_foreign_keys(fact: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """One row (invalid_foreign_keys) counting fact rows with a key ``NOT IN`` its dimension, if any.
 
-    ``references`` maps a fact column to (dimension, dimension column). ``NOT IN`` follows
-    SQL three-valued logic: true against an empty dimension; otherwise only for a non-NULL
-    key without a match in a dimension column holding no NULL. A row counts once however
-    many of its keys fail. The semantics are computed with equi-joins on distinct keys, not
-    a nested-loop subquery.
+    ``references`` maps a fact column to (dimension, dimension column), the largest dimension
+    last. ``NOT IN`` follows SQL three-valued logic: true against an empty dimension; otherwise
+    only for a non-NULL key without a match in a dimension column holding no NULL. A row counts
+    once however many of its keys fail. The semantics are computed with equi-joins on distinct
+    keys, not a nested-loop subquery.
     """
-    joined = fact
-    flags = []
-    for idx, (column, (dim, dim_column)) in enumerate(references.items()):
-        joined, flag, _ = _not_in_flag(joined, column, dim, dim_column, idx)
-        flags.append(flag)
-    invalid = reduce(lambda a, b: a | b, flags)
-    return joined.agg(F.count_if(invalid).alias("invalid_foreign_keys")).where(F.col("invalid_foreign_keys") > 0)
+    return reference_counts(fact, references).select("invalid_foreign_keys").where(F.col("invalid_foreign_keys") > 0)
 
 
 def check_expected_platforms(dim: DataFrame, expected: Sequence[str], column: str = "platform_name") -> DataFrame:

@@ -60,11 +60,11 @@ MART_UNIQUE = (
 )
 # Columns that may only hold a known platform name.
 MART_ACCEPTED_PLATFORMS = (("dim_campaigns", "platform"), ("dim_platforms", "platform_name"))
-# Fact column -> (dimension, dimension column).
+# Fact column -> (dimension, dimension column). Campaigns grow with the data, so they come last.
 FACT_REFERENCES = {
-    "campaign_sk": ("dim_campaigns", "campaign_sk"),
     "date_sk": ("dim_dates", "date_sk"),
     "platform_sk": ("dim_platforms", "platform_sk"),
+    "campaign_sk": ("dim_campaigns", "campaign_sk"),
 }
 FACT_KEYS = ("campaign_sk", "date_sk", "platform_sk")
 COST_NOT_NULL_AT_LEAST = 0.99

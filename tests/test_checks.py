@@ -130,3 +130,19 @@ def test_uniqueness_is_checked_in_all_partitions(spark):
     for repeated in (C.check_unique(ids, "id"), C.check_no_duplicates(ids, ["id"])):
         assert repeated.count() == 5
         assert repeated.rdd.getNumPartitions() == partitions
+
+
+def test_references_are_looked_up_once_per_key(spark):
+    rows = [(c, d) for c in ("a", "b", "gone", None) for d in ("1", "2", "gone", None)] * 3
+    fct = spark.createDataFrame(rows, "campaign string, day string")
+    days = spark.createDataFrame([("1",), ("2",)], "day string")
+    campaigns = spark.createDataFrame([("a",), ("b",), ("b",)], "campaign string")
+    with_null = campaigns.unionByName(spark.createDataFrame([(None,)], "campaign string"))
+    for dim, expected in ((campaigns, (12, 12, 21)), (with_null, (12, 12, 12)), (campaigns.limit(0), (12, 36, 48))):
+        counts = C.reference_counts(fct, {"day": (days, "day"), "campaign": (dim, "campaign")})
+        assert tuple(counts.first()) == expected
+    assert tuple(C.reference_counts(fct.limit(0), {"day": (days, "day"), "campaign": (campaigns, "campaign")}).first()) == (0, 0, 0)
+
+    plan = C.reference_counts(fct, {"campaign": (campaigns, "campaign")})._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Join") :].splitlines()
+    assert "Aggregate [campaign" in below[1]
